@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Write modes of a stored table, by the names users give them.
@@ -19,3 +19,80 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return int(obs.get.get("rows", 0))
+
+
+class TableExistsError(RuntimeError):
+    """A table was written in fail mode but already exists."""
+
+
+def path_exists(spark, path: str) -> bool:
+    """True when ``path`` exists on the session's file system (local, HDFS, S3, ...)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def store_table(df: DataFrame, location: str, table_name: str, mode: str = "replace") -> DataFrame:
+    """Write ``df`` as table ``table_name`` under ``location`` and report what was written.
+
+    Modes: replace (the table holds exactly these rows), append (rows are
+    added), fail (error, nothing written, when the table exists). Returns one
+    row: table_name, rows written, columns, created, column_names.
+    """
+    if mode not in ("replace", "append", "fail"):
+        raise ValueError(f"unknown mode {mode!r}: use replace, append or fail")
+    spark = df.sparkSession
+    path = f"{location.rstrip('/')}/{table_name}"
+    existed = path_exists(spark, path)
+    if existed and mode == "fail":
+        raise TableExistsError(f"table {table_name!r} already exists at {path}")
+    rows = write_table(df, path, mode=mode)
+    return spark.createDataFrame(
+        [(table_name, rows, len(df.columns), not existed, list(df.columns))],
+        "table_name string, rows bigint, columns int, created boolean, column_names array<string>",
+    )
+
+
+# Candidate numbers of decimals when rendering a double as plain text.
+MAX_DECIMALS = 17
+
+
+def plain_double_text(c: Column) -> Column:
+    """Shortest plain decimal text of a double that reads back as the same double.
+
+    Tries 1, 2, ... decimals (decimal casts round half up, i.e. to the
+    nearest) and keeps the first that casts back to the same value, so 644.0
+    stays '644.0' and 446.76 '446.76'; never an exponent. JVM-side, no UDF.
+    """
+    tries = []
+    for k in range(1, MAX_DECIMALS + 1):
+        dec = c.try_cast(f"decimal(38,{k})")
+        tries.append(F.when(dec.cast("double") == c, dec.cast("string")))
+    return F.coalesce(*tries, c.cast("string"))
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as CSV text files with a header: timestamps as yyyy-MM-dd HH:mm:ss,
+    doubles as plain shortest text, fields quoted when needed (RFC 4180 quote doubling)."""
+    cols = []
+    for f in df.schema.fields:
+        t = f.dataType.simpleString()
+        c = F.col(f.name)
+        if t.startswith("timestamp"):
+            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        elif t in ("double", "float"):
+            c = plain_double_text(c.cast("double"))
+        elif t != "string":
+            c = c.cast("string")
+        cols.append(c.alias(f.name))
+    (
+        df.select(*cols)
+        .write.mode("overwrite")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("emptyValue", "")
+        .option("encoding", "UTF-8")
+        .csv(path)
+    )
