@@ -163,3 +163,30 @@ def median(df: DataFrame, value: str) -> DataFrame:
     return picked.agg(
         ((F.max("v_lo").cast("double") + F.max("v_hi").cast("double")) / 2).alias("median")
     )
+
+
+def with_prior_max(df: DataFrame, order: str, value: str, out: str = "prior_max") -> DataFrame:
+    """Add ``out`` = max of ``value`` over rows whose ``order`` is strictly smaller.
+
+    ``order`` must be numeric (e.g. epoch microseconds). Works on the distinct
+    ``order`` values with the same value ranges as :func:`with_weight_before`,
+    so no task sees more than one range.
+    """
+    per = df.groupBy(order).agg(F.max(value).alias("_vmax"))
+    bounds = range_boundaries(per, order)
+    tagged = per.withColumn(
+        "_range", _range_index(F.col(order), bounds, 0, len(bounds)) if bounds else F.lit(0)
+    )
+    totals = tagged.groupBy("_range").agg(F.max("_vmax").alias("_range_max"))
+    offsets = totals.select(
+        "_range",
+        F.max("_range_max")
+        .over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_offset"),
+    )
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        tagged.join(F.broadcast(offsets), "_range")
+        .select(order, F.greatest(F.col("_offset"), F.max("_vmax").over(within)).alias(out))
+    )
+    return df.join(prior, order, "left")

@@ -28,6 +28,8 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .option("pathGlobFilter", CSV_GLOB)
         .option("mode", "FAILFAST")
@@ -46,7 +48,7 @@ def read_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
     try:
         df = read_csv_text(spark, folder)
     except AnalysisException as exc:
-        raise FeedReadError(f"no readable .csv file in {folder}: {exc.getErrorClass()}") from exc
+        raise FeedReadError(f"no readable .csv file in {folder}: {exc.getCondition()}") from exc
     if not df.columns:
         raise FeedReadError(f"no .csv file with a header in {folder}")
     if df.isEmpty():
