@@ -217,3 +217,10 @@ def approx_column_distinct(df: DataFrame) -> DataFrame:
         .orderBy("position")
         .drop("position")
     )
+
+
+def dataset_summary(df: DataFrame) -> DataFrame:
+    """One row: number of rows and columns of a loaded table."""
+    return df.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.col("rows").cast("long"), F.lit(len(df.columns)).alias("columns")
+    )

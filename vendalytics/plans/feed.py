@@ -169,6 +169,13 @@ def run_profile_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.profile_bytes(read_main_feed(spark, base_dir))
 
 
+def run_dataset_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.dataset_summary(read_main_feed(spark, base_dir))
+
+
+DATASET_SUMMARY_SQL = "SELECT COUNT(*) AS rows, 18 AS columns FROM txn_feed"
+
+
 def run_approx_column_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_column_distinct(read_main_feed(spark, base_dir))
 
