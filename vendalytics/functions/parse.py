@@ -27,6 +27,18 @@ DATE_FORMATS = (
     "MMM d, yyyy",
 )
 
+# For each format, a pattern every text it can parse matches (a loose superset).
+# Parsing is only tried on matching text: a failed parse is far more expensive
+# than a regular-expression test, and most cells of most columns are not dates.
+DATE_SHAPES = (
+    r"^\d{4,9}-\d{1,2}-\d{1,2}$",
+    r"^\d{4,9}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$",
+    r"^\d{4,9}/\d{1,2}/\d{1,2}$",
+    r"^\d{1,2}/\d{1,2}/\d{4,9}$",
+    r"^\d{1,2}-\p{L}+-\d{4,9}$",
+    r"^\p{L}+ \d{1,2}, \d{4,9}$",
+)
+
 # Lower-cased, trimmed spellings of a boolean cell.
 BOOLEAN_WORDS = ("true", "false")
 
@@ -50,7 +62,12 @@ def parse_number(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Trimmed text in one of DATE_FORMATS as a zone-less timestamp, else null."""
     t = trim_ws(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(fmt)) for fmt in DATE_FORMATS])
+    parsed = F.coalesce(
+        *[
+            F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt)))
+            for fmt, shape in zip(DATE_FORMATS, DATE_SHAPES)
+        ]
+    )
     return parsed.cast("timestamp_ntz")
 
 

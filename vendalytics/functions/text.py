@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading/trailing Unicode white space, and inner runs of it.
-EDGE_WS_PATTERN = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property, as Java's (?U)\s): tab, line
+# feed, vertical tab, form feed, carriage return, space, next line, no-break
+# space, ogham space mark, en quad through hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+# Inner runs of Unicode white space.
 INNER_WS_PATTERN = r"(?U)\s+"
 # A maximal run of letters, or a maximal run of anything else.
 LETTER_RUN_PATTERN = r"(\p{L}+|[^\p{L}]+)"
@@ -22,8 +31,12 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_ws(c: Column | str) -> Column:
-    """Strip leading and trailing Unicode white space; empty text stays empty."""
-    return F.regexp_replace(_col(c), EDGE_WS_PATTERN, "")
+    """Strip leading and trailing Unicode white space; empty text stays empty.
+
+    ``btrim`` with an explicit character set is a plain character scan, much
+    cheaper than a regular expression on every cell.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vendalytics.operators.ranks import median, value_weights, with_weight_before
+from vendalytics.operators.ranks import median, range_boundaries_of, value_weights, with_weight_before
 
 SECONDS_PER_DAY = 86_400
 
@@ -32,13 +32,24 @@ def whole_days(later: Column, earlier: Column) -> Column:
 def attach_by_key(
     lines: DataFrame, features: DataFrame, key: str, feature_cols: Sequence[str]
 ) -> DataFrame:
-    """Left-join per-key ``features`` onto ``lines``; null keys get null features without a join."""
-    schema = {f.name: f.dataType for f in features.schema.fields}
-    keyed = lines.where(F.col(key).isNotNull()).join(features, key, "left")
-    unkeyed = lines.where(F.col(key).isNull()).select(
-        "*", *[F.lit(None).cast(schema[c]).alias(c) for c in feature_cols]
+    """Left-join per-key ``features`` (one row per key) onto ``lines``.
+
+    Lines whose key is null get null features. So that they do not all hash
+    to one shuffle partition, their join key is replaced by a value no real
+    key can equal (a control character followed by a hash of the line), which
+    spreads them evenly and deterministically across partitions.
+    """
+    if dict(lines.dtypes).get(key) != "string":
+        return lines.join(features, key, "left")
+    spread_by = [F.col("line_id")] if "line_id" in lines.columns else [F.col(c) for c in lines.columns]
+    join_key = F.when(F.col(key).isNull(), F.concat(F.lit("\u0000"), F.xxhash64(*spread_by).cast("string"))).otherwise(
+        F.col(key)
+    )
+    keyed = lines.withColumn("_join_key", join_key)
+    table = features.withColumnRenamed(key, "_join_key")
+    return keyed.join(table, "_join_key", "left").drop("_join_key").select(
+        *lines.columns, *[c for c in feature_cols]
     )
-    return keyed.unionByName(unkeyed)
 
 
 # --- order value -------------------------------------------------------------------------
@@ -137,10 +148,10 @@ def _exact_score(r2: Column, n: Column) -> Column:
     return F.least(F.greatest(raw, F.lit(1)), F.lit(5)).cast("int")
 
 
-def _measure_scores(table: DataFrame, measure: str, reverse: bool) -> DataFrame:
+def _measure_scores(table: DataFrame, measure: str, reverse: bool, bounds: list) -> DataFrame:
     """Per distinct value of ``measure``: its score over lines (customers weighted by lines)."""
     vw = value_weights(table, measure, "line_weight")
-    ranked = with_weight_before(vw, measure, "weight")
+    ranked = with_weight_before(vw, measure, "weight", bounds)
     stats = vw.agg(
         F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("_n"),
         F.count(F.lit(1)).alias("_distinct"),
@@ -174,11 +185,13 @@ def rfm_score_table(table: DataFrame) -> DataFrame:
     ceil(5r / 2n) computed exactly (recency uses 2n + 2 - r). Fewer than two
     lines give null scores; fewer than two distinct values give 3.
     """
-    rec = _measure_scores(table, "recency_days", reverse=True).withColumnRenamed(
+    # One pass over the customers gives the value ranges of all three measures.
+    bounds = range_boundaries_of(table, list(RFM_FEATURES))
+    rec = _measure_scores(table, "recency_days", True, bounds["recency_days"]).withColumnRenamed(
         "recency_days_score", "recency_score"
     )
-    fre = _measure_scores(table, "frequency", reverse=False)
-    mon = _measure_scores(table, "monetary", reverse=False)
+    fre = _measure_scores(table, "frequency", False, bounds["frequency"])
+    mon = _measure_scores(table, "monetary", False, bounds["monetary"])
     # Score tables have one row per distinct value; adaptive execution
     # broadcasts them at run time when small.
     scored = (
@@ -209,7 +222,8 @@ def add_rfm_scores(lines: DataFrame, value_col: str = "net_sales", reference_tim
 # --- product and region ------------------------------------------------------------------
 
 
-def _group_feature_table(lines: DataFrame, key: str, prefix: str, value_col: str) -> DataFrame:
+def group_feature_table(lines: DataFrame, key: str, prefix: str, value_col: str = "net_sales") -> DataFrame:
+    """Per non-null key: line count, total (0 when all null) and mean of the value."""
     return (
         lines.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -226,10 +240,10 @@ REGION_FEATURES = ("region_order_count", "region_total_sales", "region_average_o
 
 
 def add_product_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
-    table = _group_feature_table(lines, "product_id", "product", value_col)
+    table = group_feature_table(lines, "product_id", "product", value_col)
     return attach_by_key(lines, table, "product_id", PRODUCT_FEATURES)
 
 
 def add_region_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
-    table = _group_feature_table(lines, "region", "region", value_col)
+    table = group_feature_table(lines, "region", "region", value_col)
     return attach_by_key(lines, table, "region", REGION_FEATURES)

@@ -35,14 +35,7 @@ def _range_index(value: Column, bounds: Sequence[float], lo: int, hi: int) -> Co
     ).otherwise(_range_index(value, bounds, mid + 1, hi))
 
 
-def range_boundaries(values: DataFrame, value: str) -> list:
-    """Sorted distinct approximate cut points splitting ``values`` into ranges of bounded size."""
-    grid = [i / BOUNDARY_GRID for i in range(1, BOUNDARY_GRID)]
-    row = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, grid, APPROX_ACCURACY).alias("cuts"),
-    ).first()
-    n, cuts = row["n"], row["cuts"]
+def _pick_bounds(n, cuts) -> list:
     if not n or not cuts:
         return []
     ranges = min(BOUNDARY_GRID, max(1, math.ceil(n / ROWS_PER_RANGE)))
@@ -53,13 +46,36 @@ def range_boundaries(values: DataFrame, value: str) -> list:
     return sorted(set(v for v in picked if v is not None))
 
 
-def with_weight_before(weighted: DataFrame, value: str, weight: str) -> DataFrame:
+def range_boundaries(values: DataFrame, value: str) -> list:
+    """Sorted distinct approximate cut points splitting ``values`` into ranges of bounded size."""
+    return range_boundaries_of(values, [value])[value]
+
+
+def range_boundaries_of(values: DataFrame, columns: list[str]) -> dict[str, list]:
+    """Range boundaries of several columns of one table, computed in a single pass."""
+    grid = [i / BOUNDARY_GRID for i in range(1, BOUNDARY_GRID)]
+    measures = []
+    for i, c in enumerate(columns):
+        measures += [
+            F.count(F.col(c)).alias(f"n{i}"),
+            F.percentile_approx(c, grid, APPROX_ACCURACY).alias(f"cuts{i}"),
+        ]
+    row = values.agg(*measures).first()
+    return {c: _pick_bounds(row[f"n{i}"], row[f"cuts{i}"]) for i, c in enumerate(columns)}
+
+
+def with_weight_before(
+    weighted: DataFrame, value: str, weight: str, bounds: list | None = None
+) -> DataFrame:
     """Add ``before`` = total weight of strictly smaller values.
 
     ``weighted`` holds one row per distinct non-null ``value`` with its
-    ``weight`` (a count of rows holding it).
+    ``weight`` (a count of rows holding it). ``bounds`` are range boundaries
+    of the values (computed here when not given); any boundaries give exact
+    results, balanced ones spread the work evenly.
     """
-    bounds = range_boundaries(weighted, value)
+    if bounds is None:
+        bounds = range_boundaries(weighted, value)
     tagged = weighted.withColumn(
         "_range", _range_index(F.col(value), bounds, 0, len(bounds)) if bounds else F.lit(0)
     )

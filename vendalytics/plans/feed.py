@@ -14,7 +14,7 @@ from vendalytics.operators import clean, profile, validate
 from vendalytics.operators.mapping import feed_mapping
 from vendalytics.operators.schema_match import load_vocabulary
 from vendalytics.session import work_dir
-from vendalytics.sources.tables import read_table
+from vendalytics.sources.tables import read_table, spread
 from vendalytics.sources.sinks import write_table
 
 MAIN_FEED = "txn_feed"
@@ -31,7 +31,7 @@ def read_main_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw main export with its fixed all-text schema."""
     raw = read_table(spark, base_dir, MAIN_FEED)
     fields = [f.strip().split(" ") for f in MAIN_FEED_SCHEMA.split(",")]
-    return raw.select(*[F.col(n).cast(t).alias(n) for n, t in fields])
+    return spread(raw.select(*[F.col(n).cast(t).alias(n) for n, t in fields]))
 
 
 # --- cleaning ----------------------------------------------------------------------------

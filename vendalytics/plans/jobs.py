@@ -12,7 +12,7 @@ from vendalytics.plans import customers, kpis, products, regions, sales, segment
 from vendalytics.plans.common import measured_lines, order_lines
 from vendalytics.plans.feed import read_main_feed
 from vendalytics.plans.insights import all_insights
-from vendalytics.session import checkpoint_dir, work_dir
+from vendalytics.session import stage_table, work_dir
 from vendalytics.sources.sinks import export_csv, store_table, write_table
 
 # --- featured transactions -----------------------------------------------------------------
@@ -21,9 +21,10 @@ from vendalytics.sources.sinks import export_csv, store_table, write_table
 def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str, str, str, list[str]]]]:
     """Derive and feature a cleaned line table; returns the table and a per-step report.
 
-    The cleaned and derived base is checkpointed (to the session's shared
-    checkpoint folder) before the four feature aggregates read it, so the raw
-    export is parsed, de-duplicated and cleaned once, not once per feature.
+    The cleaned and derived base is written once to the session's shared
+    checkpoint folder and read back before the feature aggregates read it, so
+    the raw export is parsed, de-duplicated and cleaned once, not once per
+    feature, and the lineage of the later joins starts at that table.
     """
     report: list[tuple[str, str, str, list[str]]] = []
 
@@ -36,21 +37,34 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
     df = step("transform", "sales_amount", df, derive.add_sales_amount(df))
     df = step("transform", "line_measures", df, derive.add_line_measures(df))
     df = step("transform", "date_parts", df, derive.add_date_parts(df))
-    checkpoint_dir(df.sparkSession)
-    base = df.checkpoint(eager=True)
-    has_sales = "net_sales" in base.columns
+    base = stage_table(df, "featured-base")
+    cols = set(base.columns)
+    has_sales = "net_sales" in cols
     out = base
+    # Every feature table is an aggregate of the checkpointed base, attached by
+    # one left join each, so the plan stays linear in the number of features.
     if has_sales:
         out = step("features", "order_value", out, features.add_order_value_flag(out))
-    if has_sales and {"customer_id", "order_date"} <= set(out.columns):
-        out = step("features", "customer", out, features.add_customer_features(out))
-        out = step("features", "rfm", out, features.add_rfm_scores(out))
+    if has_sales and {"customer_id", "order_date"} <= cols:
+        cust = features.customer_feature_table(base)
+        out = step("features", "customer", out,
+                   features.attach_by_key(out, cust, "customer_id", features.CUSTOMER_FEATURES))
+        scores = features.rfm_score_table(features.rfm_customer_table(base))
+        rfm_cols = features.RFM_FEATURES + features.RFM_SCORE_COLUMNS
+        with_rfm = features.attach_by_key(out, scores, "customer_id", rfm_cols).withColumn(
+            "rfm_segment", F.coalesce("rfm_segment", F.lit("Insufficient Data"))
+        )
+        out = step("features", "rfm", out, with_rfm)
     else:
         report += [("features", "customer", "skipped", []), ("features", "rfm", "skipped", [])]
-    if has_sales and "product_id" in out.columns:
-        out = step("features", "product", out, features.add_product_features(out))
-    if has_sales and "region" in out.columns:
-        out = step("features", "region", out, features.add_region_features(out))
+    if has_sales and "product_id" in cols:
+        table = features.group_feature_table(base, "product_id", "product")
+        out = step("features", "product", out,
+                   features.attach_by_key(out, table, "product_id", features.PRODUCT_FEATURES))
+    if has_sales and "region" in cols:
+        table = features.group_feature_table(base, "region", "region")
+        out = step("features", "region", out,
+                   features.attach_by_key(out, table, "region", features.REGION_FEATURES))
     order = list(base.columns)
     for group in (
         ("order_value", "is_high_value_order"),

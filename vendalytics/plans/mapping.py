@@ -17,7 +17,7 @@ from vendalytics.operators.mapping import (
 from vendalytics.plans.feed import validation
 from vendalytics.session import work_dir
 from vendalytics.sources.sinks import write_table
-from vendalytics.sources.tables import read_table
+from vendalytics.sources.tables import read_table, spread
 
 PARTNER_FEED = "partner_feed"
 # Numeric canonical fields of the partner export that feed the quality score.
@@ -28,12 +28,16 @@ def run_header_name_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     return header_names(read_table(spark, base_dir, "header_map"))
 
 
+def read_partner_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread(read_table(spark, base_dir, PARTNER_FEED))
+
+
 def run_value_signals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return schema_match.value_signals(read_table(spark, base_dir, PARTNER_FEED))
+    return schema_match.value_signals(read_partner_feed(spark, base_dir))
 
 
 def _signals_and_vocab(spark: SparkSession, base_dir: str):
-    signals = schema_match.value_signals(read_table(spark, base_dir, PARTNER_FEED))
+    signals = schema_match.value_signals(read_partner_feed(spark, base_dir))
     vocab = schema_match.load_vocabulary(read_table(spark, base_dir, "field_vocab"))
     return signals, vocab
 
@@ -69,7 +73,7 @@ def load_partner_feed(spark: SparkSession, base_dir: str, output_path: str) -> i
     """Map, clean and write the partner export; returns the rows written. Writes nothing on mapping errors."""
     cleaned = map_feed(
         spark,
-        read_table(spark, base_dir, PARTNER_FEED),
+        read_partner_feed(spark, base_dir),
         read_table(spark, base_dir, "header_map"),
         read_table(spark, base_dir, "field_vocab"),
         PARTNER_FEED,
@@ -88,7 +92,7 @@ def run_partner_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
     header_map = read_table(spark, base_dir, "header_map")
     vocab = schema_match.load_vocabulary(read_table(spark, base_dir, "field_vocab"))
     mapping = feed_mapping(header_map, PARTNER_FEED)
-    raw = read_table(spark, base_dir, PARTNER_FEED)
+    raw = read_partner_feed(spark, base_dir)
     required = [f.name for f in vocab if f.required]
     return validation(spark, raw, mapping, required, PARTNER_NUMERIC_FIELDS)["quality_score"]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe parsing uses try_* functions, so the
 # only things pinned here are the time zone (timestamps carry no zone) and
@@ -85,3 +85,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a fresh folder under the checkpoint folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, but computes ``df`` once
+    (an eager checkpoint runs one job to count and another to write) and
+    stores it columnar, so later readers prune columns.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
