@@ -111,51 +111,117 @@ def value_weights(df: DataFrame, value: str, weight: str | None = None) -> DataF
     )
 
 
-def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float]) -> DataFrame:
-    """One row with column ``q<i>`` per probability: linear-interpolation quantiles of ``value``.
+def _grouped_range(group: str, value: str, bounds: dict) -> Column:
+    chain = None
+    for g, b in bounds.items():
+        if not b:
+            continue
+        idx = _range_index(F.col(value), b, 0, len(b))
+        cond = F.col(group) == F.lit(g)
+        chain = F.when(cond, idx) if chain is None else chain.when(cond, idx)
+    return chain.otherwise(F.lit(0)) if chain is not None else F.lit(0)
 
-    With n sorted values v0..vn-1 and h = p(n - 1), the quantile is
-    v[floor h] + (h - floor h)(v[ceil h] - v[floor h]); all quantiles are 0
-    when there are no values. Ties are weights, so the work is over distinct
-    values only.
+
+def with_weight_before_grouped(
+    weighted: DataFrame, group: str, value: str, weight: str, bounds: dict
+) -> DataFrame:
+    """:func:`with_weight_before` for several independent value sets at once.
+
+    ``weighted`` holds one row per (``group``, distinct ``value``); ranks are
+    taken within each group. ``bounds`` maps a group to its range boundaries.
+    The offsets table has at most groups x BOUNDARY_GRID rows.
+    """
+    tagged = weighted.withColumn("_range", _grouped_range(group, value, bounds))
+    totals = tagged.groupBy(group, "_range").agg(F.sum(weight).alias("_range_total"))
+    offsets = totals.select(
+        group,
+        "_range",
+        F.coalesce(
+            F.sum("_range_total").over(
+                Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    within = Window.partitionBy(group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        tagged.join(F.broadcast(offsets), [group, "_range"])
+        .withColumn(
+            "before",
+            (F.col("_offset") + F.coalesce(F.sum(weight).over(within), F.lit(0))).cast("long"),
+        )
+        .drop("_range", "_offset")
+    )
+
+
+def grouped_quantiles(
+    df: DataFrame, columns: Sequence[str], probs: Sequence[float], bounds: dict | None = None
+) -> DataFrame:
+    """Exact linear-interpolation quantiles of several numeric columns in one plan.
+
+    Returns one row per column: ``measure`` (the column name) and ``q<i>``
+    per probability; all 0 for a column without values. With n sorted values
+    v0..vn-1 and h = p(n - 1), the quantile is v[floor h] + (h - floor h)
+    (v[ceil h] - v[floor h]).
     """
-    vw = value_weights(df, value)
-    ranked = with_weight_before(vw, value, "weight")
-    n = vw.agg(F.coalesce(F.sum("weight"), F.lit(0)).cast("long").alias("_n"))
     spark = df.sparkSession
-    pos = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "qi int, p double")
-    pos = pos.crossJoin(F.broadcast(n)).select(
-        "qi",
-        (F.col("p") * (F.col("_n") - 1)).alias("h"),
-        "_n",
-    ).select(
-        "qi", "h", F.floor("h").cast("long").alias("lo"), F.ceil("h").cast("long").alias("hi")
+    if bounds is None:
+        bounds = range_boundaries_of(df, list(columns))
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("v")) for c in columns])
+        ).alias("m")
+    ).select("m.measure", "m.v")
+    vw = long.where(F.col("v").isNotNull()).groupBy("measure", "v").agg(F.count(F.lit(1)).alias("weight"))
+    ranked = with_weight_before_grouped(vw, "measure", "v", "weight", bounds)
+    n = vw.groupBy("measure").agg(F.sum("weight").cast("long").alias("_n"))
+    probs_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "qi int, p double")
+    # groups x probabilities rows: a bounded table, broadcast to the ranked values.
+    pos = (
+        n.crossJoin(F.broadcast(probs_df))
+        .withColumn("h", F.col("p") * (F.col("_n") - 1))
+        .select("measure", "qi", "h", F.floor("h").cast("long").alias("lo"), F.ceil("h").cast("long").alias("hi"))
     )
-    # Every index lies in exactly one value's [before, before + weight) slot.
-    lo_val = ranked.join(
-        F.broadcast(pos.select("qi", "lo")),
-        (F.col("lo") >= F.col("before")) & (F.col("lo") < F.col("before") + F.col("weight")),
-    ).select("qi", F.col(value).cast("double").alias("v_lo"))
-    hi_val = ranked.join(
-        F.broadcast(pos.select("qi", "hi")),
-        (F.col("hi") >= F.col("before")) & (F.col("hi") < F.col("before") + F.col("weight")),
-    ).select("qi", F.col(value).cast("double").alias("v_hi"))
+
+    def value_at(idx: str, out: str) -> DataFrame:
+        p = pos.select(F.col("measure").alias("_m"), "qi", idx)
+        cond = (
+            (F.col("measure") == F.col("_m"))
+            & (F.col(idx) >= F.col("before"))
+            & (F.col(idx) < F.col("before") + F.col("weight"))
+        )
+        return ranked.join(F.broadcast(p), cond).select(F.col("_m").alias("measure"), "qi", F.col("v").alias(out))
+
     per_q = (
-        pos.join(lo_val, "qi", "left")
-        .join(hi_val, "qi", "left")
+        pos.join(value_at("lo", "v_lo"), ["measure", "qi"], "left")
+        .join(value_at("hi", "v_hi"), ["measure", "qi"], "left")
         .select(
+            "measure",
             "qi",
-            F.coalesce(
-                F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")),
-                F.lit(0.0),
-            ).alias("q"),
+            (F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
         )
     )
-    return per_q.groupBy().pivot("qi", list(range(len(probs)))).agg(F.first("q")).select(
-        *[F.coalesce(F.col(str(i)), F.lit(0.0)).alias(f"q{i}") for i in range(len(probs))]
+    wide = per_q.groupBy("measure").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
+    names = spark.createDataFrame([(i, c) for i, c in enumerate(columns)], "_pos int, measure string")
+    return (
+        names.join(F.broadcast(wide), "measure", "left")
+        .orderBy("_pos")
+        .select(
+            "measure",
+            *[F.coalesce(F.col(str(i)), F.lit(0.0)).cast("double").alias(f"q{i}") for i in range(len(probs))],
+        )
     )
 
 
+def interpolated_quantiles(
+    df: DataFrame, value: str, probs: Sequence[float], bounds: list | None = None
+) -> DataFrame:
+    """One row with column ``q<i>`` per probability: linear-interpolation quantiles of ``value``
+    (0 when there are no values)."""
+    grouped = grouped_quantiles(df, [value], probs, None if bounds is None else {value: bounds})
+    return grouped.drop("measure")
+
+
 def median(df: DataFrame, value: str) -> DataFrame:
     """One row, column ``median``: mean of the two middle values (null when there are none)."""
     vw = value_weights(df, value)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vendalytics.operators.aggregates import sum_or_zero, with_share_of_total
 from vendalytics.operators.features import whole_days
-from vendalytics.operators.ranks import interpolated_quantiles
+from vendalytics.operators.ranks import grouped_quantiles
 from vendalytics.plans.common import LINES_CTE_SQL, measured_lines
 
 PROBS = (0.2, 0.4, 0.6, 0.8)
@@ -59,20 +59,9 @@ CUSTOMER_RFM_SQL = _CUSTOMER_RFM_CTE_SQL + "SELECT * FROM cr ORDER BY monetary D
 
 
 def rfm_quantile_cuts(rfm: DataFrame) -> DataFrame:
-    """Exact interpolated 20/40/60/80 % cuts of each RFM measure over customers."""
-    parts = []
-    for measure in MEASURES:
-        q = interpolated_quantiles(rfm, measure, PROBS)
-        parts.append(
-            q.select(
-                F.lit(measure).alias("measure"),
-                *[F.col(f"q{i}").alias(name) for i, name in enumerate(CUT_COLUMNS)],
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Exact interpolated 20/40/60/80 % cuts of each RFM measure over customers, in one plan."""
+    q = grouped_quantiles(rfm, list(MEASURES), PROBS)
+    return q.select("measure", *[F.col(f"q{i}").alias(name) for i, name in enumerate(CUT_COLUMNS)])
 
 
 RFM_QUANTILE_CUTS_SQL = _CUSTOMER_RFM_CTE_SQL + " UNION ALL ".join(
@@ -106,14 +95,14 @@ def approx_rfm_cuts(rfm: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def _cuts_row(cuts: DataFrame) -> DataFrame:
-    """The three cut rows as one row of twelve columns."""
-    row = None
-    for measure, short in zip(MEASURES, ("r", "f", "m")):
-        one = cuts.where(F.col("measure") == measure).select(
-            *[F.col(c).alias(f"{short}_{c}") for c in CUT_COLUMNS]
-        )
-        row = one if row is None else row.crossJoin(one)
-    return row
+    """The three cut rows as one row of twelve columns (one aggregate over three rows)."""
+    return cuts.agg(
+        *[
+            F.max(F.when(F.col("measure") == measure, F.col(c))).alias(f"{short}_{c}")
+            for measure, short in zip(MEASURES, ("r", "f", "m"))
+            for c in CUT_COLUMNS
+        ]
+    )
 
 
 def _score_low_is_good(v: Column, prefix: str) -> Column:
