@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vendalytics.operators import clean, derive, features
 from vendalytics.plans import customers, kpis, products, regions, sales, segments
-from vendalytics.plans.common import measured_lines, order_lines
+from vendalytics.functions.measures import with_line_measures
+from vendalytics.plans.common import measured_lines, order_lines, prepare_lines
 from vendalytics.plans.feed import read_main_feed
 from vendalytics.plans.insights import all_insights
 from vendalytics.session import stage_table, work_dir
@@ -126,8 +127,14 @@ def publish(results: dict[str, DataFrame], location: str) -> DataFrame:
 
 
 def analytics_results(lines: DataFrame) -> dict[str, DataFrame]:
-    """KPI, core, product, customer and regional suites over a measured line table."""
-    kpi = kpis.kpi_summary(lines)
+    """KPI, core, product, customer and regional suites over a line table.
+
+    Works on any table with canonical column names; absent optional columns
+    behave as empty ones (see :func:`prepare_lines`).
+    """
+    source_columns = [c for c in lines.columns if c not in ("net_sales", "profit")]
+    lines = prepare_lines(lines)
+    kpi = kpis.kpi_summary(lines, source_columns)
     out = {
         "kpi_summary": kpi,
         "kpi_long": kpis.kpi_long(kpi),
@@ -148,13 +155,19 @@ def analytics_results(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_analytics_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    return publish(analytics_results(measured_lines(spark, base_dir)), work_dir(spark, "analytics"))
+    return publish(analytics_results(order_lines(spark, base_dir)), work_dir(spark, "analytics"))
+
+
+def segmentation_and_insights(lines: DataFrame) -> dict[str, DataFrame]:
+    """Segmentation results and ranked insights over a line table (absent columns tolerated)."""
+    source_columns = [c for c in lines.columns if c not in ("net_sales", "profit")]
+    results = segments.customer_segmentation(prepare_lines(lines))
+    results["all_insights"] = all_insights(with_line_measures(lines), source_columns)
+    return results
 
 
 def run_segment_and_insights(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = measured_lines(spark, base_dir)
-    results = segments.customer_segmentation(lines)
-    results["all_insights"] = all_insights(lines)
+    results = segmentation_and_insights(order_lines(spark, base_dir))
     return publish(results, work_dir(spark, "segments-insights"))
 
 
