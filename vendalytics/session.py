@@ -8,14 +8,20 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: ANSI-safe parsing uses try_* functions, so the
-# only things pinned here are the time zone (timestamps carry no zone) and
-# adaptive execution with skew-join splitting, which handles the hot customer
-# key in the feature joins.
+# things pinned here are the time zone (timestamps carry no zone), adaptive
+# execution with skew-join splitting (which handles a hot customer key in the
+# feature joins) and the streaming state store.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target size of post-shuffle partitions that adaptive execution coalesces to.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Streaming state (de-duplication keys, order ids) off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
