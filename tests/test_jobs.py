@@ -155,3 +155,21 @@ def test_latest_lines_newest_wins_then_text_order(spark):
     assert set(got) == {"O1", "O2"}
     assert got["O1"]["order_status"] == "Completed"
     assert got["O2"]["order_status"] == "Shipped"
+
+
+@pytest.mark.parametrize(
+    "run, sql",
+    [
+        (jobs.run_sql_explorer, jobs.SQL_EXPLORER_SQL),
+        (jobs.run_explorer_project, jobs.EXPLORER_PROJECT_SQL),
+        (jobs.run_store_transactions_table, jobs.STORE_TRANSACTIONS_TABLE_SQL),
+    ],
+    ids=["sql_explorer", "explorer_project", "store_transactions_table"],
+)
+def test_jobs_match_reference_sql(spark, small_dir, run, sql):
+    from tests.conftest import rows_equal
+    from tests.oracle import duck_rows, spark_rows
+
+    got = spark_rows(run(spark, small_dir))
+    want = duck_rows(small_dir, sql)
+    assert rows_equal(got, want), (got[:3], want[:3])

@@ -99,6 +99,14 @@ def run_build_featured_transactions(spark: SparkSession, base_dir: str) -> DataF
 # --- store and export ----------------------------------------------------------------------
 
 
+STORE_TRANSACTIONS_TABLE_SQL = (
+    "SELECT 'transactions' AS table_name, COUNT(*) AS rows, 19 AS columns, true AS created, "
+    "['line_id', 'order_id', 'order_date', 'customer_id', 'product_id', 'product_name', 'category', "
+    "'quantity', 'unit_price', 'sales_amount', 'discount', 'cost', 'region', 'country', 'city', "
+    "'payment_method', 'order_status', 'return_status', 'currency'] AS column_names FROM order_lines"
+)
+
+
 def run_store_transactions_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the line table as ``transactions`` in a fresh (empty) warehouse folder."""
     return store_table(order_lines(spark, base_dir), work_dir(spark, "warehouse"), "transactions", "replace")
@@ -195,10 +203,14 @@ def sql_explorer(spark: SparkSession, lines: DataFrame, statement: str) -> DataF
 
 EXPLORER_EXAMPLE = (
     "SELECT region, COUNT(*) AS lines, SUM(sales_amount) AS sales_amount "
-    "FROM transactions GROUP BY region ORDER BY region"
+    "FROM transactions GROUP BY region ORDER BY region NULLS FIRST"
 )
 
 
+# The example statement, as DuckDB runs it over the stored table.
+SQL_EXPLORER_SQL = EXPLORER_EXAMPLE.replace("FROM transactions", "FROM order_lines")
+
+
 def run_sql_explorer(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql_explorer(spark, order_lines(spark, base_dir), EXPLORER_EXAMPLE)
 
@@ -217,9 +229,16 @@ def explorer_project(lines: DataFrame, columns: list[str], n: int = EXPLORER_DEF
     return lines.orderBy(order).limit(n).select(*columns)
 
 
+EXPLORER_COLUMNS = ["line_id", "order_id", "order_date", "customer_id", "region", "sales_amount"]
+
+
 def run_explorer_project(spark: SparkSession, base_dir: str) -> DataFrame:
-    cols = ["line_id", "order_id", "order_date", "customer_id", "region", "sales_amount"]
-    return explorer_project(order_lines(spark, base_dir), cols, EXPLORER_DEFAULT_ROWS)
+    return explorer_project(order_lines(spark, base_dir), EXPLORER_COLUMNS, EXPLORER_DEFAULT_ROWS)
+
+
+EXPLORER_PROJECT_SQL = (
+    f"SELECT {', '.join(EXPLORER_COLUMNS)} FROM order_lines ORDER BY line_id LIMIT {EXPLORER_DEFAULT_ROWS}"
+)
 
 
 # --- combined report -----------------------------------------------------------------------
