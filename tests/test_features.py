@@ -101,3 +101,13 @@ def test_quantiles_and_median_match_numpy(spark):
     empty = spark.createDataFrame([], "v double")
     assert interpolated_quantiles(empty, "v", [0.5]).first()["q0"] == 0.0
     assert median(empty, "v").first()["median"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rfm_row_scores_match_reference_sql(spark, folder):
+    import os
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = spark_rows(fp.sorted_by_line(fp.run_rfm_row_scores(spark, base)))
+    want = duck_rows(base, fp.RFM_ROW_SCORES_SQL)
+    assert rows_equal(got, want), [(g, w) for g, w in zip(got, want) if g != w][:3]

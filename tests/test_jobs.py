@@ -173,3 +173,24 @@ def test_jobs_match_reference_sql(spark, small_dir, run, sql):
     got = spark_rows(run(spark, small_dir))
     want = duck_rows(small_dir, sql)
     assert rows_equal(got, want), (got[:3], want[:3])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name", ["UPSERT_LATEST_LINES_SQL", "COMBINED_REPORT_SQL", "EXPORT_TEXT_TABLE_SQL"],
+)
+def test_more_jobs_match_reference_sql(spark, folder, name):
+    from tests.conftest import rows_equal
+    from tests.oracle import duck_rows, spark_rows
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    run = {
+        "UPSERT_LATEST_LINES_SQL": jobs.run_upsert_latest_lines,
+        "COMBINED_REPORT_SQL": jobs.run_combined_report,
+        "EXPORT_TEXT_TABLE_SQL": jobs.run_export_text_table,
+    }[name]
+    got = sorted(spark_rows(run(spark, base)), key=repr)
+    want = sorted(duck_rows(base, getattr(jobs, name)), key=repr)
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not rows_equal([g], [w], rel=1e-7)]
+    assert not bad, bad[:3]

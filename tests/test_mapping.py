@@ -136,3 +136,23 @@ def test_partner_quality_score(spark, small_dir):
                            "business_penalty", "schema_penalty")]
     assert r["schema_penalty"] == 0.0
     assert abs(r["quality_score"] - max(0.0, 100 - sum(pens))) < 0.05
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "name", ["VALIDATE_MAPPING_SQL", "MAP_PARTNER_FEED_SQL", "VALUE_SIGNALS_SQL"],
+)
+def test_mapping_queries_match_reference_sql(spark, folder, name):
+    from tests.conftest import rows_equal
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    run = {
+        "VALIDATE_MAPPING_SQL": mp.run_validate_mapping,
+        "MAP_PARTNER_FEED_SQL": mp.run_map_partner_feed,
+        "VALUE_SIGNALS_SQL": mp.run_value_signals,
+    }[name]
+    got = sorted(spark_rows(run(spark, base)), key=repr)
+    want = sorted(duck_rows(base, getattr(mp, name)), key=repr)
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not rows_equal([g], [w])]
+    assert not bad, bad[:3]

@@ -77,3 +77,16 @@ def test_profile_on_odd_tables(spark):
     got = {r["column_name"]: r for r in feed.run_profile_columns(spark, base).collect()}
     for col in pdf.columns:
         assert got[col]["distinct_count"] == pdf[col].dropna().nunique(), col
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["PROFILE_COLUMNS_SQL", "PROFILE_DATASET_SQL"])
+def test_profiles_match_reference_sql(spark, folder, name):
+    from tests.conftest import rows_equal
+    from tests.oracle import duck_rows, spark_rows
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    run = {"PROFILE_COLUMNS_SQL": feed.run_profile_columns, "PROFILE_DATASET_SQL": feed.run_profile_dataset}[name]
+    got = spark_rows(run(spark, base))
+    want = duck_rows(base, getattr(feed, name))
+    assert rows_equal(got, want), (got, want)

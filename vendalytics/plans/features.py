@@ -111,6 +111,32 @@ def rfm_row_scores(lines: DataFrame, reference_time=None) -> DataFrame:
     return out.select("line_id", *features.RFM_SCORE_COLUMNS)
 
 
+def _score_sql(v: str, reverse: bool) -> str:
+    n = f"COUNT({v}) OVER ()"
+    r2 = f"(2 * (rank() OVER (ORDER BY {v} NULLS LAST) - 1) + COUNT(*) OVER (PARTITION BY {v}) + 1)"
+    if reverse:
+        r2 = f"(2 * {n} + 2 - {r2})"
+    exact = f"LEAST(5, GREATEST(1, (5 * {r2} + 2 * {n} - 1) // (2 * {n})))"
+    return (
+        f"CASE WHEN {n} < 2 OR {v} IS NULL THEN NULL "
+        f"WHEN (SELECT COUNT(DISTINCT {v}) FROM f) < 2 THEN 3 ELSE {exact} END"
+    )
+
+
+RFM_ROW_SCORES_SQL = (
+    "WITH f AS (" + RFM_FEATURES_SQL + "), s AS (SELECT line_id, "
+    + f"CAST({_score_sql('recency_days', True)} AS INTEGER) AS recency_score, "
+    + f"CAST({_score_sql('frequency', False)} AS INTEGER) AS frequency_score, "
+    + f"CAST({_score_sql('monetary', False)} AS INTEGER) AS monetary_score FROM f)\n"
+    "SELECT line_id, recency_score, frequency_score, monetary_score, "
+    "recency_score + frequency_score + monetary_score AS rfm_score, "
+    "CASE WHEN recency_score + frequency_score + monetary_score >= 13 THEN 'High RFM Score' "
+    "WHEN recency_score + frequency_score + monetary_score >= 9 THEN 'Medium RFM Score' "
+    "WHEN recency_score + frequency_score + monetary_score >= 6 THEN 'Low RFM Score' "
+    "ELSE 'Insufficient Data' END AS rfm_segment FROM s ORDER BY line_id"
+)
+
+
 def run_rfm_row_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return rfm_row_scores(measured_lines(spark, base_dir))
 

@@ -188,26 +188,26 @@ _NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _DATE_FORMATS_SQL = ["%Y-%m-%d", "%Y-%m-%d %H:%M:%S", "%Y/%m/%d", "%m/%d/%Y", "%d-%b-%Y", "%b %d, %Y"]
 
 
-def _trim_sql(c: str) -> str:
+def trim_sql(c: str) -> str:
     return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
 
 
-def _label_sql(c: str) -> str:
-    collapsed = f"regexp_replace({_trim_sql(c)}, '{_WS}+', ' ', 'g')"
+def label_sql(c: str) -> str:
+    collapsed = f"regexp_replace({trim_sql(c)}, '{_WS}+', ' ', 'g')"
     return (
         f"array_to_string(list_transform(regexp_extract_all(lower({collapsed}), "
         r"'\p{L}+|[^\p{L}]+'), lambda s : upper(s[1]) || s[2:]), '')"
     )
 
 
-def _num_sql(c: str) -> str:
-    t = _trim_sql(c)
+def number_sql(c: str) -> str:
+    t = trim_sql(c)
     v = f"CASE WHEN regexp_full_match({t}, '{_NUM}') THEN TRY_CAST({t} AS DOUBLE) END"
     return f"CASE WHEN isinf({v}) OR isnan({v}) THEN NULL ELSE {v} END"
 
 
-def _date_sql(c: str) -> str:
-    t = _trim_sql(c)
+def date_sql(c: str) -> str:
+    t = trim_sql(c)
     tries = ", ".join(
         f"CASE WHEN regexp_full_match({t}, '{rx}') THEN try_strptime({t}, '{f}') END"
         for f, rx in zip(_DATE_FORMATS_SQL, _DATE_SHAPES_SQL)
@@ -228,17 +228,17 @@ _DATE_SHAPES_SQL = [
 
 def _cleaned_select_sql(src: str) -> str:
     def nonneg(c: str) -> str:
-        return f"CASE WHEN {_num_sql(c)} >= 0 THEN {_num_sql(c)} END"
+        return f"CASE WHEN {number_sql(c)} >= 0 THEN {number_sql(c)} END"
 
     return (
-        f"SELECT batch_file, ingested_at, {_trim_sql('order_id')} AS order_id, line_no, "
-        f"{_date_sql('order_date')} AS order_date, {_trim_sql('customer_id')} AS customer_id, "
-        f"{_trim_sql('product_id')} AS product_id, {_trim_sql('product_name')} AS product_name, "
-        f"{_label_sql('category')} AS category, {nonneg('quantity')} AS quantity, "
-        f"{nonneg('unit_price')} AS unit_price, {nonneg('discount')} AS discount, {_num_sql('cost')} AS cost, "
-        f"{_label_sql('region')} AS region, {_label_sql('payment_method')} AS payment_method, "
-        f"{_trim_sql('order_status')} AS order_status, {_trim_sql('return_status')} AS return_status, "
-        f"{_trim_sql('currency')} AS currency FROM {src}"
+        f"SELECT batch_file, ingested_at, {trim_sql('order_id')} AS order_id, line_no, "
+        f"{date_sql('order_date')} AS order_date, {trim_sql('customer_id')} AS customer_id, "
+        f"{trim_sql('product_id')} AS product_id, {trim_sql('product_name')} AS product_name, "
+        f"{label_sql('category')} AS category, {nonneg('quantity')} AS quantity, "
+        f"{nonneg('unit_price')} AS unit_price, {nonneg('discount')} AS discount, {number_sql('cost')} AS cost, "
+        f"{label_sql('region')} AS region, {label_sql('payment_method')} AS payment_method, "
+        f"{trim_sql('order_status')} AS order_status, {trim_sql('return_status')} AS return_status, "
+        f"{trim_sql('currency')} AS currency FROM {src}"
     )
 
 
@@ -251,10 +251,10 @@ CLEANING_REPORT_SQL = (
     "WITH d AS (SELECT DISTINCT * FROM txn_feed), c AS (" + _cleaned_select_sql("d") + ")\n"
     "SELECT (SELECT COUNT(*) FROM txn_feed) AS rows_before, (SELECT COUNT(*) FROM d) AS rows_after, "
     "(SELECT COUNT(*) FROM txn_feed) - (SELECT COUNT(*) FROM d) AS duplicates_removed, "
-    f"(SELECT COUNT(*) FROM d WHERE {_num_sql('quantity')} < 0) AS quantity_nulled, "
-    f"(SELECT COUNT(*) FROM d WHERE {_num_sql('unit_price')} < 0) AS unit_price_nulled, "
-    f"(SELECT COUNT(*) FROM d WHERE {_num_sql('discount')} < 0) AS discount_nulled, "
-    f"(SELECT COUNT(*) FROM d WHERE order_date IS NOT NULL AND {_date_sql('order_date')} IS NULL) "
+    f"(SELECT COUNT(*) FROM d WHERE {number_sql('quantity')} < 0) AS quantity_nulled, "
+    f"(SELECT COUNT(*) FROM d WHERE {number_sql('unit_price')} < 0) AS unit_price_nulled, "
+    f"(SELECT COUNT(*) FROM d WHERE {number_sql('discount')} < 0) AS discount_nulled, "
+    f"(SELECT COUNT(*) FROM d WHERE order_date IS NOT NULL AND {date_sql('order_date')} IS NULL) "
     "AS unparsed_dates, "
     f"(SELECT COALESCE(SUM({_NULL_CELLS_SQL}), 0) FROM c) AS missing_after, 18 AS columns"
 )
@@ -263,14 +263,14 @@ _NUMERIC_FEED = ["quantity", "unit_price", "discount", "cost"]
 _VALUE_COUNTS_SQL = (
     "v AS (SELECT COUNT(*) AS rows, COALESCE(SUM(" + _NULL_CELLS_SQL + "), 0) AS null_cells, "
     "COUNT(order_date) AS dates_non_null, "
-    f"COALESCE(SUM(CASE WHEN order_date IS NOT NULL AND {_date_sql('order_date')} IS NULL THEN 1 ELSE 0 END), 0) "
+    f"COALESCE(SUM(CASE WHEN order_date IS NOT NULL AND {date_sql('order_date')} IS NULL THEN 1 ELSE 0 END), 0) "
     "AS dates_invalid, COALESCE(SUM("
     + " + ".join(f"(CASE WHEN {c} IS NOT NULL THEN 1 ELSE 0 END)" for c in _NUMERIC_FEED)
     + "), 0) AS numeric_non_null, COALESCE(SUM("
-    + " + ".join(f"(CASE WHEN {c} IS NOT NULL AND {_num_sql(c)} IS NULL THEN 1 ELSE 0 END)" for c in _NUMERIC_FEED)
+    + " + ".join(f"(CASE WHEN {c} IS NOT NULL AND {number_sql(c)} IS NULL THEN 1 ELSE 0 END)" for c in _NUMERIC_FEED)
     + "), 0) AS numeric_invalid, "
     + ", ".join(
-        f"COALESCE(SUM(CASE WHEN {_num_sql(c)} < 0 THEN 1 ELSE 0 END), 0) AS negative_{c}"
+        f"COALESCE(SUM(CASE WHEN {number_sql(c)} < 0 THEN 1 ELSE 0 END), 0) AS negative_{c}"
         for c in ("quantity", "unit_price", "discount")
     )
     + " FROM txn_feed)"
@@ -353,3 +353,49 @@ QUALITY_PENALTIES_SQL = (
         for n in ("missing", "duplicate", "date", "numeric", "business", "schema")
     )
 )
+
+
+
+def _profile_column_sql(position: int, name: str, dtype: str, table: str) -> str:
+    missing = f"COUNT(*) - COUNT({name})"
+    pct = f"CASE WHEN COUNT(*) > 0 THEN round(100.0 * ({missing}) / COUNT(*), 2) ELSE 0.0 END"
+    if dtype == "timestamp":
+        detected = "'date-like'"
+    else:
+        t = trim_sql(name)
+        present = f"{name} IS NOT NULL AND {t} <> ''"
+        m = f"COUNT(*) FILTER (WHERE {present})"
+        b = f"COUNT(*) FILTER (WHERE {present} AND lower({t}) IN ('true', 'false'))"
+        n = f"COUNT(*) FILTER (WHERE {present} AND regexp_full_match({t}, '{_NUM}'))"
+        d = f"COUNT(*) FILTER (WHERE {present} AND {date_sql(name)} IS NOT NULL)"
+        detected = (
+            f"CASE WHEN {m} = 0 THEN 'categorical' WHEN {b} = {m} THEN 'boolean' WHEN {n} = {m} THEN 'numeric' "
+            f"WHEN {d} >= {m} * 0.8 THEN 'date-like' ELSE 'categorical' END"
+        )
+    return (
+        f"SELECT {position} AS position, '{name}' AS column_name, '{dtype}' AS dtype, {missing} AS missing_count, "
+        f"{pct} AS missing_percent, COUNT(DISTINCT {name}) AS distinct_count, {detected} AS detected_type "
+        f"FROM {table}"
+    )
+
+
+_PROFILE_UNION_SQL = " UNION ALL ".join(
+    _profile_column_sql(i, c, "timestamp" if c == "ingested_at" else "string", "txn_feed")
+    for i, c in enumerate(_FEED_COLUMNS)
+)
+PROFILE_COLUMNS_SQL = (
+    "SELECT column_name, dtype, missing_count, missing_percent, distinct_count, detected_type FROM ("
+    + _PROFILE_UNION_SQL + ") ORDER BY position"
+)
+PROFILE_DATASET_SQL = (
+    "WITH p AS (" + _PROFILE_UNION_SQL + "), g AS (SELECT COUNT(*) AS n FROM txn_feed GROUP BY "
+    + ", ".join(_FEED_COLUMNS) + ")\n"
+    "SELECT (SELECT COUNT(*) FROM txn_feed) AS rows, 18 AS columns, "
+    "(SELECT SUM(missing_count) FROM p) AS missing_cells, (SELECT COALESCE(SUM(n - 1), 0) FROM g) AS duplicate_rows, "
+    + ", ".join(
+        f"(SELECT COALESCE(list(column_name ORDER BY position) FILTER (WHERE detected_type = '{t}'), []::VARCHAR[]) "
+        f"FROM p) AS {name}"
+        for t, name in (("numeric", "numeric_columns"), ("date-like", "date_columns"),
+                        ("categorical", "categorical_columns"), ("boolean", "boolean_columns"))
+    )
+)

@@ -11,7 +11,7 @@ from vendalytics.operators import clean, derive, features
 from vendalytics.plans import customers, kpis, products, regions, sales, segments
 from vendalytics.functions.measures import with_line_measures
 from vendalytics.plans.common import measured_lines, order_lines, prepare_lines
-from vendalytics.plans.feed import read_main_feed
+from vendalytics.plans.feed import LOAD_MAIN_FEED_SQL, MAIN_FEED_SCHEMA, read_main_feed
 from vendalytics.plans.insights import all_insights
 from vendalytics.session import stage_table, work_dir
 from vendalytics.sources.sinks import export_csv, store_table, write_table
@@ -121,6 +121,20 @@ def run_export_text_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_csv_text(spark, out)
 
 
+EXPORT_TEXT_TABLE_SQL = (
+    "SELECT CAST(line_id AS VARCHAR) AS line_id, nullif(order_id, '') AS order_id, "
+    "strftime(order_date, '%Y-%m-%d %H:%M:%S') AS order_date, "
+    + ", ".join(
+        f"nullif({c}, '') AS {c}" if c not in ("quantity", "unit_price", "sales_amount", "discount", "cost")
+        else f"CAST({c} AS VARCHAR) AS {c}"
+        for c in ("customer_id", "product_id", "product_name", "category", "quantity", "unit_price",
+                  "sales_amount", "discount", "cost", "region", "country", "city", "payment_method",
+                  "order_status", "return_status", "currency")
+    )
+    + " FROM order_lines"
+)
+
+
 # --- suites that publish their results -----------------------------------------------------
 
 
@@ -257,6 +271,32 @@ def combine_sections(sections: list[tuple[str, DataFrame | None]]) -> DataFrame:
     return out
 
 
+_COMBINED_COLUMNS = [
+    ("metric", "VARCHAR"), ("value", "DOUBLE"), ("available", "BOOLEAN"), ("region", "VARCHAR"),
+    ("revenue", "DOUBLE"), ("order_count", "BIGINT"), ("quantity_sold", "DOUBLE"),
+    ("average_order_value", "DOUBLE"), ("profit", "DOUBLE"), ("segment", "VARCHAR"),
+    ("customer_count", "BIGINT"), ("total_monetary", "DOUBLE"), ("avg_monetary", "DOUBLE"),
+    ("avg_frequency", "DOUBLE"), ("avg_recency_days", "DOUBLE"), ("revenue_percent", "DOUBLE"),
+]
+
+
+def _section_sql(section: str, sql: str, present: list[str]) -> str:
+    cols = ", ".join(c if c in present else f"CAST(NULL AS {t}) AS {c}" for c, t in _COMBINED_COLUMNS)
+    return f"SELECT '{section}' AS section, {cols} FROM ({sql})"
+
+
+COMBINED_REPORT_SQL = " UNION ALL ".join(
+    [
+        _section_sql("kpis", kpis.KPI_LONG_SQL, ["metric", "value", "available"]),
+        _section_sql("regions", regions.REGION_PERFORMANCE_SQL,
+                     ["region", "revenue", "order_count", "quantity_sold", "average_order_value", "profit"]),
+        _section_sql("segments", segments.SEGMENT_SUMMARY_SQL,
+                     ["segment", "customer_count", "total_monetary", "avg_monetary", "avg_frequency",
+                      "avg_recency_days", "revenue_percent"]),
+    ]
+)
+
+
 def run_combined_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = measured_lines(spark, base_dir)
     seg = segments.customer_segments(segments.customer_rfm(lines))
@@ -328,6 +368,16 @@ def upsert_latest_lines(spark: SparkSession, batch: DataFrame, current_path: str
     return write_table(latest_lines(*tables), output_path, mode="overwrite")
 
 
+_FEED_COLUMN_NAMES = [f.strip().split(" ")[0] for f in MAIN_FEED_SCHEMA.split(",")]
+UPSERT_LATEST_LINES_SQL = (
+    "WITH c AS (" + LOAD_MAIN_FEED_SQL + "), k AS (SELECT *, row_number() OVER (PARTITION BY order_id, line_no "
+    "ORDER BY ingested_at DESC, "
+    + ", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in _FEED_COLUMN_NAMES)
+    + ") AS rn FROM c WHERE order_id IS NOT NULL AND order_id <> '' AND line_no IS NOT NULL)\n"
+    "SELECT " + ", ".join(_FEED_COLUMN_NAMES) + " FROM k WHERE rn = 1"
+)
+
+
 def run_upsert_latest_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "latest-lines")
     upsert_latest_lines(spark, clean.clean_feed(read_main_feed(spark, base_dir)), None, out)

@@ -14,7 +14,7 @@ from vendalytics.operators.mapping import (
     header_names,
     validate_mapping,
 )
-from vendalytics.plans.feed import validation
+from vendalytics.plans.feed import date_sql, label_sql, number_sql, trim_sql, validation
 from vendalytics.session import work_dir
 from vendalytics.sources.sinks import write_table
 from vendalytics.sources.tables import read_table, spread
@@ -105,3 +105,88 @@ HEADER_NAME_NORMALIZE_SQL = (
     "SELECT source_column, normalized_name, replace(normalized_name, '_', '') AS compact_name "
     "FROM n ORDER BY source_column"
 )
+
+
+VALIDATE_MAPPING_SQL = (
+    "WITH h AS (SELECT DISTINCT * FROM header_map), f AS (SELECT DISTINCT feed FROM h), "
+    "m AS (SELECT feed, source_column, trim(canonical_field) AS target FROM h WHERE canonical_field IS NOT NULL), "
+    "req AS (SELECT field FROM field_vocab WHERE required), "
+    "miss AS (SELECT f.feed, list_sort(list(req.field)) AS l FROM f, req WHERE NOT EXISTS "
+    "(SELECT 1 FROM m WHERE m.feed = f.feed AND m.target = req.field) GROUP BY f.feed), "
+    "bl AS (SELECT feed, list_sort(list(source_column)) AS l FROM m WHERE target = '' GROUP BY feed), "
+    "du AS (SELECT feed, list_sort(list(target)) AS l FROM (SELECT feed, target FROM m WHERE target <> '' "
+    "GROUP BY feed, target HAVING COUNT(*) > 1) GROUP BY feed), "
+    "r AS (SELECT f.feed, COALESCE(miss.l, []::VARCHAR[]) AS missing_required, "
+    "CASE WHEN len(COALESCE(miss.l, []::VARCHAR[])) > 0 THEN []::VARCHAR[] ELSE COALESCE(bl.l, []::VARCHAR[]) END "
+    "AS blank_targets, CASE WHEN len(COALESCE(miss.l, []::VARCHAR[])) > 0 THEN []::VARCHAR[] "
+    "ELSE COALESCE(du.l, []::VARCHAR[]) END AS duplicate_targets "
+    "FROM f LEFT JOIN miss USING (feed) LEFT JOIN bl USING (feed) LEFT JOIN du USING (feed))\n"
+    "SELECT feed, len(missing_required) = 0 AND len(blank_targets) = 0 AND len(duplicate_targets) = 0 "
+    "AS is_valid, missing_required, blank_targets, duplicate_targets FROM r ORDER BY feed"
+)
+
+
+def _partner_select_sql() -> str:
+    def nonneg(c: str) -> str:
+        return f"CASE WHEN {number_sql(c)} >= 0 THEN {number_sql(c)} END"
+
+    return (
+        f"SELECT source_file, loaded_at, {trim_sql('order_no')} AS order_id, {date_sql('txn_date')} AS order_date, "
+        f"{trim_sql('cust_ref')} AS customer_id, {trim_sql('sku')} AS product_id, "
+        f"{trim_sql('item_description')} AS product_name, {label_sql('product_category')} AS category, "
+        f"{nonneg('qty')} AS quantity, {nonneg('selling_price')} AS unit_price, {nonneg('disc')} AS discount, "
+        f"{number_sql('gross_amount')} AS sales_amount, {number_sql('line_cost')} AS cost, {number_sql('profit')} AS profit, "
+        f"{label_sql('sales_region')} AS region, {trim_sql('ship_country')} AS country, "
+        f"{trim_sql('ship_city')} AS city, {label_sql('payment_type')} AS payment_method, "
+        f"{trim_sql('status')} AS order_status, {trim_sql('returned')} AS return_status, "
+        f"{trim_sql('curr')} AS currency, sales_rep, notes FROM d"
+    )
+
+
+# The partner export cleaned through its confirmed mapping (header_map rows of partner_feed).
+MAP_PARTNER_FEED_SQL = "WITH d AS (SELECT DISTINCT * FROM partner_feed)\n" + _partner_select_sql()
+
+
+_PARTNER_COLUMNS = [
+    "source_file", "loaded_at", "order_no", "txn_date", "cust_ref", "sku", "item_description",
+    "product_category", "qty", "selling_price", "disc", "gross_amount", "line_cost", "profit",
+    "sales_region", "ship_country", "ship_city", "payment_type", "status", "returned", "curr",
+    "sales_rep", "notes",
+]
+
+
+def _signal_sql(position: int, name: str) -> str:
+    text = f"strftime({name}, '%Y-%m-%d %H:%M:%S')" if name == "loaded_at" else name
+    t = trim_sql(text)
+    nn = f"COUNT({name})"
+
+    def share(cond: str) -> str:
+        return f"CASE WHEN {nn} > 0 THEN COUNT(*) FILTER (WHERE {name} IS NOT NULL AND {cond}) / {nn} ELSE 0.0 END"
+
+    date_ok = f"{date_sql(text)} IS NOT NULL"
+    num_ok = f"regexp_full_match({t}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')"
+    id_ok = f"regexp_full_match(lower({t}), '[a-z]+[_-]?[0-9]+')"
+    if name == "loaded_at":
+        detected = "'date-like'"
+    else:
+        present = f"{name} IS NOT NULL AND {t} <> ''"
+        m = f"COUNT(*) FILTER (WHERE {present})"
+        b = f"COUNT(*) FILTER (WHERE {present} AND lower({t}) IN ('true', 'false'))"
+        n = f"COUNT(*) FILTER (WHERE {present} AND {num_ok})"
+        d = f"COUNT(*) FILTER (WHERE {present} AND {date_ok})"
+        detected = (
+            f"CASE WHEN {m} = 0 THEN 'categorical' WHEN {b} = {m} THEN 'boolean' WHEN {n} = {m} THEN 'numeric' "
+            f"WHEN {d} >= {m} * 0.8 THEN 'date-like' ELSE 'categorical' END"
+        )
+    return (
+        f"SELECT {position} AS position, '{name}' AS source_column, {nn} AS non_null, "
+        f"{share(date_ok)} AS date_share, {share(num_ok)} AS numeric_share, {share(id_ok)} AS id_share, "
+        f"{detected} AS detected_type FROM partner_feed"
+    )
+
+
+VALUE_SIGNALS_SQL = (
+    "SELECT source_column, non_null, date_share, numeric_share, id_share, detected_type FROM ("
+    + " UNION ALL ".join(_signal_sql(i, c) for i, c in enumerate(_PARTNER_COLUMNS))
+    + ") ORDER BY position"
+)
