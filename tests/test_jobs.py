@@ -194,3 +194,17 @@ def test_more_jobs_match_reference_sql(spark, folder, name):
     assert len(got) == len(want)
     bad = [(g, w) for g, w in zip(got, want) if not rows_equal([g], [w], rel=1e-7)]
     assert not bad, bad[:3]
+
+
+def test_featured_table_is_partitioned_by_month(spark, tiny_dir):
+    raw = read_main_feed(spark, tiny_dir)
+    location = tempfile.mkdtemp(prefix="wh-")
+    report, columns = jobs.build_featured_transactions(spark, raw, location)
+    folders = os.listdir(os.path.join(location, "transactions"))
+    assert any(f.startswith("order_year=") for f in folders)
+    stored = spark.read.parquet(os.path.join(location, "transactions"))
+    plan = stored.where("order_year = 2025 AND order_month = 3")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "order_year" in plan
+    steps = {r["step"]: r for r in report.collect()}
+    assert steps["rfm"]["status"] == "completed" and "rfm_segment" in steps["rfm"]["new_columns"]
+    assert set(columns) == set(stored.columns)

@@ -14,7 +14,7 @@ from vendalytics.plans.common import measured_lines, order_lines, prepare_lines
 from vendalytics.plans.feed import LOAD_MAIN_FEED_SQL, MAIN_FEED_SCHEMA, read_main_feed
 from vendalytics.plans.insights import all_insights
 from vendalytics.session import stage_table, work_dir
-from vendalytics.sources.sinks import export_csv, store_table, write_table
+from vendalytics.sources.sinks import export_csv, read_stored_table, store_table, write_table
 
 # --- featured transactions -----------------------------------------------------------------
 
@@ -82,18 +82,26 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
 REPORT_SCHEMA = "stage string, step string, status string, new_columns array<string>"
 
 
-def build_featured_transactions(spark: SparkSession, raw: DataFrame, location: str) -> DataFrame:
+# Stored layout of the featured table: one folder per order month, so date
+# filters read only the months they need.
+TRANSACTIONS_PARTITIONS = ["order_year", "order_month"]
+
+
+def build_featured_transactions(spark: SparkSession, raw: DataFrame, location: str) -> tuple[DataFrame, list[str]]:
     """Whole load: clean, derive, feature and store table ``transactions`` under ``location``
-    (replacing it). Returns the per-step report."""
+    (replacing it), partitioned by order year and month. Returns the per-step report and
+    the table's column order."""
     table, steps = featured_transactions(clean.clean_feed(raw))
-    store_table(table, location, "transactions", mode="replace")
-    return spark.createDataFrame(steps, REPORT_SCHEMA)
+    partitions = [c for c in TRANSACTIONS_PARTITIONS if c in table.columns]
+    cluster = "order_date" if partitions and "order_date" in table.columns else None
+    store_table(table, location, "transactions", mode="replace", partition_by=partitions or None, cluster_by=cluster)
+    return spark.createDataFrame(steps, REPORT_SCHEMA), table.columns
 
 
 def run_build_featured_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     location = work_dir(spark, "warehouse")
-    build_featured_transactions(spark, read_main_feed(spark, base_dir), location)
-    return spark.read.parquet(f"{location}/transactions")
+    _, columns = build_featured_transactions(spark, read_main_feed(spark, base_dir), location)
+    return read_stored_table(spark, location, "transactions", columns)
 
 
 # --- store and export ----------------------------------------------------------------------
