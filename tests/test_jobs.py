@@ -203,8 +203,14 @@ def test_featured_table_is_partitioned_by_month(spark, tiny_dir):
     folders = os.listdir(os.path.join(location, "transactions"))
     assert any(f.startswith("order_year=") for f in folders)
     stored = spark.read.parquet(os.path.join(location, "transactions"))
-    plan = stored.where("order_year = 2025 AND order_month = 3")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "order_year" in plan
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        stored.where("order_year = 2025 AND order_month = 3").explain()
+    plan = buf.getvalue()
+    assert "PartitionFilters: [isnotnull(order_year" in plan
     steps = {r["step"]: r for r in report.collect()}
     assert steps["rfm"]["status"] == "completed" and "rfm_segment" in steps["rfm"]["new_columns"]
     assert set(columns) == set(stored.columns)
