@@ -87,3 +87,21 @@ def test_cleaning_rules_on_made_up_cells(spark):
     assert (c["category"], c["quantity"], c["unit_price"], c["region"]) == ("Home & Kitchen", None, 12.5, "")
     d = got["O4"]
     assert d["order_date"] is None and d["quantity"] is None and d["unit_price"] is None and d["cost"] == 3.0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validation_report_matches_reference_sql(spark, folder):
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = spark_rows(feed.run_validation_report(spark, base))
+    want = duck_rows(base, feed.VALIDATION_REPORT_SQL)
+    assert rows_equal(got, want), (got, want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_partner_quality_score_matches_reference_sql(spark, folder):
+    from vendalytics.plans import mapping as mp
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = spark_rows(mp.run_partner_quality_score(spark, base))
+    want = duck_rows(base, mp.PARTNER_QUALITY_SCORE_SQL)
+    assert rows_equal(got, want), (got, want)

@@ -399,3 +399,97 @@ PROFILE_DATASET_SQL = (
                         ("categorical", "categorical_columns"), ("boolean", "boolean_columns"))
     )
 )
+
+
+def validation_sql(table: str, feed: str, columns: list[str], source_of: dict[str, str], numeric: list[str]) -> dict[str, str]:
+    """Reference SQL of the validation results of a raw table.
+
+    ``source_of`` maps canonical fields to the table's raw column names (the
+    confirmed mapping), ``numeric`` lists the canonical numeric fields checked.
+    """
+    def raw(field: str) -> str:
+        return source_of[field]
+
+    nulls = " + ".join(f"(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END)" for c in columns)
+    nums = [raw(f) for f in numeric if f in source_of]
+    date = raw("order_date")
+    values = (
+        f"v AS (SELECT COUNT(*) AS rows, COALESCE(SUM({nulls}), 0) AS null_cells, COUNT({date}) AS dates_non_null, "
+        f"COALESCE(SUM(CASE WHEN {date} IS NOT NULL AND {date_sql(date)} IS NULL THEN 1 ELSE 0 END), 0) AS dates_invalid, "
+        "COALESCE(SUM(" + " + ".join(f"(CASE WHEN {c} IS NOT NULL THEN 1 ELSE 0 END)" for c in nums)
+        + "), 0) AS numeric_non_null, COALESCE(SUM("
+        + " + ".join(f"(CASE WHEN {c} IS NOT NULL AND {number_sql(c)} IS NULL THEN 1 ELSE 0 END)" for c in nums)
+        + "), 0) AS numeric_invalid, "
+        + ", ".join(
+            f"COALESCE(SUM(CASE WHEN {number_sql(raw(f))} < 0 THEN 1 ELSE 0 END), 0) AS negative_{f}"
+            for f in ("quantity", "unit_price", "discount")
+        )
+        + f" FROM {table})"
+    )
+    keys = ", ".join(raw(k) for k in ("order_id", "customer_id", "product_id", "order_date"))
+    dups = (
+        f"g AS (SELECT COUNT(*) AS n FROM {table} GROUP BY {', '.join(columns)}), "
+        f"s AS (SELECT COUNT(*) AS n FROM {table} GROUP BY {keys} HAVING COUNT(*) > 1), "
+        "dc AS (SELECT (SELECT COALESCE(SUM(n - 1), 0) FROM g) AS exact_rows, "
+        "(SELECT COALESCE(SUM(n), 0) FROM s) AS suspicious_rows)"
+    )
+    schema = (
+        f"cols AS (SELECT column_name FROM information_schema.columns WHERE table_name = '{table}'), "
+        "mp AS (SELECT DISTINCT source_column AS src, trim(canonical_field) AS tgt FROM header_map "
+        f"WHERE feed = '{feed}' AND canonical_field IS NOT NULL), "
+        "nm AS (SELECT COALESCE(mp.tgt, cols.column_name) AS name, mp.tgt IS NULL AS unmapped "
+        "FROM cols LEFT JOIN mp ON cols.column_name = mp.src), "
+        "sc AS (SELECT (SELECT COUNT(*) FROM (SELECT name FROM nm GROUP BY name HAVING COUNT(*) > 1)) AS dup_cols, "
+        "(SELECT COUNT(*) FROM field_vocab WHERE required AND field NOT IN (SELECT name FROM nm)) AS missing_req, "
+        "CASE WHEN (SELECT COUNT(*) FROM nm WHERE name IN ('unit_price', 'sales_amount')) = 0 THEN 1 ELSE 0 END "
+        "AS no_price, (SELECT COUNT(*) FROM nm WHERE unmapped) AS unmapped)"
+    )
+    n_cols = len(columns)
+
+    def pen(count: str, den: str, cap: float) -> str:
+        return f"LEAST({cap}, ({count}) * 1.0 / GREATEST({den}, 1) * {cap})"
+
+    penalties = (
+        "p AS (SELECT "
+        + pen("null_cells", f"v.rows * {n_cols}", 20.0) + " AS missing_penalty, "
+        + pen("exact_rows", "v.rows", 15.0) + " AS duplicate_penalty, "
+        + pen("dates_invalid", "dates_non_null", 20.0) + " AS date_penalty, "
+        + pen("numeric_invalid", "numeric_non_null", 20.0) + " AS numeric_penalty, "
+        + pen("negative_quantity + negative_unit_price + negative_discount", "v.rows", 25.0)
+        + " AS business_penalty, CAST(LEAST(60, 30 * missing_req) + 30 * no_price AS DOUBLE) AS schema_penalty "
+        "FROM v, dc, sc)"
+    )
+    score = (
+        "q AS (SELECT round(LEAST(GREATEST(100 - (missing_penalty + duplicate_penalty + date_penalty + "
+        "numeric_penalty + business_penalty + schema_penalty), 0), 100), 2) AS quality_score, "
+        "round(missing_penalty, 2) AS missing_penalty, round(duplicate_penalty, 2) AS duplicate_penalty, "
+        "round(date_penalty, 2) AS date_penalty, round(numeric_penalty, 2) AS numeric_penalty, "
+        "round(business_penalty, 2) AS business_penalty, round(schema_penalty, 2) AS schema_penalty FROM p)"
+    )
+    head = "WITH " + ", ".join([values, dups, schema, penalties, score]) + "\n"
+    errors = (
+        "(CASE WHEN v.rows = 0 THEN 1 ELSE 0 END) + (CASE WHEN dup_cols > 0 THEN 1 ELSE 0 END) + "
+        "(CASE WHEN missing_req > 0 THEN 1 ELSE 0 END) + no_price + (CASE WHEN dates_invalid > 0 THEN 1 ELSE 0 END) + "
+        "(CASE WHEN numeric_invalid > 0 THEN 1 ELSE 0 END) + (CASE WHEN negative_quantity > 0 THEN 1 ELSE 0 END) + "
+        "(CASE WHEN negative_unit_price > 0 THEN 1 ELSE 0 END)"
+    )
+    warnings = (
+        "(CASE WHEN null_cells > 0 THEN 1 ELSE 0 END) + (CASE WHEN negative_discount > 0 THEN 1 ELSE 0 END) + "
+        "(CASE WHEN exact_rows > 0 THEN 1 ELSE 0 END)"
+    )
+    infos = "(CASE WHEN unmapped > 0 THEN 1 ELSE 0 END) + (CASE WHEN suspicious_rows > 0 THEN 1 ELSE 0 END)"
+    return {
+        "quality_score": head + "SELECT * FROM q",
+        "validation_report": head
+        + f"SELECT ({errors}) = 0 AS is_valid, CAST({errors} AS BIGINT) AS error_count, "
+        f"CAST({warnings} AS BIGINT) AS warning_count, CAST({infos} AS BIGINT) AS info_count, q.quality_score "
+        "FROM v, dc, sc, q",
+    }
+
+
+_MAIN_SOURCES = {f: f for f in ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price",
+                                "discount", "cost")}
+VALIDATION_REPORT_SQL = validation_sql(
+    "txn_feed", "txn_feed", _FEED_COLUMNS, _MAIN_SOURCES, ["quantity", "unit_price", "sales_amount", "discount",
+                                                            "cost", "profit"]
+)["validation_report"]

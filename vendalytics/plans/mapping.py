@@ -14,7 +14,7 @@ from vendalytics.operators.mapping import (
     header_names,
     validate_mapping,
 )
-from vendalytics.plans.feed import date_sql, label_sql, number_sql, trim_sql, validation
+from vendalytics.plans.feed import date_sql, label_sql, number_sql, trim_sql, validation, validation_sql
 from vendalytics.session import work_dir
 from vendalytics.sources.sinks import write_table
 from vendalytics.sources.tables import read_table, spread
@@ -190,3 +190,13 @@ VALUE_SIGNALS_SQL = (
     + " UNION ALL ".join(_signal_sql(i, c) for i, c in enumerate(_PARTNER_COLUMNS))
     + ") ORDER BY position"
 )
+
+# Raw partner columns of the canonical fields, as the confirmed partner mapping names them.
+_PARTNER_SOURCES = {
+    "order_id": "order_no", "order_date": "txn_date", "customer_id": "cust_ref", "product_id": "sku",
+    "quantity": "qty", "unit_price": "selling_price", "discount": "disc", "sales_amount": "gross_amount",
+    "cost": "line_cost", "profit": "profit",
+}
+PARTNER_QUALITY_SCORE_SQL = validation_sql(
+    "partner_feed", "partner_feed", _PARTNER_COLUMNS, _PARTNER_SOURCES, list(PARTNER_NUMERIC_FIELDS)
+)["quality_score"]
