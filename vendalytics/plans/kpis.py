@@ -1,9 +1,10 @@
 """The twelve headline KPIs of a line table, as one row and as metric/value rows.
 
-The reference application ran each KPI as its own full scan. Here they share
-three aggregates: one shuffle by order (sums, rows, AOV), one by (customer,
-order) for repeat customers, one by product for distinct products. Each
-result is a single row, so they are combined by cross joins of one row each.
+Computed one KPI at a time, twelve KPIs would be twelve scans. Here they
+share three aggregates: one shuffle by order (sums, rows, AOV), one by
+(customer, order) for repeat customers, one by product for distinct products.
+Each result is a single row, so they are combined by cross joins of one row
+each.
 """
 
 from __future__ import annotations
