@@ -214,3 +214,16 @@ def test_featured_table_is_partitioned_by_month(spark, tiny_dir):
     steps = {r["step"]: r for r in report.collect()}
     assert steps["rfm"]["status"] == "completed" and "rfm_segment" in steps["rfm"]["new_columns"]
     assert set(columns) == set(stored.columns)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_featured_build_matches_reference_sql(spark, folder):
+    from tests.conftest import rows_equal
+    from tests.oracle import duck_rows, spark_rows
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = sorted(spark_rows(jobs.run_build_featured_transactions(spark, base)), key=repr)
+    want = sorted(duck_rows(base, jobs.BUILD_FEATURED_TRANSACTIONS_SQL), key=repr)
+    assert len(got) == len(want)
+    bad = [(g, w) for g, w in zip(got, want) if not rows_equal([g], [w], rel=1e-7)]
+    assert not bad, bad[:2]

@@ -16,6 +16,8 @@ from vendalytics.plans.insights import all_insights
 from vendalytics.session import stage_table, work_dir
 from vendalytics.sources.sinks import export_csv, read_stored_table, store_table, write_table
 
+_FEED_COLUMN_NAMES = [f.strip().split(" ")[0] for f in MAIN_FEED_SCHEMA.split(",")]
+
 # --- featured transactions -----------------------------------------------------------------
 
 
@@ -98,6 +100,81 @@ def build_featured_transactions(spark: SparkSession, raw: DataFrame, location: s
     return spark.createDataFrame(steps, REPORT_SCHEMA), table.columns
 
 
+def _score_window_sql(v: str, reverse: bool) -> str:
+    n = f"COUNT({v}) OVER ()"
+    r2 = f"(2 * (rank() OVER (ORDER BY {v} NULLS LAST) - 1) + COUNT(*) OVER (PARTITION BY {v}) + 1)"
+    if reverse:
+        r2 = f"(2 * {n} + 2 - {r2})"
+    exact = f"LEAST(5, GREATEST(1, (5 * {r2} + 2 * {n} - 1) // (2 * {n})))"
+    return (
+        f"CAST(CASE WHEN {n} < 2 OR {v} IS NULL THEN NULL "
+        f"WHEN (SELECT COUNT(DISTINCT {v}) FROM rf) < 2 THEN 3 ELSE {exact} END AS INTEGER)"
+    )
+
+
+_FEATURED_ORDER = (
+    _FEED_COLUMN_NAMES
+    + ["sales_amount", "discount_amount", "net_sales", "profit", "profit_margin", "average_item_value",
+       "has_customer", "has_product", "order_year", "order_month", "order_month_name", "order_quarter",
+       "order_day", "order_day_name", "order_week", "order_date_only", "order_value", "is_high_value_order",
+       "customer_order_count", "customer_total_spend", "customer_avg_order_value", "first_order_date",
+       "last_order_date", "customer_lifetime_days", "is_repeat_customer", "recency_days", "frequency",
+       "monetary", "recency_score", "frequency_score", "monetary_score", "rfm_score", "rfm_segment",
+       "product_order_count", "product_total_sales", "product_average_order_value", "region_order_count",
+       "region_total_sales", "region_average_order_value"]
+)
+
+BUILD_FEATURED_TRANSACTIONS_SQL = (
+    "WITH c AS (" + LOAD_MAIN_FEED_SQL + "), "
+    "s AS (SELECT *, row_number() OVER () AS _rid, quantity * unit_price AS sales_amount FROM c), "
+    "d AS (SELECT *, CASE WHEN discount BETWEEN 0 AND 100 AND sales_amount IS NOT NULL "
+    "THEN sales_amount * discount / 100 END AS discount_amount FROM s), "
+    "n AS (SELECT *, sales_amount - COALESCE(discount_amount, 0) AS net_sales FROM d), "
+    "p AS (SELECT *, net_sales - cost AS profit FROM n), "
+    "m AS (SELECT *, CASE WHEN net_sales <> 0 THEN profit / net_sales * 100 END AS profit_margin, "
+    "CASE WHEN quantity <> 0 THEN net_sales / quantity END AS average_item_value, "
+    "CAST(customer_id IS NOT NULL AS INTEGER) AS has_customer, CAST(product_id IS NOT NULL AS INTEGER) AS has_product, "
+    "CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month, "
+    "monthname(order_date) AS order_month_name, CAST(quarter(order_date) AS INTEGER) AS order_quarter, "
+    "CAST(day(order_date) AS INTEGER) AS order_day, dayname(order_date) AS order_day_name, "
+    "CAST(weekofyear(order_date) AS INTEGER) AS order_week, CAST(order_date AS DATE) AS order_date_only FROM p), "
+    "med AS (SELECT median(net_sales) AS med FROM m), "
+    "ov AS (SELECT m.*, net_sales AS order_value, COALESCE(CAST(net_sales > med.med AS INTEGER), 0) "
+    "AS is_high_value_order FROM m, med), "
+    "dated AS (SELECT * FROM ov WHERE customer_id IS NOT NULL AND order_date IS NOT NULL), "
+    "cf AS (SELECT customer_id, COUNT(*) AS customer_order_count, SUM(net_sales) AS customer_total_spend, "
+    "AVG(net_sales) AS customer_avg_order_value, MIN(order_date) AS first_order_date, MAX(order_date) AS last_order_date, "
+    "MAX(order_date) AS _last, SUM(net_sales) AS _monetary FROM dated GROUP BY customer_id), "
+    "ref AS (SELECT MAX(order_date) + INTERVAL 1 DAY AS r FROM dated), "
+    "rf AS (SELECT ov.*, cf.customer_order_count, cf.customer_total_spend, cf.customer_avg_order_value, "
+    "cf.first_order_date, cf.last_order_date, "
+    "CAST(floor(epoch(cf.last_order_date - cf.first_order_date) / 86400) AS INTEGER) AS customer_lifetime_days, "
+    "CAST(cf.customer_order_count > 1 AS INTEGER) AS is_repeat_customer, "
+    "CAST(floor(epoch(ref.r - cf._last) / 86400) AS INTEGER) AS recency_days, "
+    "cf.customer_order_count AS frequency, cf._monetary AS monetary "
+    "FROM ov LEFT JOIN cf ON ov.customer_id = cf.customer_id, ref), "
+    "sc AS (SELECT *, " + _score_window_sql("recency_days", True) + " AS recency_score, "
+    + _score_window_sql("frequency", False) + " AS frequency_score, "
+    + _score_window_sql("monetary", False) + " AS monetary_score FROM rf), "
+    "sg AS (SELECT *, recency_score + frequency_score + monetary_score AS rfm_score, "
+    "CASE WHEN recency_score + frequency_score + monetary_score >= 13 THEN 'High RFM Score' "
+    "WHEN recency_score + frequency_score + monetary_score >= 9 THEN 'Medium RFM Score' "
+    "WHEN recency_score + frequency_score + monetary_score >= 6 THEN 'Low RFM Score' "
+    "ELSE 'Insufficient Data' END AS rfm_segment FROM sc), "
+    "pf AS (SELECT product_id, COUNT(*) AS product_order_count, COALESCE(SUM(net_sales), 0) AS product_total_sales, "
+    "AVG(net_sales) AS product_average_order_value FROM ov WHERE product_id IS NOT NULL GROUP BY product_id), "
+    "gf AS (SELECT region, COUNT(*) AS region_order_count, COALESCE(SUM(net_sales), 0) AS region_total_sales, "
+    "AVG(net_sales) AS region_average_order_value FROM ov WHERE region IS NOT NULL GROUP BY region)\n"
+    "SELECT " + ", ".join(
+        f"pf.{col}" if col.startswith("product_") and col not in ("product_id", "product_name")
+        else f"gf.{col}" if col.startswith("region_")
+        else f"sg.{col}"
+        for col in _FEATURED_ORDER
+    )
+    + " FROM sg LEFT JOIN pf ON sg.product_id = pf.product_id LEFT JOIN gf ON sg.region = gf.region"
+)
+
+
 def run_build_featured_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     location = work_dir(spark, "warehouse")
     _, columns = build_featured_transactions(spark, read_main_feed(spark, base_dir), location)
@@ -376,7 +453,6 @@ def upsert_latest_lines(spark: SparkSession, batch: DataFrame, current_path: str
     return write_table(latest_lines(*tables), output_path, mode="overwrite")
 
 
-_FEED_COLUMN_NAMES = [f.strip().split(" ")[0] for f in MAIN_FEED_SCHEMA.split(",")]
 UPSERT_LATEST_LINES_SQL = (
     "WITH c AS (" + LOAD_MAIN_FEED_SQL + "), k AS (SELECT *, row_number() OVER (PARTITION BY order_id, line_no "
     "ORDER BY ingested_at DESC, "
