@@ -56,3 +56,48 @@ def null_cell_count(df: DataFrame, columns: Sequence[str] | None = None) -> Colu
         term = F.col(c).isNull().cast("long")
         expr = term if expr is None else expr + term
     return expr
+
+
+def skew_safe_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    weight: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Left-join ``right`` (one row per key) onto ``left``, splitting hot keys.
+
+    ``weight`` is a column of ``right`` giving how many ``left`` rows each key
+    is expected to have. A key whose weight exceeds an average partition's
+    share (total / P) is hot; there can be at most P such keys, so the hot-key
+    table is broadcast with a proven bound. A hot key's row is replicated
+    ceil(weight x P / total) times and its ``left`` rows are spread over the
+    replicas by a hash of the row, so no task receives more than about one
+    partition's share. Rows with a null key are spread over P salts (they
+    match nothing). The ``weight`` column is not added to the output.
+    """
+    spark = left.sparkSession
+    p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = right.agg(F.sum(weight).alias("_total"))
+    hot = (
+        right.crossJoin(F.broadcast(total))
+        .where(F.col(weight) * p > F.col("_total"))
+        .select(F.col(key).alias("_hot_key"), F.ceil(F.col(weight) * p / F.col("_total")).cast("int").alias("_reps"))
+    )
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    salted_left = (
+        left.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col(key).isNull(), F.pmod(row_hash, F.lit(p)))
+            .otherwise(F.pmod(row_hash, F.coalesce(F.col("_reps"), F.lit(1))))
+            .cast("int"),
+        )
+        .drop("_hot_key", "_reps")
+    )
+    salted_right = (
+        right.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_reps"), F.lit(1)) - 1)))
+        .drop("_hot_key", "_reps", weight)
+    )
+    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendalytics.operators.aggregates import skew_safe_left_join
 from vendalytics.operators.ranks import median, range_boundaries_of, value_weights, with_weight_before
 
 SECONDS_PER_DAY = 86_400
@@ -30,26 +31,30 @@ def whole_days(later: Column, earlier: Column) -> Column:
 
 
 def attach_by_key(
-    lines: DataFrame, features: DataFrame, key: str, feature_cols: Sequence[str]
+    lines: DataFrame,
+    features: DataFrame,
+    key: str,
+    feature_cols: Sequence[str],
+    weight: str | None = None,
 ) -> DataFrame:
     """Left-join per-key ``features`` (one row per key) onto ``lines``.
 
-    Lines whose key is null get null features. So that they do not all hash
-    to one shuffle partition, their join key is replaced by a value no real
-    key can equal (a control character followed by a hash of the line), which
-    spreads them evenly and deterministically across partitions.
+    ``weight`` names a column of ``features`` holding each key's number of
+    lines (it may also be one of the features); hot keys are then split
+    across several tasks (see :func:`skew_safe_left_join`), and lines with a
+    null key, which get null features, are spread instead of hashing to one
+    partition.
     """
-    if dict(lines.dtypes).get(key) != "string":
-        return lines.join(features, key, "left")
-    spread_by = [F.col("line_id")] if "line_id" in lines.columns else [F.col(c) for c in lines.columns]
-    join_key = F.when(F.col(key).isNull(), F.concat(F.lit("\u0000"), F.xxhash64(*spread_by).cast("string"))).otherwise(
-        F.col(key)
-    )
-    keyed = lines.withColumn("_join_key", join_key)
-    table = features.withColumnRenamed(key, "_join_key")
-    return keyed.join(table, "_join_key", "left").drop("_join_key").select(
-        *lines.columns, *[c for c in feature_cols]
-    )
+    if weight is None:
+        joined = lines.join(features, key, "left")
+    else:
+        table = features
+        weight_col = weight
+        if weight in feature_cols:
+            weight_col = "_line_weight"
+            table = features.withColumn(weight_col, F.col(weight))
+        joined = skew_safe_left_join(lines, table, key, weight_col)
+    return joined.select(*lines.columns, *feature_cols)
 
 
 # --- order value -------------------------------------------------------------------------
@@ -101,7 +106,9 @@ def customer_feature_table(lines: DataFrame, value_col: str = "net_sales") -> Da
 
 
 def add_customer_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
-    return attach_by_key(lines, customer_feature_table(lines, value_col), "customer_id", CUSTOMER_FEATURES)
+    return attach_by_key(
+        lines, customer_feature_table(lines, value_col), "customer_id", CUSTOMER_FEATURES, "customer_order_count"
+    )
 
 
 # --- RFM on lines ------------------------------------------------------------------------
@@ -138,8 +145,8 @@ def rfm_customer_table(
 
 
 def add_rfm_features(lines: DataFrame, value_col: str = "net_sales", reference_time=None) -> DataFrame:
-    table = rfm_customer_table(lines, value_col, reference_time).drop("line_weight")
-    return attach_by_key(lines, table, "customer_id", RFM_FEATURES)
+    table = rfm_customer_table(lines, value_col, reference_time)
+    return attach_by_key(lines, table, "customer_id", RFM_FEATURES, "line_weight")
 
 
 def _exact_score(r2: Column, n: Column) -> Column:
@@ -192,8 +199,9 @@ def rfm_score_table(table: DataFrame) -> DataFrame:
     )
     fre = _measure_scores(table, "frequency", False, bounds["frequency"])
     mon = _measure_scores(table, "monetary", False, bounds["monetary"])
-    # Score tables have one row per distinct value; adaptive execution
-    # broadcasts them at run time when small.
+    # One row per distinct value: recency and frequency, where a value can be
+    # shared by many customers, have few distinct values, and adaptive
+    # execution broadcasts such a table once it has measured its size.
     scored = (
         table.join(rec, "recency_days", "left")
         .join(fre, "frequency", "left")
@@ -202,6 +210,7 @@ def rfm_score_table(table: DataFrame) -> DataFrame:
     total = F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")
     return scored.select(
         "customer_id",
+        "line_weight",
         *RFM_FEATURES,
         "recency_score",
         "frequency_score",
@@ -215,7 +224,7 @@ def add_rfm_scores(lines: DataFrame, value_col: str = "net_sales", reference_tim
     """Attach RFM features and scores to every line (null features for unknown customers)."""
     scores = rfm_score_table(rfm_customer_table(lines, value_col, reference_time))
     cols = RFM_FEATURES + RFM_SCORE_COLUMNS
-    out = attach_by_key(lines, scores, "customer_id", cols)
+    out = attach_by_key(lines, scores, "customer_id", cols, "line_weight")
     return out.withColumn("rfm_segment", F.coalesce("rfm_segment", F.lit("Insufficient Data")))
 
 
@@ -241,9 +250,9 @@ REGION_FEATURES = ("region_order_count", "region_total_sales", "region_average_o
 
 def add_product_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
     table = group_feature_table(lines, "product_id", "product", value_col)
-    return attach_by_key(lines, table, "product_id", PRODUCT_FEATURES)
+    return attach_by_key(lines, table, "product_id", PRODUCT_FEATURES, "product_order_count")
 
 
 def add_region_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
     table = group_feature_table(lines, "region", "region", value_col)
-    return attach_by_key(lines, table, "region", REGION_FEATURES)
+    return attach_by_key(lines, table, "region", REGION_FEATURES, "region_order_count")

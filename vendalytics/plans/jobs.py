@@ -51,10 +51,11 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
     if has_sales and {"customer_id", "order_date"} <= cols:
         cust = features.customer_feature_table(base)
         out = step("features", "customer", out,
-                   features.attach_by_key(out, cust, "customer_id", features.CUSTOMER_FEATURES))
+                   features.attach_by_key(out, cust, "customer_id", features.CUSTOMER_FEATURES,
+                                           "customer_order_count"))
         scores = features.rfm_score_table(features.rfm_customer_table(base))
         rfm_cols = features.RFM_FEATURES + features.RFM_SCORE_COLUMNS
-        with_rfm = features.attach_by_key(out, scores, "customer_id", rfm_cols).withColumn(
+        with_rfm = features.attach_by_key(out, scores, "customer_id", rfm_cols, "line_weight").withColumn(
             "rfm_segment", F.coalesce("rfm_segment", F.lit("Insufficient Data"))
         )
         out = step("features", "rfm", out, with_rfm)
@@ -63,11 +64,13 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
     if has_sales and "product_id" in cols:
         table = features.group_feature_table(base, "product_id", "product")
         out = step("features", "product", out,
-                   features.attach_by_key(out, table, "product_id", features.PRODUCT_FEATURES))
+                   features.attach_by_key(out, table, "product_id", features.PRODUCT_FEATURES,
+                                           "product_order_count"))
     if has_sales and "region" in cols:
         table = features.group_feature_table(base, "region", "region")
         out = step("features", "region", out,
-                   features.attach_by_key(out, table, "region", features.REGION_FEATURES))
+                   features.attach_by_key(out, table, "region", features.REGION_FEATURES,
+                                           "region_order_count"))
     order = list(base.columns)
     for group in (
         ("order_value", "is_high_value_order"),
