@@ -60,11 +60,7 @@ def exact_distinct_counts(df: DataFrame, columns: list[str] | None = None) -> Da
     cols = columns if columns is not None else df.columns
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, distinct_count bigint")
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in cols])
-        ).alias("p")
-    ).select("p.k", "p.v").where(F.col("v").isNotNull())
+    pairs = _column_value_pairs(df, list(cols)).where(F.col("v").isNotNull())
     return (
         pairs.distinct()
         .groupBy("k")
@@ -182,24 +178,43 @@ EXACT_BELOW = 1_000
 APPROX_RSD = 0.01
 
 
+def _column_value_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(k, v): every cell of the listed columns as (column name, value as text)."""
+    return df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in columns])
+        ).alias("p")
+    ).select("p.k", "p.v")
+
+
 def approx_column_distinct(df: DataFrame) -> DataFrame:
     """Per column: HyperLogLog++ distinct estimate (exact for small counts) and exact nulls.
 
-    A first pass computes estimates and null counts (two numbers per column
-    reach the driver); a second pass counts exactly the columns with small
-    estimates, whose (column, value) pairs collapse map-side.
+    Cells are unpivoted to (column, value) pairs and grouped by column, so
+    each task keeps one sketch per column (a few kB each); one wide global
+    aggregate holding every column's sketch would instead build a single
+    buffer of tens of thousands of fields. The per-column estimates and null
+    counts (two numbers per column) reach the driver; a second pass counts
+    exactly the columns with small estimates, whose pairs collapse map-side.
     """
     spark = df.sparkSession
-    measures = []
-    for c in df.columns:
-        measures += [
-            F.approx_count_distinct(F.col(c), APPROX_RSD).alias(f"{c}__a"),
-            F.sum(F.col(c).isNull().cast("long")).alias(f"{c}__n"),
-        ]
-    row = df.agg(*measures).first()
-    small = [c for c in df.columns if (row[f"{c}__a"] or 0) < EXACT_BELOW]
+    stats = (
+        _column_value_pairs(df, df.columns)
+        .groupBy("k")
+        .agg(
+            F.approx_count_distinct("v", APPROX_RSD).alias("estimate"),
+            F.sum(F.col("v").isNull().cast("long")).alias("missing"),
+        )
+        .collect()
+    )
+    by_col = {r["k"]: r for r in stats}
+    small = [c for c in df.columns if c in by_col and (by_col[c]["estimate"] or 0) < EXACT_BELOW]
     est = spark.createDataFrame(
-        [(i, c, float(row[f"{c}__a"] or 0), int(row[f"{c}__n"] or 0)) for i, c in enumerate(df.columns)],
+        [
+            (i, c, float(by_col[c]["estimate"] or 0) if c in by_col else 0.0,
+             int(by_col[c]["missing"] or 0) if c in by_col else 0)
+            for i, c in enumerate(df.columns)
+        ],
         "position int, column_name string, estimate double, missing_count bigint",
     )
     exact = exact_distinct_counts(df, small)

@@ -17,7 +17,6 @@ a watermark on the arrival time bounds the de-duplication state.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from vendalytics.functions.measures import net_sales
 from vendalytics.operators.clean import clean_values
 from vendalytics.operators.ranks import with_prior_max
 from vendalytics.plans.feed import MAIN_FEED_SCHEMA
+from vendalytics.sources.sinks import path_exists
 
 # How far arrival times may run behind the newest seen before de-duplication
 # forgets a row (files arrive in order, so this only needs to cover one file).
@@ -131,10 +131,9 @@ MARK_SCHEMA = "batch_id long, max_ts long, max_date_before timestamp_ntz, max_da
 
 def _latest_mark(spark: SparkSession, marks_dir: str, batch_id: int):
     """The high-water mark left by the newest batch before ``batch_id`` (None at the start)."""
-    try:
-        marks = spark.read.schema(MARK_SCHEMA).parquet(marks_dir)
-    except AnalysisException:
+    if not path_exists(spark, marks_dir):
         return None
+    marks = spark.read.schema(MARK_SCHEMA).parquet(marks_dir)
     rows = marks.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
     return rows[0] if rows else None
 
