@@ -59,16 +59,25 @@ def parse_number(c: Column | str) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
 def parse_date(c: Column | str) -> Column:
-    """Trimmed text in one of DATE_FORMATS as a zone-less timestamp, else null."""
+    """Trimmed text in one of DATE_FORMATS as a zone-less timestamp, else null.
+
+    The text is parsed with an explicit +0000 offset and the zone-less value
+    rebuilt from epoch microseconds, so the session time zone (and its
+    daylight-saving gaps) never changes the wall-clock value.
+    """
     t = trim_ws(c)
+    stamped = F.concat(t, F.lit(" +0000"))
     parsed = F.coalesce(
         *[
-            F.when(t.rlike(shape), F.try_to_timestamp(t, F.lit(fmt)))
+            F.when(t.rlike(shape), F.try_to_timestamp(stamped, F.lit(fmt + " Z")))
             for fmt, shape in zip(DATE_FORMATS, DATE_SHAPES)
         ]
     )
-    return parsed.cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(parsed), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
 def is_boolean_text(c: Column | str) -> Column:

@@ -23,10 +23,12 @@ SECONDS_PER_DAY = 86_400
 
 
 def whole_days(later: Column, earlier: Column) -> Column:
-    """Whole elapsed 24-hour periods from ``earlier`` to ``later`` (floored)."""
-    seconds = F.unix_timestamp(later.cast("timestamp")) - F.unix_timestamp(
-        earlier.cast("timestamp")
-    )
+    """Whole elapsed 24-hour periods from ``earlier`` to ``later`` (floored).
+
+    ``timestampdiff`` on zone-less timestamps does not depend on the session
+    time zone, so a daylight-saving change never adds or removes an hour.
+    """
+    seconds = F.timestamp_diff("SECOND", earlier.cast("timestamp_ntz"), later.cast("timestamp_ntz"))
     return F.floor(seconds / SECONDS_PER_DAY).cast("int")
 
 

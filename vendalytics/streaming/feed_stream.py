@@ -30,6 +30,7 @@ from vendalytics.sources.sinks import path_exists
 # forgets a row (files arrive in order, so this only needs to cover one file).
 DEDUP_DELAY = "1 day"
 LATE_DAYS = 30
+EPOCH = "1970-01-01 00:00:00"
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -146,7 +147,7 @@ def split_late_rows(batch: DataFrame, mark, late_days: int = LATE_DAYS) -> DataF
     through a prefix maximum over arrival time.
     """
     dated = batch.where(F.col("order_date").isNotNull()).withColumn(
-        "_ts", F.unix_micros(F.col("ingested_at").cast("timestamp"))
+        "_ts", F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ingested_at"))
     )
     with_prior = with_prior_max(dated, "_ts", "order_date", "_prior_batch")
     if mark is None:
@@ -164,8 +165,7 @@ def split_late_rows(batch: DataFrame, mark, late_days: int = LATE_DAYS) -> DataF
             "_prior": prior,
             "is_late": F.coalesce(F.col("order_date") < prior - F.expr(f"INTERVAL {late_days} DAYS"), F.lit(False)),
             "lateness_days": F.floor(
-                (F.unix_micros(prior.cast("timestamp")) - F.unix_micros(F.col("order_date").cast("timestamp")))
-                / 86_400_000_000
+                F.timestamp_diff("MICROSECOND", F.col("order_date"), prior) / 86_400_000_000
             ).cast("int"),
         }
     )
