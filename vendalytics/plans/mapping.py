@@ -4,7 +4,6 @@ fields, schema detection, mapping validation, and the partner-feed load."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vendalytics.operators import clean, schema_match
 from vendalytics.operators.mapping import (
