@@ -125,3 +125,34 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
         F.coalesce("missing_after", F.lit(0)).alias("missing_after"),
         F.lit(len(raw.columns)).alias("columns"),
     )
+
+
+class ColumnNameCollision(ValueError):
+    """Two or more headers become the same name after cleaning."""
+
+
+def clean_column_name(name: str) -> str:
+    """strip, lower-case, runs of blanks or '-' to '_', drop other characters, collapse and strip '_'."""
+    import re
+
+    v = str(name).strip().lower()
+    v = re.sub(r"[\s\-]+", "_", v)
+    v = re.sub(r"[^a-z0-9_]", "", v)
+    v = re.sub(r"_+", "_", v)
+    return v.strip("_")
+
+
+def clean_column_names(df: DataFrame) -> DataFrame:
+    """Rename every column to its cleaned form; raise when cleaned names collide.
+
+    Spark cannot address two columns of the same name, so a collision is an
+    error listing the colliding headers rather than a silent rename.
+    """
+    cleaned = [clean_column_name(c) for c in df.columns]
+    groups: dict[str, list[str]] = {}
+    for original, new in zip(df.columns, cleaned):
+        groups.setdefault(new, []).append(original)
+    clashes = {k: v for k, v in groups.items() if len(v) > 1 or not k}
+    if clashes:
+        raise ColumnNameCollision(f"headers that clean to the same or an empty name: {clashes}")
+    return df.toDF(*cleaned)

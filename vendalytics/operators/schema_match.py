@@ -255,3 +255,13 @@ def low_confidence(detected: DataFrame, threshold: float = 0.70) -> DataFrame:
     return detected.where(F.col("confidence") < threshold).select(
         "source_column", "detected_field", "confidence"
     )
+
+
+def candidates_for(
+    spark: SparkSession, signals: DataFrame, vocab: list[Field], column: str, top_n: int = 5
+) -> DataFrame:
+    """The top-n candidate fields of one source column; KeyError when the column is unknown."""
+    names = [r["source_column"] for r in signals.select("source_column").collect()]
+    if column not in names:
+        raise KeyError(column)
+    return match_candidates(spark, signals.where(F.col("source_column") == column), vocab, top_n)

@@ -379,3 +379,15 @@ def run_all_insights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_insight_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return insight_counts(all_insights(measured_lines(spark, base_dir)))
+
+
+def insight_engine(lines: DataFrame, source_columns: list[str] | None = None) -> dict:
+    """Run every rule: availability, the reason when nothing applies, ranked insights and their count."""
+    ranked = all_insights(lines, source_columns)
+    count = ranked.count()
+    return {
+        "available": count > 0,
+        "reason": None if count else "no rule applies to the columns and values of this table",
+        "insights": ranked,
+        "count": count,
+    }
