@@ -64,6 +64,7 @@ def skew_safe_left_join(
     key: str,
     weight: str,
     partitions: int | None = None,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join ``right`` (one row per key) onto ``left``, splitting hot keys.
 
@@ -75,12 +76,17 @@ def skew_safe_left_join(
     replicas by a hash of the row, so no task receives more than about one
     partition's share. Rows with a null key are spread over P salts (they
     match nothing). The ``weight`` column is not added to the output.
+
+    ``weights`` may give the (key, weight) pairs as a separate, cheaper table
+    than ``right`` (for instance the aggregate ``right`` was scored from), so
+    an expensive ``right`` is computed once.
     """
     spark = left.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    total = right.agg(F.sum(weight).alias("_total"))
+    source = weights if weights is not None else right.select(key, weight)
+    total = source.agg(F.sum(weight).alias("_total"))
     hot = (
-        right.crossJoin(F.broadcast(total))
+        source.crossJoin(F.broadcast(total))
         .where(F.col(weight) * p > F.col("_total"))
         .select(F.col(key).alias("_hot_key"), F.ceil(F.col(weight) * p / F.col("_total")).cast("int").alias("_reps"))
     )
@@ -98,6 +104,6 @@ def skew_safe_left_join(
     salted_right = (
         right.join(F.broadcast(hot), F.col(key) == F.col("_hot_key"), "left")
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_reps"), F.lit(1)) - 1)))
-        .drop("_hot_key", "_reps", weight)
+        .drop("_hot_key", "_reps", *([weight] if weight in right.columns else []))
     )
     return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")

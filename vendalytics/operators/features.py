@@ -38,6 +38,7 @@ def attach_by_key(
     key: str,
     feature_cols: Sequence[str],
     weight: str | None = None,
+    weights: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join per-key ``features`` (one row per key) onto ``lines``.
 
@@ -45,17 +46,17 @@ def attach_by_key(
     lines (it may also be one of the features); hot keys are then split
     across several tasks (see :func:`skew_safe_left_join`), and lines with a
     null key, which get null features, are spread instead of hashing to one
-    partition.
+    partition. ``weights`` optionally gives (key, weight) from a cheaper table.
     """
     if weight is None:
         joined = lines.join(features, key, "left")
     else:
         table = features
         weight_col = weight
-        if weight in feature_cols:
+        if weights is None and weight in feature_cols:
             weight_col = "_line_weight"
             table = features.withColumn(weight_col, F.col(weight))
-        joined = skew_safe_left_join(lines, table, key, weight_col)
+        joined = skew_safe_left_join(lines, table, key, weight_col, weights=weights)
     return joined.select(*lines.columns, *feature_cols)
 
 
@@ -224,9 +225,12 @@ def rfm_score_table(table: DataFrame) -> DataFrame:
 
 def add_rfm_scores(lines: DataFrame, value_col: str = "net_sales", reference_time=None) -> DataFrame:
     """Attach RFM features and scores to every line (null features for unknown customers)."""
-    scores = rfm_score_table(rfm_customer_table(lines, value_col, reference_time))
+    customers = rfm_customer_table(lines, value_col, reference_time)
+    scores = rfm_score_table(customers)
     cols = RFM_FEATURES + RFM_SCORE_COLUMNS
-    out = attach_by_key(lines, scores, "customer_id", cols, "line_weight")
+    out = attach_by_key(
+        lines, scores, "customer_id", cols, "line_weight", weights=customers.select("customer_id", "line_weight")
+    )
     return out.withColumn("rfm_segment", F.coalesce("rfm_segment", F.lit("Insufficient Data")))
 
 

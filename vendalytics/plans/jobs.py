@@ -53,9 +53,13 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
         out = step("features", "customer", out,
                    features.attach_by_key(out, cust, "customer_id", features.CUSTOMER_FEATURES,
                                            "customer_order_count"))
-        scores = features.rfm_score_table(features.rfm_customer_table(base))
+        rfm_customers = features.rfm_customer_table(base)
+        scores = features.rfm_score_table(rfm_customers)
         rfm_cols = features.RFM_FEATURES + features.RFM_SCORE_COLUMNS
-        with_rfm = features.attach_by_key(out, scores, "customer_id", rfm_cols, "line_weight").withColumn(
+        with_rfm = features.attach_by_key(
+            out, scores, "customer_id", rfm_cols, "line_weight",
+            weights=rfm_customers.select("customer_id", "line_weight"),
+        ).withColumn(
             "rfm_segment", F.coalesce("rfm_segment", F.lit("Insufficient Data"))
         )
         out = step("features", "rfm", out, with_rfm)
