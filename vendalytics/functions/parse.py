@@ -39,6 +39,9 @@ DATE_SHAPES = (
     r"^\p{L}+ \d{1,2}, \d{4,9}$",
 )
 
+# Any of the shapes above: one test per cell before trying individual formats.
+ANY_DATE_SHAPE = "|".join(f"({shape})" for shape in DATE_SHAPES)
+
 # Lower-cased, trimmed spellings of a boolean cell.
 BOOLEAN_WORDS = ("true", "false")
 
@@ -77,6 +80,7 @@ def parse_date(c: Column | str) -> Column:
             for fmt, shape in zip(DATE_FORMATS, DATE_SHAPES)
         ]
     )
+    parsed = F.when(t.rlike(ANY_DATE_SHAPE), parsed)
     return F.timestamp_add("MICROSECOND", F.unix_micros(parsed), F.lit(EPOCH_NTZ).cast("timestamp_ntz"))
 
 
