@@ -62,6 +62,24 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
+def _start(spark: SparkSession, writer, state_partitions: int | None):
+    """Start a query; ``state_partitions`` sizes its state store and shuffles.
+
+    The number of state partitions is fixed when a query first starts (it is
+    kept in the checkpoint), so it is set only while starting and should
+    match the stream's volume, not the batch jobs' shuffle setting.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def append_feed_stream(
     spark: SparkSession,
     source_dir: str,
@@ -69,6 +87,7 @@ def append_feed_stream(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Start the cleaning stream; with ``available_now`` it stops once caught up."""
     writer = (
@@ -78,7 +97,7 @@ def append_feed_stream(
         .option("checkpointLocation", checkpoint_location)
         .option("path", output_dir)
     )
-    return _trigger(writer, available_now).start()
+    return _start(spark, _trigger(writer, available_now), state_partitions)
 
 
 def feed_totals_stream(stream: DataFrame) -> DataFrame:
@@ -110,6 +129,7 @@ def stream_feed_totals(
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ):
     """Start the running-totals stream; each batch replaces the one-row totals table."""
     totals = feed_totals_stream(cleaned_stream(spark, source_dir, max_files_per_trigger))
@@ -122,7 +142,7 @@ def stream_feed_totals(
         .option("checkpointLocation", checkpoint_location)
         .foreachBatch(publish)
     )
-    return _trigger(writer, available_now).start()
+    return _start(spark, _trigger(writer, available_now), state_partitions)
 
 
 # --- daily revenue with late rows set aside -------------------------------------------------
@@ -230,6 +250,7 @@ def stream_daily_revenue(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     late_days: int = LATE_DAYS,
+    state_partitions: int | None = None,
 ):
     """Start the daily-revenue stream; read the result with :func:`daily_revenue`."""
     stream = cleaned_stream(spark, source_dir, max_files_per_trigger)
@@ -238,7 +259,7 @@ def stream_daily_revenue(
         daily_revenue_batch(spark, batch, batch_id, output_dir, late_days)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(process)
-    return _trigger(writer, available_now).start()
+    return _start(spark, _trigger(writer, available_now), state_partitions)
 
 
 def daily_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
