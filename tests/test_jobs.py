@@ -227,3 +227,27 @@ def test_featured_build_matches_reference_sql(spark, folder):
     assert len(got) == len(want)
     bad = [(g, w) for g, w in zip(got, want) if not rows_equal([g], [w], rel=1e-7)]
     assert not bad, bad[:2]
+
+
+def test_published_suite_matches_single_queries(spark, small_dir):
+    from tests.conftest import rows_equal
+    from tests.oracle import spark_rows
+    from vendalytics.plans import customers, products, regions
+
+    location = tempfile.mkdtemp(prefix="suite-")
+    index = {r["result"]: r for r in jobs.publish_analytics(order_lines(spark, small_dir), location).collect()}
+    singles = {
+        "product_contribution": products.run_product_contribution,
+        "low_products": products.run_low_products,
+        "top_products_by_profit": products.run_top_products_by_profit,
+        "customer_contribution": customers.run_customer_contribution,
+        "customer_summary": customers.run_customer_summary,
+        "repeat_customer_split": customers.run_repeat_customer_split,
+        "customer_order_frequency": customers.run_customer_order_frequency,
+        "top_regions": regions.run_top_regions,
+        "region_contribution": regions.run_region_contribution,
+    }
+    for name, run in singles.items():
+        got = sorted(spark_rows(spark.read.parquet(index[name]["path"])), key=repr)
+        want = sorted(spark_rows(run(spark, small_dir)), key=repr)
+        assert rows_equal(got, want), name

@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "load-partner-feed":
         mapping.load_partner_feed(spark, args.data_dir, f"{out}/partner_lines")
     elif args.job == "analytics":
-        jobs.publish(jobs.analytics_results(order_lines(spark, args.data_dir)), out)
+        jobs.publish_analytics(order_lines(spark, args.data_dir), out)
     elif args.job == "segments":
         jobs.publish(jobs.segmentation_and_insights(order_lines(spark, args.data_dir)), out)
     elif args.job == "validate":

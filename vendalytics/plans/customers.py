@@ -107,7 +107,11 @@ TOP_CUSTOMERS_SQL = (
 
 def repeat_customer_split(lines: DataFrame) -> DataFrame:
     """Repeat (more than one order) versus one-time customers, with percent of all."""
-    typed = customer_order_counts(lines).select(
+    return _repeat_split_from(customer_order_counts(lines))
+
+
+def _repeat_split_from(counts: DataFrame) -> DataFrame:
+    typed = counts.select(
         F.when(F.col("order_count") > 1, "Repeat Customer")
         .otherwise("One-Time Customer")
         .alias("customer_type")
@@ -147,7 +151,10 @@ CUSTOMER_CONTRIBUTION_SQL = (
 
 def customer_summary(lines: DataFrame) -> DataFrame:
     """One row: known, repeat and one-time customers and the repeat rate."""
-    counts = customer_order_counts(lines)
+    return _summary_from(customer_order_counts(lines))
+
+
+def _summary_from(counts: DataFrame) -> DataFrame:
     return counts.agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.sum(F.when(F.col("order_count") > 1, 1).otherwise(0)).cast("long").alias("repeat_customers"),
@@ -201,14 +208,25 @@ def run_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_summary(measured_lines(spark, base_dir))
 
 
-def customer_analytics(lines: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
-    """The customer suite as named, lazily evaluated results."""
+def customer_analytics(lines: DataFrame, k: int = TOP_K, orders: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The customer suite as named, lazily evaluated results.
+
+    ``orders`` is the per-customer aggregate of :func:`customer_orders` when
+    the caller has it already; every result derives from it.
+    """
+    orders = orders if orders is not None else customer_orders(lines)
+    counts = orders.select("customer_id", "order_count")
     return {
-        "customer_revenue_top": customer_revenue_top(lines, k),
-        "customer_order_frequency": customer_order_frequency(lines, k),
-        "customer_order_value": customer_order_value(lines, k),
-        "top_customers": top_customers(lines, k),
-        "repeat_customer_split": repeat_customer_split(lines),
-        "customer_contribution": customer_contribution(lines),
-        "customer_summary": customer_summary(lines),
+        "customer_revenue_top": orders.select("customer_id", "revenue")
+        .orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(k),
+        "customer_order_frequency": counts.orderBy(F.col("order_count").desc(), F.col("customer_id").asc()).limit(k),
+        "customer_order_value": orders.select("customer_id", "revenue", "order_count", "average_order_value")
+        .orderBy(F.col("average_order_value").desc(), F.col("customer_id").asc()).limit(k),
+        "top_customers": orders.select("customer_id", "revenue", "order_count", "average_order_value")
+        .orderBy(F.col("revenue").desc(), F.col("customer_id").asc()).limit(k),
+        "repeat_customer_split": _repeat_split_from(counts),
+        "customer_contribution": with_share_of_total(
+            orders.select("customer_id", "revenue"), "revenue", "contribution_percent"
+        ).orderBy(F.col("revenue").desc(), F.col("customer_id").asc()),
+        "customer_summary": _summary_from(counts),
     }

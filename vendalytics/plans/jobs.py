@@ -240,13 +240,25 @@ def publish(results: dict[str, DataFrame], location: str) -> DataFrame:
     return spark.createDataFrame(index, "result string, rows bigint, path string")
 
 
-def analytics_results(lines: DataFrame) -> dict[str, DataFrame]:
+def shared_aggregates(lines: DataFrame) -> dict[str, DataFrame]:
+    """Per-product, per-customer and per-region aggregates that most suite results derive from."""
+    prepared = prepare_lines(lines)
+    return {
+        "products": products.product_totals(prepared),
+        "customers": customers.customer_orders(prepared),
+        "regions": regions.region_performance(prepared),
+    }
+
+
+def analytics_results(lines: DataFrame, shared: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
     """KPI, core, product, customer and regional suites over a line table.
 
     Works on any table with canonical column names; absent optional columns
-    behave as empty ones (see :func:`prepare_lines`).
+    behave as empty ones (see :func:`prepare_lines`). ``shared`` holds the
+    aggregates of :func:`shared_aggregates` when they are already computed.
     """
     source_columns = [c for c in lines.columns if c not in ("net_sales", "profit")]
+    shared = shared or {}
     lines = prepare_lines(lines)
     kpi = kpis.kpi_summary(lines, source_columns)
     out = {
@@ -262,14 +274,32 @@ def analytics_results(lines: DataFrame) -> dict[str, DataFrame]:
         "core_top_products": sales.core_top_products(lines),
         "core_top_customers": sales.core_top_customers(lines),
     }
-    out.update(products.product_analytics(lines))
-    out.update(customers.customer_analytics(lines))
-    out.update(regions.regional_analytics(lines))
+    out.update(products.product_analytics(lines, totals=shared.get("products")))
+    out.update(customers.customer_analytics(lines, orders=shared.get("customers")))
+    out.update(regions.regional_analytics(lines, performance=shared.get("regions")))
     return out
 
 
+def publish_analytics(lines: DataFrame, location: str) -> DataFrame:
+    """Compute and write every analytics result under ``location``; returns the index.
+
+    The three shared aggregates are persisted while the results are written,
+    so the line table is aggregated by product, customer and region once
+    instead of once per result (a lost executor recomputes its part of them
+    from the lines).
+    """
+    from pyspark import StorageLevel
+
+    shared = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in shared_aggregates(lines).items()}
+    try:
+        return publish(analytics_results(lines, shared), location)
+    finally:
+        for df in shared.values():
+            df.unpersist()
+
+
 def run_analytics_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    return publish(analytics_results(order_lines(spark, base_dir)), work_dir(spark, "analytics"))
+    return publish_analytics(order_lines(spark, base_dir), work_dir(spark, "analytics"))
 
 
 def segmentation_and_insights(lines: DataFrame) -> dict[str, DataFrame]:

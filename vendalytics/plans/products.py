@@ -31,15 +31,19 @@ def product_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def _top_by(lines: DataFrame, measure: str, k: int) -> DataFrame:
+def top_products_from(totals: DataFrame, measure: str, k: int = TOP_K) -> DataFrame:
+    """Top-k products by ``measure`` from a :func:`product_totals` table."""
     return (
-        product_totals(lines)
-        .select("product_id", "product_name", measure)
+        totals.select("product_id", "product_name", measure)
         .orderBy(F.col(measure).desc(), F.col("product_id").asc())
         .limit(k)
     )
 
 
+def _top_by(lines: DataFrame, measure: str, k: int) -> DataFrame:
+    return top_products_from(product_totals(lines), measure, k)
+
+
 def top_products_by_revenue(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     return _top_by(lines, "revenue", k)
 
@@ -104,24 +108,34 @@ def run_category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_performance(measured_lines(spark, base_dir))
 
 
-def product_contribution(lines: DataFrame) -> DataFrame:
-    """Every product's revenue and percent share of all product revenue (no cap)."""
-    totals = product_totals(lines).select("product_id", "product_name", "revenue")
-    return with_share_of_total(totals, "revenue", "contribution_percent").orderBy(
+def contribution_from(totals: DataFrame) -> DataFrame:
+    """Every product's revenue and percent share, from a :func:`product_totals` table."""
+    rev = totals.select("product_id", "product_name", "revenue")
+    return with_share_of_total(rev, "revenue", "contribution_percent").orderBy(
         F.col("revenue").desc(), F.col("product_id").asc()
     )
 
 
-def low_products(lines: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The k products with the lowest revenue, with their share of product revenue."""
-    totals = product_totals(lines).select("product_id", "product_name", "revenue")
+def low_products_from(totals: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k products with the lowest revenue and their share, from a totals table."""
+    rev = totals.select("product_id", "product_name", "revenue")
     return (
-        with_share_of_total(totals, "revenue", "contribution_percent")
+        with_share_of_total(rev, "revenue", "contribution_percent")
         .orderBy(F.col("revenue").asc(), F.col("product_id").asc())
         .limit(k)
     )
 
 
+def product_contribution(lines: DataFrame) -> DataFrame:
+    """Every product's revenue and percent share of all product revenue (no cap)."""
+    return contribution_from(product_totals(lines))
+
+
+def low_products(lines: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k products with the lowest revenue, with their share of product revenue."""
+    return low_products_from(product_totals(lines), k)
+
+
 _CONTRIBUTION_SQL = (
     LINES_CTE_SQL
     + ", p AS (SELECT product_id, MAX(product_name) AS product_name, "
@@ -143,13 +157,19 @@ def run_low_products(spark: SparkSession, base_dir: str) -> DataFrame:
     return low_products(measured_lines(spark, base_dir))
 
 
-def product_analytics(lines: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
-    """The product suite as named, lazily evaluated results."""
+def product_analytics(lines: DataFrame, k: int = TOP_K, totals: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The product suite as named, lazily evaluated results.
+
+    ``totals`` is the per-product aggregate when the caller has it already
+    (for instance persisted once for the whole suite); five of the six
+    results derive from it.
+    """
+    totals = totals if totals is not None else product_totals(lines)
     return {
-        "top_products_by_revenue": top_products_by_revenue(lines, k),
-        "top_products_by_quantity": top_products_by_quantity(lines, k),
-        "top_products_by_profit": top_products_by_profit(lines, k),
+        "top_products_by_revenue": top_products_from(totals, "revenue", k),
+        "top_products_by_quantity": top_products_from(totals, "quantity_sold", k),
+        "top_products_by_profit": top_products_from(totals, "profit", k),
         "category_performance": category_performance(lines),
-        "product_contribution": product_contribution(lines),
-        "low_products": low_products(lines, k),
+        "product_contribution": contribution_from(totals),
+        "low_products": low_products_from(totals, k),
     }

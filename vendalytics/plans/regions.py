@@ -131,13 +131,20 @@ def run_city_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return city_performance(measured_lines(spark, base_dir))
 
 
-def regional_analytics(lines: DataFrame, k: int = TOP_K) -> dict[str, DataFrame]:
-    """The regional suite as named, lazily evaluated results."""
+def regional_analytics(lines: DataFrame, k: int = TOP_K, performance: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The regional suite as named, lazily evaluated results.
+
+    ``performance`` is :func:`region_performance` when the caller has it
+    already; the region results derive from it.
+    """
+    perf = performance if performance is not None else region_performance(lines)
     return {
-        "region_performance": region_performance(lines),
-        "region_contribution": region_contribution(lines),
-        "top_regions": top_regions(lines, k),
-        "low_regions": low_regions(lines, k),
+        "region_performance": perf.orderBy(F.col("revenue").desc(), F.col("region").asc()),
+        "region_contribution": with_share_of_total(
+            perf.select("region", "revenue"), "revenue", "contribution_percent"
+        ).orderBy(F.col("revenue").desc(), F.col("region").asc()),
+        "top_regions": perf.orderBy(F.col("revenue").desc(), "region").limit(k),
+        "low_regions": perf.orderBy(F.col("revenue").asc(), "region").limit(k),
         "country_performance": country_performance(lines),
         "city_performance": city_performance(lines),
     }
