@@ -251,3 +251,20 @@ def test_published_suite_matches_single_queries(spark, small_dir):
         got = sorted(spark_rows(spark.read.parquet(index[name]["path"])), key=repr)
         want = sorted(spark_rows(run(spark, small_dir)), key=repr)
         assert rows_equal(got, want), name
+
+
+def test_published_segments_match_single_queries(spark, small_dir):
+    from tests.conftest import rows_equal
+    from tests.oracle import spark_rows
+    from vendalytics.plans import segments
+
+    location = tempfile.mkdtemp(prefix="seg-")
+    index = {r["result"]: r for r in jobs.publish_segments_and_insights(order_lines(spark, small_dir), location).collect()}
+    assert set(index) >= {"customer_rfm", "rfm_quantile_cuts", "customer_segments", "segment_summary",
+                          "segment_distribution", "all_insights"}
+    for name, run in {"segment_summary": segments.run_segment_summary,
+                      "segment_distribution": segments.run_segment_distribution,
+                      "rfm_quantile_cuts": segments.run_rfm_quantile_cuts}.items():
+        got = sorted(spark_rows(spark.read.parquet(index[name]["path"])), key=repr)
+        want = sorted(spark_rows(run(spark, small_dir)), key=repr)
+        assert rows_equal(got, want), name

@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "analytics":
         jobs.publish_analytics(order_lines(spark, args.data_dir), out)
     elif args.job == "segments":
-        jobs.publish(jobs.segmentation_and_insights(order_lines(spark, args.data_dir)), out)
+        jobs.publish_segments_and_insights(order_lines(spark, args.data_dir), out)
     elif args.job == "validate":
         result = feed.validate_main_feed(spark, args.data_dir, issues_path=f"{out}/issues")
         write_table(result["validation_report"], f"{out}/validation_report")

@@ -310,9 +310,29 @@ def segmentation_and_insights(lines: DataFrame) -> dict[str, DataFrame]:
     return results
 
 
+def publish_segments_and_insights(lines: DataFrame, location: str) -> DataFrame:
+    """Write segmentation results and ranked insights under ``location``; returns the index.
+
+    The customer RFM table and the scored segments, which four results each
+    read, are persisted while writing.
+    """
+    from pyspark import StorageLevel
+
+    prepared = prepare_lines(lines)
+    rfm = segments.customer_rfm(prepared).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = segments.customer_segments(rfm).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        results = segments.customer_segmentation(prepared, rfm=rfm, segments=scored)
+        source_columns = [c for c in lines.columns if c not in ("net_sales", "profit")]
+        results["all_insights"] = all_insights(with_line_measures(lines), source_columns)
+        return publish(results, location)
+    finally:
+        scored.unpersist()
+        rfm.unpersist()
+
+
 def run_segment_and_insights(spark: SparkSession, base_dir: str) -> DataFrame:
-    results = segmentation_and_insights(order_lines(spark, base_dir))
-    return publish(results, work_dir(spark, "segments-insights"))
+    return publish_segments_and_insights(order_lines(spark, base_dir), work_dir(spark, "segments-insights"))
 
 
 # --- SQL explorer and browsing -------------------------------------------------------------

@@ -244,11 +244,17 @@ def run_segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_distribution(customer_segments(customer_rfm(measured_lines(spark, base_dir))))
 
 
-def customer_segmentation(lines: DataFrame) -> dict[str, DataFrame]:
-    """Segmentation results: customer RFM, cuts, segments, summary and distribution."""
-    rfm = customer_rfm(lines)
+def customer_segmentation(
+    lines: DataFrame, rfm: DataFrame | None = None, segments: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Segmentation results: customer RFM, cuts, segments, summary and distribution.
+
+    ``rfm`` and ``segments`` may be given when already computed (for
+    instance persisted once for a publish of every result).
+    """
+    rfm = rfm if rfm is not None else customer_rfm(lines)
     cuts = rfm_quantile_cuts(rfm)
-    segments = customer_segments(rfm, cuts)
+    segments = segments if segments is not None else customer_segments(rfm, cuts)
     return {
         "customer_rfm": rfm,
         "rfm_quantile_cuts": cuts,
