@@ -236,7 +236,7 @@ def match_candidates(
     rows = []
     for sig, scored in _ranked([r.asDict() for r in signals.collect()], vocab):
         for rank, (f, ev) in enumerate(scored[:top_n], start=1):
-            rows.append((sig["source_column"], rank, f.name, float(ev["confidence"]), _level(ev["raw"])))
+            rows.append((sig["source_column"], rank, f.name, float(ev["confidence"]), _level(float(ev["confidence"]))))
     return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
 
 
@@ -246,7 +246,7 @@ def detect_schema(spark: SparkSession, signals: DataFrame, vocab: list[Field]) -
     for sig, scored in _ranked([r.asDict() for r in signals.collect()], vocab):
         f, ev = scored[0]
         conf = float(ev["confidence"])
-        rows.append((sig["source_column"], f.name, conf, f"{conf * 100:.1f}%", _level(ev["raw"]),
+        rows.append((sig["source_column"], f.name, conf, f"{conf * 100:.1f}%", _level(float(ev["confidence"])),
                      sig["detected_type"], _reason(ev)))
     return spark.createDataFrame(rows, DETECT_SCHEMA)
 
