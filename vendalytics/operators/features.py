@@ -1,12 +1,13 @@
 """Features joined back to every line: order value flag, customer, RFM, product and region.
 
-Each feature family is one aggregate per key joined back to the lines with a
-left join. Lines whose key is null never take part in the join (they get
-null features directly), so a large null group is never shuffled to one
-task. A hot key (one customer with a large share of all lines) is split by
-adaptive execution's skew-join handling; the aggregate side has one row per
-key, and adaptive execution turns the join into a broadcast join at run time
-when that side proves small.
+Each feature family is one aggregate per key (with map-side partial
+aggregation) joined back to the lines with one left join. The join splits
+hot keys - one customer with a large share of all lines - using the per-key
+line counts the aggregate already carries, and spreads lines with a null key
+(which get null features) instead of hashing them to one partition; see
+:func:`vendalytics.operators.aggregates.skew_safe_left_join`. Adaptive
+execution may still turn a join into a broadcast join once it has measured a
+small side.
 """
 
 from __future__ import annotations
