@@ -37,3 +37,14 @@ def test_approx_cuts_within_one_percent_rank(spark, small_dir):
             lo = np.quantile(vals, max(p - 1, 0) / 100)
             hi = np.quantile(vals, min(p + 1, 100) / 100)
             assert lo - 1e-9 <= approx[m][col] <= hi + 1e-9, (m, col)
+
+
+def test_segmentation_summary_availability(spark, tiny_dir):
+    lines = sg.measured_lines(spark, tiny_dir)
+    ok = sg.segmentation_summary(lines)
+    assert ok["available"] and ok["reason"] is None
+    assert ok["results"]["segment_distribution"].count() > 0
+    missing = sg.segmentation_summary(lines.drop("customer_id"))
+    assert not missing["available"] and "customer_id" in missing["reason"]
+    none_dated = sg.segmentation_summary(lines.withColumn("order_date", lines["order_date"].cast("string").cast("timestamp_ntz").alias("order_date")).where("order_date IS NULL"))
+    assert not none_dated["available"]

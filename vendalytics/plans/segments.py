@@ -262,3 +262,18 @@ def customer_segmentation(
         "segment_summary": segment_summary(segments),
         "segment_distribution": segment_distribution(segments),
     }
+
+
+def segmentation_summary(lines: DataFrame) -> dict:
+    """Segmentation with availability: whether it could run, why not, and its results.
+
+    It needs customer ids, order dates and a sales column, and at least one
+    customer with a dated line.
+    """
+    missing = [c for c in ("customer_id", "order_date", "net_sales") if c not in lines.columns]
+    if missing:
+        return {"available": False, "reason": f"missing columns: {', '.join(missing)}", "results": {}}
+    results = customer_segmentation(lines)
+    if results["customer_rfm"].isEmpty():
+        return {"available": False, "reason": "no customer has a dated line", "results": results}
+    return {"available": True, "reason": None, "results": results}
