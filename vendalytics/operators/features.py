@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendalytics.operators.aggregates import skew_safe_left_join
+from vendalytics.session import stage_table
 from vendalytics.operators.ranks import median, range_boundaries_of, value_weights, with_weight_before
 
 SECONDS_PER_DAY = 86_400
@@ -226,7 +227,9 @@ def rfm_score_table(table: DataFrame) -> DataFrame:
 
 def add_rfm_scores(lines: DataFrame, value_col: str = "net_sales", reference_time=None) -> DataFrame:
     """Attach RFM features and scores to every line (null features for unknown customers)."""
-    customers = rfm_customer_table(lines, value_col, reference_time)
+    # Read by the range boundaries, three value tables, the hot-key list and
+    # the scores: written once so the lines are aggregated once.
+    customers = stage_table(rfm_customer_table(lines, value_col, reference_time), "rfm-customers")
     scores = rfm_score_table(customers)
     cols = RFM_FEATURES + RFM_SCORE_COLUMNS
     out = attach_by_key(

@@ -53,7 +53,7 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
         out = step("features", "customer", out,
                    features.attach_by_key(out, cust, "customer_id", features.CUSTOMER_FEATURES,
                                            "customer_order_count"))
-        rfm_customers = features.rfm_customer_table(base)
+        rfm_customers = stage_table(features.rfm_customer_table(base), "rfm-customers")
         scores = features.rfm_score_table(rfm_customers)
         rfm_cols = features.RFM_FEATURES + features.RFM_SCORE_COLUMNS
         with_rfm = features.attach_by_key(

@@ -15,6 +15,7 @@ from vendalytics.operators.aggregates import sum_or_zero, with_share_of_total
 from vendalytics.operators.features import whole_days
 from vendalytics.operators.ranks import grouped_quantiles
 from vendalytics.plans.common import LINES_CTE_SQL, measured_lines
+from vendalytics.session import stage_table
 
 PROBS = (0.2, 0.4, 0.6, 0.8)
 MEASURES = ("recency_days", "frequency", "monetary")
@@ -220,28 +221,37 @@ SEGMENT_DISTRIBUTION_SQL = (
 )
 
 
+def staged_customer_rfm(lines: DataFrame) -> DataFrame:
+    """:func:`customer_rfm` written once to the shared checkpoint folder and read back.
+
+    Cuts, scores, summaries and distributions each read the customer table
+    several times; staging it means the lines are aggregated once.
+    """
+    return stage_table(customer_rfm(lines), "customer-rfm")
+
+
 def run_customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
     return customer_rfm(measured_lines(spark, base_dir))
 
 
 def run_rfm_quantile_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rfm_quantile_cuts(customer_rfm(measured_lines(spark, base_dir)))
+    return rfm_quantile_cuts(staged_customer_rfm(measured_lines(spark, base_dir)))
 
 
 def run_approx_rfm_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approx_rfm_cuts(customer_rfm(measured_lines(spark, base_dir)))
+    return approx_rfm_cuts(staged_customer_rfm(measured_lines(spark, base_dir)))
 
 
 def run_customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return customer_segments(customer_rfm(measured_lines(spark, base_dir)))
+    return customer_segments(staged_customer_rfm(measured_lines(spark, base_dir)))
 
 
 def run_segment_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segment_summary(customer_segments(customer_rfm(measured_lines(spark, base_dir))))
+    return segment_summary(customer_segments(staged_customer_rfm(measured_lines(spark, base_dir))))
 
 
 def run_segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return segment_distribution(customer_segments(customer_rfm(measured_lines(spark, base_dir))))
+    return segment_distribution(customer_segments(staged_customer_rfm(measured_lines(spark, base_dir))))
 
 
 def customer_segmentation(
