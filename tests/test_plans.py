@@ -45,5 +45,8 @@ def test_aggregate_suites_use_no_window(spark, tiny_dir, run):
 def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = _plan(sales.run_sales_by_category(spark, tiny_dir))
     assert "ReadSchema: struct<category:string,sales_amount:double,discount:double>" in plan
-    plan = _plan(features.run_customer_features(spark, tiny_dir))
+    from vendalytics.operators.features import customer_feature_table
+    from vendalytics.plans.common import measured_lines
+
+    plan = _plan(customer_feature_table(measured_lines(spark, tiny_dir)))
     assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(order_date)]" in plan

@@ -111,9 +111,9 @@ def customer_feature_table(lines: DataFrame, value_col: str = "net_sales") -> Da
 
 
 def add_customer_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
-    return attach_by_key(
-        lines, customer_feature_table(lines, value_col), "customer_id", CUSTOMER_FEATURES, "customer_order_count"
-    )
+    # The per-customer table is read three times by the skew-safe join: staged once.
+    table = stage_table(customer_feature_table(lines, value_col), "customer-features")
+    return attach_by_key(lines, table, "customer_id", CUSTOMER_FEATURES, "customer_order_count")
 
 
 # --- RFM on lines ------------------------------------------------------------------------
@@ -150,7 +150,7 @@ def rfm_customer_table(
 
 
 def add_rfm_features(lines: DataFrame, value_col: str = "net_sales", reference_time=None) -> DataFrame:
-    table = rfm_customer_table(lines, value_col, reference_time)
+    table = stage_table(rfm_customer_table(lines, value_col, reference_time), "rfm-customers")
     return attach_by_key(lines, table, "customer_id", RFM_FEATURES, "line_weight")
 
 
@@ -259,10 +259,10 @@ REGION_FEATURES = ("region_order_count", "region_total_sales", "region_average_o
 
 
 def add_product_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
-    table = group_feature_table(lines, "product_id", "product", value_col)
+    table = stage_table(group_feature_table(lines, "product_id", "product", value_col), "product-features")
     return attach_by_key(lines, table, "product_id", PRODUCT_FEATURES, "product_order_count")
 
 
 def add_region_features(lines: DataFrame, value_col: str = "net_sales") -> DataFrame:
-    table = group_feature_table(lines, "region", "region", value_col)
+    table = stage_table(group_feature_table(lines, "region", "region", value_col), "region-features")
     return attach_by_key(lines, table, "region", REGION_FEATURES, "region_order_count")

@@ -62,34 +62,112 @@ def _insight(
     )
 
 
-def _union(parts: list[DataFrame], spark: SparkSession) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], _SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def global_stats(lines: DataFrame, source_columns: list[str] | None = None) -> DataFrame:
+    """One pass over the lines for every whole-table rule: revenue, profit, returns, missing cells."""
+    cols = set(lines.columns)
+    nothing = F.lit(None).cast("double")
+    flagged = F.lower(F.col("return_status")).isin(*RETURN_FLAG_WORDS) if "return_status" in cols else None
+    return lines.agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum("net_sales") if "net_sales" in cols else F.max(nothing)).alias("rev_t"),
+        (F.avg("net_sales") if "net_sales" in cols else F.max(nothing)).alias("rev_a"),
+        (F.sum("profit") if "profit" in cols else F.max(nothing)).alias("pro_t"),
+        (F.avg("profit") if "profit" in cols else F.max(nothing)).alias("pro_a"),
+        (F.count("profit") if "profit" in cols else F.lit(0).cast("long")).alias("pro_n"),
+        (F.sum(F.when(flagged, 1).otherwise(0)) if flagged is not None else F.lit(0).cast("long")).alias("ret_r"),
+        (F.sum(null_cell_count(lines, source_columns)) if source_columns else F.lit(0).cast("long")).alias("nulls"),
+    )
 
 
-_SCHEMA = (
-    "insight_type string, priority string, title string, finding string, "
-    "recommendation string, metric string, value double, _row int"
-)
+def _candidate(
+    keep: Column,
+    insight_type: str,
+    priority: Column | str,
+    title: Column | str,
+    finding: Column,
+    recommendation: str,
+    metric: str,
+    value: Column,
+    row: int,
+) -> Column:
+    return F.struct(
+        keep.alias("keep"),
+        F.lit(insight_type).alias("insight_type"),
+        _as_col(priority).alias("priority"),
+        _as_col(title).alias("title"),
+        finding.alias("finding"),
+        F.lit(recommendation).alias("recommendation"),
+        F.lit(metric).alias("metric"),
+        value.cast("double").alias("value"),
+        F.lit(row).alias("_row"),
+    )
 
 
-def revenue_insights(lines: DataFrame) -> DataFrame:
-    agg = lines.agg(F.sum("net_sales").alias("t"), F.avg("net_sales").alias("a"))
-    total = _insight(
-        agg.where(F.col("t") > 0), "revenue", "Medium", "Revenue baseline",
-        F.concat(F.lit("Total revenue across all lines is "), _money(F.col("t")), F.lit(".")),
-        "Track this baseline to judge future growth.", "total_revenue", F.col("t"), 0,
+def _revenue_candidates() -> list[Column]:
+    t, a = F.col("rev_t"), F.col("rev_a")
+    return [
+        _candidate(t > 0, "revenue", "Medium", "Revenue baseline",
+                   F.concat(F.lit("Total revenue across all lines is "), _money(t), F.lit(".")),
+                   "Track this baseline to judge future growth.", "total_revenue", t, 0),
+        _candidate(a > 0, "revenue", "Low", "Average line revenue",
+                   F.concat(F.lit("An average line brings "), _money(a), F.lit(" in revenue.")),
+                   "Bundles and upselling can raise the value of each line.", "average_line_revenue", a, 1),
+    ]
+
+
+def _profit_candidates() -> list[Column]:
+    t, a, n = F.col("pro_t"), F.col("pro_a"), F.col("pro_n")
+    return [
+        _candidate(n > 0, "profit", F.when(t < 0, "High").otherwise("Medium"),
+                   F.when(t < 0, "Business runs at a loss").otherwise("Business is profitable"),
+                   F.concat(F.lit("Total profit is "), _money(t), F.lit(".")),
+                   "Review costs and discounts of the lines that lose money.", "total_profit", t, 0),
+        _candidate(n > 0, "profit", "Low", "Average line profit",
+                   F.concat(F.lit("An average line earns "), _money(a), F.lit(" in profit.")),
+                   "Favour products with a healthy margin per line.", "average_profit", a, 1),
+    ]
+
+
+def _return_candidates() -> list[Column]:
+    rate = F.col("ret_r") * 100.0 / F.col("n")
+    priority = F.when(rate > 10, "High").when(rate > 5, "Medium").otherwise("Low")
+    return [
+        _candidate(F.col("n") > 0, "return", priority, "Return rate",
+                   F.concat(_money(rate), F.lit("% of lines are flagged as returned.")),
+                   "Check product quality and descriptions of the most returned items.",
+                   "return_rate_percent", rate, 0),
+    ]
+
+
+def _quality_candidates(n_columns: int) -> list[Column]:
+    pct = F.col("nulls") * 100.0 / (F.col("n") * n_columns)
+    priority = F.when(pct <= 5, "Low").when(pct <= 15, "Medium").otherwise("High")
+    title = (
+        F.when(pct == 0, "No missing values")
+        .when(pct <= 5, "Few missing values")
+        .when(pct <= 15, "Some missing values")
+        .otherwise("Many missing values")
     )
-    avg = _insight(
-        agg.where(F.col("a") > 0), "revenue", "Low", "Average line revenue",
-        F.concat(F.lit("An average line brings "), _money(F.col("a")), F.lit(" in revenue.")),
-        "Bundles and upselling can raise the value of each line.", "average_line_revenue", F.col("a"), 1,
+    return [
+        _candidate(F.col("n") > 0, "data_quality", priority, title,
+                   F.concat(_money(pct), F.lit("% of the table's cells are empty.")),
+                   "Fill or fix missing fields at the source before relying on detailed reports.",
+                   "missing_value_percent", pct, 0),
+    ]
+
+
+def _from_candidates(stats: DataFrame, candidates: list[tuple[int, Column]]) -> DataFrame:
+    """Explode (rule order, candidate) structs of one stats row and keep those that apply."""
+    tagged = [F.struct(F.lit(rule).alias("_rule"), c.alias("c")) for rule, c in candidates]
+    return (
+        stats.select(F.explode(F.array(*tagged)).alias("x"))
+        .where(F.col("x.c.keep"))
+        .select(*[F.col(f"x.c.{name}").alias(name) for name in INSIGHT_COLUMNS], "x.c._row", "x._rule")
     )
-    return total.unionByName(avg)
+
+
+def revenue_insights(lines: DataFrame) -> DataFrame:
+    return _from_candidates(global_stats(lines), [(0, c) for c in _revenue_candidates()]).drop("_rule")
 
 
 def trend_insight(lines: DataFrame) -> DataFrame:
@@ -227,90 +305,59 @@ def customer_insights(lines: DataFrame) -> DataFrame:
 
 
 def profit_insights(lines: DataFrame) -> DataFrame:
-    agg = lines.agg(
-        F.sum("profit").alias("t"), F.avg("profit").alias("a"), F.count("profit").alias("n")
-    ).where(F.col("n") > 0)
-    total = _insight(
-        agg, "profit", F.when(F.col("t") < 0, "High").otherwise("Medium"),
-        F.when(F.col("t") < 0, "Business runs at a loss").otherwise("Business is profitable"),
-        F.concat(F.lit("Total profit is "), _money(F.col("t")), F.lit(".")),
-        "Review costs and discounts of the lines that lose money.", "total_profit", F.col("t"), 0,
-    )
-    avg = _insight(
-        agg, "profit", "Low", "Average line profit",
-        F.concat(F.lit("An average line earns "), _money(F.col("a")), F.lit(" in profit.")),
-        "Favour products with a healthy margin per line.", "average_profit", F.col("a"), 1,
-    )
-    return total.unionByName(avg)
+    return _from_candidates(global_stats(lines), [(0, c) for c in _profit_candidates()]).drop("_rule")
 
 
 def return_insight(lines: DataFrame) -> DataFrame:
-    flagged = F.lower(F.col("return_status")).isin(*RETURN_FLAG_WORDS)
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(flagged, 1).otherwise(0)).alias("r")
-    ).where(F.col("n") > 0)
-    rate = F.col("r") * 100.0 / F.col("n")
-    priority = F.when(rate > 10, "High").when(rate > 5, "Medium").otherwise("Low")
-    return _insight(
-        agg, "return", priority, "Return rate",
-        F.concat(_money(rate), F.lit("% of lines are flagged as returned.")),
-        "Check product quality and descriptions of the most returned items.",
-        "return_rate_percent", rate,
-    )
+    return _from_candidates(global_stats(lines), [(0, c) for c in _return_candidates()]).drop("_rule")
 
 
 def quality_insight(lines: DataFrame, source_columns: list[str]) -> DataFrame:
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(null_cell_count(lines, source_columns)).alias("nulls")
-    ).where(F.col("n") > 0)
-    pct = F.col("nulls") * 100.0 / (F.col("n") * len(source_columns))
-    priority = F.when(pct <= 5, "Low").when(pct <= 15, "Medium").otherwise("High")
-    title = (
-        F.when(pct == 0, "No missing values")
-        .when(pct <= 5, "Few missing values")
-        .when(pct <= 15, "Some missing values")
-        .otherwise("Many missing values")
-    )
-    return _insight(
-        agg, "data_quality", priority, title,
-        F.concat(_money(pct), F.lit("% of the table's cells are empty.")),
-        "Fill or fix missing fields at the source before relying on detailed reports.",
-        "missing_value_percent", pct,
-    )
+    stats = global_stats(lines, source_columns)
+    return _from_candidates(stats, [(0, c) for c in _quality_candidates(len(source_columns))]).drop("_rule")
+
+
+# Rule order of the ranked list.
+RULE_ORDER = ("revenue", "trend", "product", "category", "region", "customer", "profit", "return", "data_quality")
 
 
-def _rules(lines: DataFrame, source_columns: list[str]) -> list[tuple[str, Callable[[], DataFrame]]]:
+def all_insights(lines: DataFrame, source_columns: list[str] | None = None) -> DataFrame:
+    """Every applicable rule's rows, ranked by priority, rule order and row order.
+
+    The whole-table rules (revenue, profit, returns, data quality) come from
+    one aggregate row; the others each group the lines by their own key. A
+    rule whose columns are absent contributes nothing; that is decided from
+    the columns while the plan is built.
+    """
     cols = set(lines.columns)
+    source_columns = source_columns or [c for c in lines.columns if c not in ("net_sales", "profit")]
+    rank_of = {name: i for i, name in enumerate(RULE_ORDER)}
     has_sales = "net_sales" in cols
-    rules: list[tuple[str, Callable[[], DataFrame]]] = []
+    candidates: list[tuple[int, Column]] = []
+    if has_sales:
+        candidates += [(rank_of["revenue"], c) for c in _revenue_candidates()]
+    if "profit" in cols:
+        candidates += [(rank_of["profit"], c) for c in _profit_candidates()]
+    if "return_status" in cols:
+        candidates += [(rank_of["return"], c) for c in _return_candidates()]
+    candidates += [(rank_of["data_quality"], c) for c in _quality_candidates(len(source_columns))]
+    parts = [_from_candidates(global_stats(lines, source_columns), candidates)]
+    grouped: list[tuple[str, Callable[[], DataFrame]]] = []
     if has_sales:
-        rules.append(("revenue", lambda: revenue_insights(lines)))
         if "order_date" in cols:
-            rules.append(("trend", lambda: trend_insight(lines)))
+            grouped.append(("trend", lambda: trend_insight(lines)))
         if "product_name" in cols:
-            rules.append(("product", lambda: product_insights(lines)))
+            grouped.append(("product", lambda: product_insights(lines)))
         if "category" in cols:
-            rules.append(("category", lambda: category_insight(lines)))
+            grouped.append(("category", lambda: category_insight(lines)))
         if "region" in cols:
-            rules.append(("region", lambda: region_insights(lines)))
+            grouped.append(("region", lambda: region_insights(lines)))
         if "customer_id" in cols and "order_id" in cols:
-            rules.append(("customer", lambda: customer_insights(lines)))
-    if "profit" in cols:
-        rules.append(("profit", lambda: profit_insights(lines)))
-    if "return_status" in cols:
-        rules.append(("return", lambda: return_insight(lines)))
-    rules.append(("data_quality", lambda: quality_insight(lines, source_columns)))
-    return rules
-
-
-def all_insights(lines: DataFrame, source_columns: list[str] | None = None) -> DataFrame:
-    """Every applicable rule's rows, ranked by priority, rule order and row order."""
-    cols = source_columns or [c for c in lines.columns if c not in ("net_sales", "profit")]
-    parts = [
-        build().withColumn("_rule", F.lit(i)) for i, (_, build) in enumerate(_rules(lines, cols))
-    ]
-    spark = lines.sparkSession
-    union = _union(parts, spark) if parts else spark.createDataFrame([], _SCHEMA + ", _rule int")
+            grouped.append(("customer", lambda: customer_insights(lines)))
+    parts += [build().withColumn("_rule", F.lit(rank_of[name])) for name, build in grouped]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
     prio = F.array_position(F.array(*[F.lit(p) for p in PRIORITY_ORDER]), F.col("priority"))
     # At most two rows per rule: an unpartitioned window over this union is a bounded job.
     w = Window.orderBy(prio, F.col("_rule"), F.col("_row"))
@@ -322,13 +369,20 @@ def all_insights(lines: DataFrame, source_columns: list[str] | None = None) -> D
 
 
 def insight_counts(insights: DataFrame) -> DataFrame:
-    by_priority = insights.groupBy(F.col("priority").alias("value")).agg(
-        F.count(F.lit(1)).alias("insights")
-    ).select(F.lit("priority").alias("dimension"), "value", "insights")
-    by_type = insights.groupBy(F.col("insight_type").alias("value")).agg(
-        F.count(F.lit(1)).alias("insights")
-    ).select(F.lit("insight_type").alias("dimension"), "value", "insights")
-    return by_priority.unionByName(by_type).orderBy("dimension", "value")
+    """Insights per priority and per area, in one pass over the insights."""
+    pairs = insights.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("priority").alias("dimension"), F.col("priority").alias("value")),
+                F.struct(F.lit("insight_type").alias("dimension"), F.col("insight_type").alias("value")),
+            )
+        ).alias("p")
+    ).select("p.dimension", "p.value")
+    return (
+        pairs.groupBy("dimension", "value")
+        .agg(F.count(F.lit(1)).alias("insights"))
+        .orderBy("dimension", "value")
+    )
 
 
 def _strip(df: DataFrame) -> DataFrame:

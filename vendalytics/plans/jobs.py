@@ -44,12 +44,13 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
     cols = set(base.columns)
     has_sales = "net_sales" in cols
     out = base
-    # Every feature table is an aggregate of the checkpointed base, attached by
-    # one left join each, so the plan stays linear in the number of features.
+    # Every feature table is an aggregate of the staged base, itself staged
+    # (it is read three times by the skew-safe join) and attached by one left
+    # join, so the plan stays linear in the number of features.
     if has_sales:
         out = step("features", "order_value", out, features.add_order_value_flag(out))
     if has_sales and {"customer_id", "order_date"} <= cols:
-        cust = features.customer_feature_table(base)
+        cust = stage_table(features.customer_feature_table(base), "customer-features")
         out = step("features", "customer", out,
                    features.attach_by_key(out, cust, "customer_id", features.CUSTOMER_FEATURES,
                                            "customer_order_count"))
@@ -66,12 +67,12 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
     else:
         report += [("features", "customer", "skipped", []), ("features", "rfm", "skipped", [])]
     if has_sales and "product_id" in cols:
-        table = features.group_feature_table(base, "product_id", "product")
+        table = stage_table(features.group_feature_table(base, "product_id", "product"), "product-features")
         out = step("features", "product", out,
                    features.attach_by_key(out, table, "product_id", features.PRODUCT_FEATURES,
                                            "product_order_count"))
     if has_sales and "region" in cols:
-        table = features.group_feature_table(base, "region", "region")
+        table = stage_table(features.group_feature_table(base, "region", "region"), "region-features")
         out = step("features", "region", out,
                    features.attach_by_key(out, table, "region", features.REGION_FEATURES,
                                            "region_order_count"))
