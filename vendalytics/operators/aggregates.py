@@ -21,14 +21,19 @@ def sum_or_zero(c: Column | str) -> Column:
 
 
 def with_share_of_total(
-    df: DataFrame, value: str, share: str, total_alias: str = "__total"
+    df: DataFrame, value: str, share: str, total_alias: str = "__total", total: DataFrame | None = None
 ) -> DataFrame:
     """Add ``share`` = 100 x value / sum(value over df), 0 when that sum is 0.
 
     The total is a one-row aggregate broadcast to every partition, so no
-    single task ever sees all rows.
+    single task ever sees all rows. ``total`` may give that one-row frame
+    (one column) computed more cheaply, e.g. as a sum over the lines the
+    grouped ``df`` came from, instead of aggregating ``df`` a second time.
     """
-    total = df.agg(F.sum(value).alias(total_alias))
+    if total is None:
+        total = df.agg(F.sum(value).alias(total_alias))
+    else:
+        total = total.select(F.col(total.columns[0]).alias(total_alias))
     joined = df.crossJoin(F.broadcast(total))
     pct = F.when(
         F.col(total_alias) == 0, F.lit(0.0)

@@ -136,7 +136,9 @@ REPEAT_CUSTOMER_SPLIT_SQL = (
 def customer_contribution(lines: DataFrame) -> DataFrame:
     """Every known customer's revenue and percent share of all customer revenue."""
     rev = customer_orders(lines).select("customer_id", "revenue")
-    return with_share_of_total(rev, "revenue", "contribution_percent").orderBy(
+    # The total comes straight from the lines: no second grouping by customer.
+    total = lines.where(F.col("customer_id").isNotNull()).agg(sum_or_zero("net_sales").alias("total"))
+    return with_share_of_total(rev, "revenue", "contribution_percent", total=total).orderBy(
         F.col("revenue").desc(), F.col("customer_id").asc()
     )
 

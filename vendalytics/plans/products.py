@@ -108,32 +108,37 @@ def run_category_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return category_performance(measured_lines(spark, base_dir))
 
 
-def contribution_from(totals: DataFrame) -> DataFrame:
+def contribution_from(totals: DataFrame, total: DataFrame | None = None) -> DataFrame:
     """Every product's revenue and percent share, from a :func:`product_totals` table."""
     rev = totals.select("product_id", "product_name", "revenue")
-    return with_share_of_total(rev, "revenue", "contribution_percent").orderBy(
+    return with_share_of_total(rev, "revenue", "contribution_percent", total=total).orderBy(
         F.col("revenue").desc(), F.col("product_id").asc()
     )
 
 
-def low_products_from(totals: DataFrame, k: int = TOP_K) -> DataFrame:
+def low_products_from(totals: DataFrame, k: int = TOP_K, total: DataFrame | None = None) -> DataFrame:
     """The k products with the lowest revenue and their share, from a totals table."""
     rev = totals.select("product_id", "product_name", "revenue")
     return (
-        with_share_of_total(rev, "revenue", "contribution_percent")
+        with_share_of_total(rev, "revenue", "contribution_percent", total=total)
         .orderBy(F.col("revenue").asc(), F.col("product_id").asc())
         .limit(k)
     )
 
 
+def _product_revenue_total(lines: DataFrame) -> DataFrame:
+    """Sum of all product revenue straight from the lines (no second grouping)."""
+    return lines.where(F.col("product_id").isNotNull()).agg(sum_or_zero("net_sales").alias("total"))
+
+
 def product_contribution(lines: DataFrame) -> DataFrame:
     """Every product's revenue and percent share of all product revenue (no cap)."""
-    return contribution_from(product_totals(lines))
+    return contribution_from(product_totals(lines), _product_revenue_total(lines))
 
 
 def low_products(lines: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k products with the lowest revenue, with their share of product revenue."""
-    return low_products_from(product_totals(lines), k)
+    return low_products_from(product_totals(lines), k, _product_revenue_total(lines))
 
 
 _CONTRIBUTION_SQL = (

@@ -44,7 +44,8 @@ def region_contribution(lines: DataFrame) -> DataFrame:
         .groupBy("region")
         .agg(sum_or_zero("net_sales").alias("revenue"))
     )
-    return with_share_of_total(rev, "revenue", "contribution_percent").orderBy(
+    total = lines.where(F.col("region").isNotNull()).agg(sum_or_zero("net_sales").alias("total"))
+    return with_share_of_total(rev, "revenue", "contribution_percent", total=total).orderBy(
         F.col("revenue").desc(), F.col("region").asc()
     )
 
