@@ -105,3 +105,18 @@ def test_partner_quality_score_matches_reference_sql(spark, folder):
     got = spark_rows(mp.run_partner_quality_score(spark, base))
     want = duck_rows(base, mp.PARTNER_QUALITY_SCORE_SQL)
     assert rows_equal(got, want), (got, want)
+
+
+def test_empty_table_is_a_schema_error(spark):
+    from vendalytics.operators import validate
+
+    # A made-up empty export with the main feed's headers.
+    empty = spark.createDataFrame([], "order_id string, order_date string, quantity string, unit_price string")
+    counts = validate.value_counts(empty)
+    issues = {r["issue"]: r for r in validate.schema_issues(
+        spark, empty, {c: c for c in empty.columns}, ["order_id", "order_date", "quantity"],
+        row_count=counts.select("rows")).collect()}
+    assert issues["empty_dataset"]["severity"] == "ERROR" and issues["empty_dataset"]["count"] == 0
+    eager = {r["issue"] for r in validate.schema_issues(
+        spark, empty, {c: c for c in empty.columns}, ["order_id", "order_date", "quantity"]).collect()}
+    assert "empty_dataset" in eager

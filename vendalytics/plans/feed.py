@@ -86,7 +86,7 @@ def validation(
     n_cols = len(raw.columns)
     values = validate.value_counts(mapped, numeric_fields)
     dups = validate.duplicate_counts(mapped)
-    schema = validate.schema_issues(spark, raw, mapping, required)
+    schema = validate.schema_issues(spark, raw, mapping, required, row_count=values.select("rows"))
     value_rows = validate.value_issues(values, n_cols)
     score = validate.quality_score(
         values, dups, n_cols, validate.schema_penalty_points(raw, mapping, required)
