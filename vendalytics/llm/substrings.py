@@ -22,6 +22,8 @@ PERIOD = 31
 COVER = (1, 5, 11, 24, 25, 27)
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 ROWS_PER_STEP = 2048
+# The place that stands for all of a text.
+EVERYWHERE = 0xFFFFFFFF
 
 
 def anchor_starts(n_words: int, window: int) -> np.ndarray:
@@ -34,10 +36,9 @@ def anchor_starts(n_words: int, window: int) -> np.ndarray:
     return places[np.isin(places % PERIOD, COVER)]
 
 
-def _spans(text: bytes, places: np.ndarray, words: int, bounds=None) -> list[bytes]:
-    """128-bit hash of the ``words`` words from each place on."""
-    joined, starts, ends = bounds or word_bounds(text)
-    digest = xxhash.xxh3_128_digest
+def _spans(bounds, places: np.ndarray, words: int, digest=xxhash.xxh3_128_digest) -> list[bytes]:
+    """Hash of the ``words`` words from each place on."""
+    joined, starts, ends = bounds
     return [digest(joined[s:e]) for s, e in zip(starts[places].tolist(), ends[places + words - 1].tolist())]
 
 
@@ -62,8 +63,8 @@ def _asks(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBa
     # The lowest document of a hash met in two documents has a partner as well.
     several = np.add.reduceat(new_doc, first) > 1 if len(keys) else new_key
     met = several[np.cumsum(new_key) - 1] if len(keys) else new_key
-    low = np.where(known, keys[:, 1] ^ (docs * 0x5851F42D4C957F2D + places), keys[:, 1])
-    return record_batch(k1=keys[new_doc, 0], k2=low[new_doc], doc=docs[new_doc], place=places[new_doc],
+    own = np.where(known, keys[:, 0] ^ (docs * 0x5851F42D4C957F2D + places), keys[:, 0])
+    return record_batch(k1=own[new_doc], k2=keys[new_doc, 1], doc=docs[new_doc], place=places[new_doc],
                         known=known[new_doc], met=met[new_doc])
 
 
@@ -71,30 +72,44 @@ ASKS = "k1 long, k2 long, doc long, place long, known boolean, met boolean"
 
 
 def _gathered(hashes: list[bytes], docs: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
-    keys = np.frombuffer(b"".join(hashes), np.int64).reshape(-1, 2)
+    """One step's asks; 64-bit hashes get an empty second column."""
+    keys = np.frombuffer(b"".join(hashes), np.int64)
+    keys = np.stack((keys, np.zeros_like(keys)), axis=1) if hashes and len(hashes[0]) == 8 else keys.reshape(-1, 2)
     with np.errstate(over="ignore"):
         return _asks(keys, np.concatenate([*docs, np.zeros(0, np.int64)]).astype(np.int64),
                      np.concatenate([*places, np.zeros(0, np.int64)]).astype(np.int64))
 
 
+def _mark(text: bytes) -> int:
+    """A checksum in the upper half of a place, which tells texts under one id apart."""
+    return (zlib.crc32(text) & 0x7FFFFFFF) << 32
+
+
+def _copied(text: bytes) -> int:
+    return _mark(text) | EVERYWHERE
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """64-bit anchor hashes of all texts but exact copies of a smaller document."""
     for batch in steps(batches, ROWS_PER_STEP):
         hashes, docs, places = [], [], []
-        for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+        for doc, text, copies in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
+            if doc is None or copies and _copied(text or b"") in copies:
+                continue
             bounds = word_bounds(text or b"")
             if len(bounds[1]) >= window:
                 at = anchor_starts(len(bounds[1]), window)
-                hashes += _spans(text, at, window - PERIOD + 1, bounds)
+                hashes += _spans(bounds, at, window - PERIOD + 1, xxhash.xxh3_64_digest)
                 docs.append(np.full(len(at), doc))
                 places.append(at)
         yield _gathered(hashes, docs, places)
 
 
-def _candidate_windows(text: bytes, shared: np.ndarray, window: int, bounds) -> np.ndarray:
+def _candidate_windows(bounds, shared: np.ndarray, window: int) -> np.ndarray:
     """Starts of the windows that hold an anchor equal to one of the shared ones."""
     n = len(bounds[1])
     at = anchor_starts(n, window)
-    hashes = _spans(text, at, window - PERIOD + 1, bounds)
+    hashes = _spans(bounds, at, window - PERIOD + 1, xxhash.xxh3_64_digest)
     of = dict(zip(at.tolist(), hashes))
     wanted = {of.get(place) for place in shared.tolist()}
     hit = at[np.fromiter((h in wanted for h in hashes), bool, len(hashes))]
@@ -109,23 +124,27 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
     for batch in steps(batches, ROWS_PER_STEP):
         hashes, docs, places = [], [], []
         for doc, text, shared in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2)):
+            if not shared.is_valid:
+                continue
             bounds = word_bounds(text or b"")
             if len(bounds[1]) >= window:
-                at = _candidate_windows(text, shared.values.to_numpy(), window, bounds)
-                hashes += _spans(text, at, window, bounds)
+                at = _candidate_windows(bounds, shared.values.to_numpy(), window)
+                hashes += _spans(bounds, at, window)
                 docs.append(np.full(len(at), doc))
-                places.append(at | zlib.crc32(text) << 32 & 0x7FFFFFFF00000000)
+                places.append(at | _mark(text))
         yield _gathered(hashes, docs, places)
 
 
 def cut_words(text: bytes, repeated: np.ndarray, window: int) -> tuple[int, int, bytes]:
     """Words, removed words and remaining text, given the first start of each window to remove.
 
-    Equal windows further on in the text go too. Kept words keep the blanks between them.
+    ``EVERYWHERE`` stands for all windows. Equal windows further on in the text go too. Kept words keep the blanks between them.
     """
     bounds = word_bounds(text)
     n = len(bounds[1])
-    hashes = _spans(text, np.arange(n - window + 1), window, bounds)
+    if EVERYWHERE in repeated:
+        return (n, n, b"") if n >= window else (n, 0, text)
+    hashes = _spans(bounds, np.arange(n - window + 1), window)
     wanted = {hashes[place] for place in repeated.tolist()}
     change = np.zeros(n + 1, np.int64)
     for place, found in enumerate(hashes):
@@ -149,7 +168,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             own = np.zeros(0, np.int64)
             if text is not None and places.is_valid:
                 places = places.values.to_numpy()
-                own = places[places >> 32 == zlib.crc32(text) & 0x7FFFFFFF] & 0xFFFFFFFF
+                own = places[places >> 32 == _mark(text) >> 32] & 0xFFFFFFFF
             rows.append(cut_words(text, own, window) if len(own) else (len((text or b"").split()), 0, text))
         counts = np.array([r[:2] for r in rows], np.int64).reshape(-1, 2)
         yield record_batch(doc_id=batch.column(0), n_words=counts[:, 0], n_removed=counts[:, 1],
@@ -173,31 +192,32 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError(f"a window needs more than {PERIOD} words")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.struct(F.lit(True).alias("row"), *carry).alias("rest"))
-    texts = rows.where("doc_id is not null")
+    places = rows.select(
+        F.col("doc_id").alias("doc"), F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2"),
+        (F.shiftleft(F.crc32("text").bitwiseAND(0x7FFFFFFF), 32) + F.lit(EVERYWHERE)).alias("place"),
+    ).where("doc is not null and text is not null")
+    firsts = places.groupBy("t1", "t2").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
+    copies = places.join(firsts, ["t1", "t2"]).where("low < doc").select("doc", "place")
+
+    def with_places(found: DataFrame) -> DataFrame:
+        """Texts with the places found for their id. All joins read one shuffle of the texts."""
+        lists = found.groupBy(F.col("doc").alias("id")).agg(F.collect_list("place").alias("places"))
+        return rows.join(lists.hint("shuffle_hash"), rows["doc_id"] == lists["id"], "left").select(
+            "doc_id", "text", "places", "rest")
+
     of_key = Window.partitionBy("k1", "k2")
-    anchors = texts.select("doc_id", "text").mapInArrow(lambda b: _anchors(b, window), ASKS)
     shared = (
-        anchors.withColumn("low", F.min("doc").over(of_key)).withColumn("high", F.max("doc").over(of_key))
+        with_places(copies).mapInArrow(lambda b: _anchors(b, window), ASKS)
+        .withColumn("low", F.min("doc").over(of_key)).withColumn("high", F.max("doc").over(of_key))
         .where("known or met or low <> high")
-        .groupBy(F.col("doc").alias("id")).agg(F.collect_list("place").alias("places"))
-    )
-    # Both joins read one shuffle of the texts.
-    windows = (
-        texts.join(shared.hint("shuffle_hash"), texts["doc_id"] == shared["id"]).select(
-            "doc_id", "text", "places", "rest")
-        .mapInArrow(lambda b: _windows(b, window), ASKS)
     )
     repeated = (
-        windows.withColumn("low", F.min("doc").over(of_key)).where("known or low < doc")
-        .groupBy(F.col("doc").alias("id")).agg(F.collect_list("place").alias("places"))
+        with_places(shared).mapInArrow(lambda b: _windows(b, window), ASKS)
+        .withColumn("low", F.min("doc").over(of_key)).where("known or low < doc")
     )
     schema = (StructType().add("doc_id", "long").add("n_words", "long").add("n_removed", "long")
               .add("kept_text", "string").add("rest", rows.schema["rest"].dataType))
-    found = texts.join(repeated.hint("shuffle_hash"), texts["doc_id"] == repeated["id"], "left").select(
-        "doc_id", "text", "places", "rest")
-    without_id = rows.where("doc_id is null").select(
-        "doc_id", "text", F.lit(None).cast("array<bigint>").alias("places"), "rest")
-    return found.union(without_id).mapInArrow(lambda b: _cut(b, window), schema)
+    return with_places(repeated.select("doc", "place").union(copies)).mapInArrow(lambda b: _cut(b, window), schema)
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
