@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vendalytics.llm.batches import record_batch, steps, utf8, word_bounds
+from vendalytics.session import stage_table
 from vendalytics.sources.tables import read_table
 
 WINDOW_WORDS = 50
@@ -192,10 +193,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError(f"a window needs more than {PERIOD} words")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
                        F.struct(F.lit(True).alias("row"), *carry).alias("rest"))
-    places = rows.select(
+    places = stage_table(rows.select(
         F.col("doc_id").alias("doc"), F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2"),
         (F.shiftleft(F.crc32("text").bitwiseAND(0x7FFFFFFF), 32) + F.lit(EVERYWHERE)).alias("place"),
-    ).where("doc is not null and text is not null")
+    ).where("doc is not null and place is not null"), "text-places")
     firsts = places.groupBy("t1", "t2").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
     copies = places.join(firsts, ["t1", "t2"]).where("low < doc").select("doc", "place")
 
