@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: ANSI-safe parsing uses try_* functions, so the
 # things pinned here are the time zone (timestamps carry no zone), adaptive
@@ -104,3 +105,12 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# A side of a join is broadcast only if it has been counted and has no more rows than this.
+MOST_BROADCAST_ROWS = 100_000
+
+
+def small_side(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it is small; a larger one is joined by shuffling."""
+    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored
