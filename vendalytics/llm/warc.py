@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vendalytics.llm.batches import record_batch, utf8
-from vendalytics.session import stage_table, work_dir
+from vendalytics.session import small_side, stage_table, work_dir
 from vendalytics.sources.tables import read_table
 
 MAGIC = "WARC/1.0\r\n"
 RECORD_END = "\r\n\r\n"
-# A side of a join is broadcast only if it has been counted and has no more rows than this.
-MOST_BROADCAST_ROWS = 100_000
 # Payloads below this many bytes are always stored in full.
 LEAST_REVISIT_BYTES = 0
 
@@ -31,11 +29,6 @@ def payload_digest(payload: Column) -> Column:
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def small_side(stored: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is small; a larger one is joined by shuffling."""
-    return F.broadcast(stored) if stored.count() <= MOST_BROADCAST_ROWS else stored
-
-
 def _one_line(value: Column) -> Column:
     return F.regexp_replace(F.coalesce(value, F.lit("")), r"[\r\n]+", " ")
 
