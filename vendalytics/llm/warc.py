@@ -24,9 +24,13 @@ LEAST_REVISIT_BYTES = 0
 
 def payload_digest(payload: Column) -> Column:
     """Upper-case base32 of the SHA-1 of a text: twenty bits (five hex digits) make four letters."""
-    groups = [F.lpad(F.conv(F.substring(F.sha1(payload), i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
-    return F.translate(F.upper(F.concat(*groups)), "0123456789ABCDEFGHIJKLMNOPQRSTUV",
-                       "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    def letters(sha1: Column) -> Column:
+        groups = [F.lpad(F.conv(F.substring(sha1, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+        return F.translate(F.upper(F.concat(*groups)), "0123456789ABCDEFGHIJKLMNOPQRSTUV",
+                           "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+    # Within transform the hash is computed once, not once for each group.
+    return F.transform(F.array(F.sha1(payload)), letters)[0]
 
 
 def _one_line(value: Column) -> Column:
