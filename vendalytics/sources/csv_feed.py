@@ -20,11 +20,13 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
 
     Quoted fields may hold commas, doubled quotes and line breaks, so each
     file is read whole by one task (exports arrive as many files, which are
-    the unit of parallelism).
+    the unit of parallelism). Files whose header differs from the first one's
+    are refused, as their values would land under the wrong names.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -100,7 +100,21 @@ def plain_double_text(c: Column) -> Column:
     for k in range(1, MAX_DECIMALS + 1):
         dec = c.try_cast(f"decimal(38,{k})")
         tries.append(F.when(dec.cast("double") == c, dec.cast("string")))
-    return F.coalesce(*tries, c.cast("string"))
+    return F.coalesce(*tries, _without_exponent(c.cast("string")))
+
+
+def _without_exponent(text: Column) -> Column:
+    """Write out the text of a double such as 1.5E-7 or 1.0E38; other texts stay."""
+    mantissa = F.regexp_extract(text, r"^-?([0-9]+[.][0-9]+)E", 1)
+    digits = F.regexp_replace(F.regexp_replace(mantissa, "[.]", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, "0")
+    large = F.concat(whole.substr(F.lit(1), exponent + 1), F.lit("."),
+                     F.when(F.length(digits) > exponent + 1, F.substr(digits, exponent + 2)).otherwise("0"))
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    plain = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -111,7 +125,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         t = f.dataType.simpleString()
         c = F.col(f.name)
         if t.startswith("timestamp"):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            # The text of a zone-less time does not depend on the session's zone.
+            c = F.substring(c.cast("string"), 1, 19)
         elif t in ("double", "float"):
             c = plain_double_text(c.cast("double"))
         elif t != "string":

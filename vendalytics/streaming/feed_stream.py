@@ -10,9 +10,9 @@
   them; per-batch outputs are keyed by batch id, so a replayed batch
   overwrites its own output.
 
-Exact repeated raw rows are dropped across the whole stream. A repeat shares
-the arrival time of its original, and files arrive in arrival-time order, so
-a watermark on the arrival time bounds the de-duplication state.
+Exact repeated raw rows are dropped across the whole stream, however late a
+file is delivered: no watermark applies, as it would drop the rows of late
+files. The keys of all rows stay in the state store, which is on disk.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from vendalytics.operators.ranks import with_prior_max
 from vendalytics.plans.feed import MAIN_FEED_SCHEMA
 from vendalytics.sources.sinks import path_exists
 
-# How far arrival times may run behind the newest seen before de-duplication
-# forgets a row (files arrive in order, so this only needs to cover one file).
-DEDUP_DELAY = "1 day"
 LATE_DAYS = 30
 EPOCH = "1970-01-01 00:00:00"
 
@@ -41,11 +38,9 @@ def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     return reader.parquet(source_dir)
 
 
-def drop_repeats_in_stream(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def drop_repeats_in_stream(stream: DataFrame) -> DataFrame:
     """Drop exact repeated rows across the stream, keeping the first to arrive."""
-    arrival = stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    keys = stream.columns + ["_arrival"]
-    return arrival.withWatermark("_arrival", delay).dropDuplicates(keys).drop("_arrival")
+    return stream.dropDuplicates(stream.columns)
 
 
 def cleaned_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
