@@ -47,17 +47,17 @@ def _asks(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> pa.RecordBa
     """What the rest of the corpus has to be asked about, after comparing the texts of one step.
 
     keys: 128-bit hashes as two columns. Rows come back once per hash and
-    document. Of each hash only the row of the smallest document keeps its key;
+    text. Of each hash only the row of the smallest document keeps its key;
     for the others the answer is known here (``known``), so they travel under
     keys of their own. A passage that is common everywhere thus puts one row a
     step under its key.
     """
-    order = np.lexsort((places & 0xFFFFFFFF, docs, keys[:, 1], keys[:, 0]))
+    order = np.lexsort((places, docs, keys[:, 1], keys[:, 0]))
     keys, docs, places = keys[order], docs[order], places[order]
     new_key = np.ones(len(keys), bool)
     new_key[1:] = (keys[1:] != keys[:-1]).any(axis=1)
     new_doc = new_key.copy()
-    new_doc[1:] |= docs[1:] != docs[:-1]
+    new_doc[1:] |= (docs[1:] != docs[:-1]) | (places[1:] >> 32 != places[:-1] >> 32)
     first = np.flatnonzero(new_key)
     lowest = docs[first][np.cumsum(new_key) - 1] if len(keys) else docs
     known = docs > lowest
@@ -102,7 +102,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 at = anchor_starts(len(bounds[1]), window)
                 hashes += _spans(bounds, at, window - PERIOD + 1, xxhash.xxh3_64_digest)
                 docs.append(np.full(len(at), doc))
-                places.append(at)
+                places.append(at | _mark(text))
         yield _gathered(hashes, docs, places)
 
 
@@ -112,7 +112,7 @@ def _candidate_windows(bounds, shared: np.ndarray, window: int) -> np.ndarray:
     at = anchor_starts(n, window)
     hashes = _spans(bounds, at, window - PERIOD + 1, xxhash.xxh3_64_digest)
     of = dict(zip(at.tolist(), hashes))
-    wanted = {of.get(place) for place in shared.tolist()}
+    wanted = {of.get(place) for place in (shared & 0xFFFFFFFF).tolist()}
     hit = at[np.fromiter((h in wanted for h in hashes), bool, len(hashes))]
     change = np.zeros(n + 2, np.int64)
     np.add.at(change, np.maximum(hit - PERIOD + 1, 0), 1)
