@@ -199,7 +199,7 @@ def test_more_jobs_match_reference_sql(spark, folder, name):
 def test_featured_table_is_partitioned_by_month(spark, tiny_dir):
     raw = read_main_feed(spark, tiny_dir)
     location = tempfile.mkdtemp(prefix="wh-")
-    report, columns = jobs.build_featured_transactions(spark, raw, location)
+    report, schema = jobs.build_featured_transactions(spark, raw, location)
     folders = os.listdir(os.path.join(location, "transactions"))
     assert any(f.startswith("order_year=") for f in folders)
     stored = spark.read.parquet(os.path.join(location, "transactions"))
@@ -213,7 +213,7 @@ def test_featured_table_is_partitioned_by_month(spark, tiny_dir):
     assert "PartitionFilters: [isnotnull(order_year" in plan
     steps = {r["step"]: r for r in report.collect()}
     assert steps["rfm"]["status"] == "completed" and "rfm_segment" in steps["rfm"]["new_columns"]
-    assert set(columns) == set(stored.columns)
+    assert set(schema.names) == set(stored.columns)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -17,11 +17,15 @@ Columns that are not canonical fields pass unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendalytics.functions.parse import parse_date, parse_number
 from vendalytics.functions.text import normalize_label, trim_ws
+from vendalytics.operators.schema_match import normalize_name
 
 # Canonical text fields that are trimmed.
 TEXT_FIELDS = (
@@ -132,14 +136,25 @@ class ColumnNameCollision(ValueError):
 
 
 def clean_column_name(name: str) -> str:
-    """strip, lower-case, runs of blanks or '-' to '_', drop other characters, collapse and strip '_'."""
-    import re
-
-    v = str(name).strip().lower()
-    v = re.sub(r"[\s\-]+", "_", v)
-    v = re.sub(r"[^a-z0-9_]", "", v)
-    v = re.sub(r"_+", "_", v)
-    return v.strip("_")
+    """Snake-case form of a header, in which any run of white space counts as one blank."""
+    return normalize_name(" ".join(name.split()))
+
+
+def usable_names(headers: Sequence[str]) -> list[tuple[str, bool, str]]:
+    """For each header its cleaned name, whether another header shares that, and a name of its own.
+
+    An empty cleaned name becomes ``column_`` and the position. A name that an
+    earlier column has taken gets the first free number from 2 on.
+    """
+    cleaned = [clean_column_name(h) for h in headers]
+    out, taken = [], set()
+    for position, name in enumerate(cleaned, start=1):
+        unique = base = name or f"column_{position}"
+        if unique in taken:
+            unique = next(u for n in count(2) if (u := f"{base}_{n}") not in taken and u not in cleaned)
+        taken.add(unique)
+        out.append((name, cleaned.count(name) > 1, unique))
+    return out
 
 
 def clean_column_names(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendalytics.operators.aggregates import skew_safe_left_join
-from vendalytics.session import stage_table
+from vendalytics.session import MOST_BROADCAST_ROWS, stage_table
 from vendalytics.operators.ranks import median, range_boundaries_of, value_weights, with_weight_before
 
 SECONDS_PER_DAY = 86_400
@@ -49,9 +49,13 @@ def attach_by_key(
     across several tasks (see :func:`skew_safe_left_join`), and lines with a
     null key, which get null features, are spread instead of hashing to one
     partition. ``weights`` optionally gives (key, weight) from a cheaper table.
+    That table, or else ``features``, is a stored one and is counted first: up to
+    ``MOST_BROADCAST_ROWS`` keys are broadcast, and the lines are not shuffled.
     """
     if weight is None:
         joined = lines.join(features, key, "left")
+    elif (features if weights is None else weights).count() <= MOST_BROADCAST_ROWS:
+        joined = lines.join(F.broadcast(features), key, "left")
     else:
         table = features
         weight_col = weight

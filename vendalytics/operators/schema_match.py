@@ -197,20 +197,11 @@ def score_candidate(column: str, signal: dict, field: Field) -> dict:
 
 
 def _reason(ev: dict) -> str:
+    """The evidence by kind, such as 'name 82 %, value 100 %'; kinds that say nothing are left out."""
     if ev["alias"]:
         return "Exact alias match"
-    parts = []
-    if ev["name"] >= 0.85:
-        parts.append("strong name similarity")
-    elif ev["name"] >= 0.70:
-        parts.append("moderate name similarity")
-    if ev["keyword"] > 0:
-        parts.append("keyword match")
-    if ev["type"] > 0:
-        parts.append("data type match")
-    if ev["value"] >= 0.80:
-        parts.append("values look right")
-    return ", ".join(parts).capitalize() if parts else "Weak semantic evidence"
+    shares = [f"{kind} {100 * ev[kind]:.0f} %" for kind in ("name", "keyword", "type", "value") if ev[kind] > 0]
+    return ", ".join(shares) or "no evidence"
 
 
 CANDIDATE_SCHEMA = "source_column string, rank int, field string, confidence double, confidence_level string"
@@ -251,6 +242,11 @@ def detect_schema(spark: SparkSession, signals: DataFrame, vocab: list[Field]) -
     return spark.createDataFrame(rows, DETECT_SCHEMA)
 
 
+def initial_mapping(detected: DataFrame) -> DataFrame:
+    """The proposals of :func:`detect_schema` as a mapping for the user to edit, weak ones included."""
+    return detected.withColumnRenamed("detected_field", "canonical_field").drop("detected_type")
+
+
 def low_confidence(detected: DataFrame, threshold: float = 0.70) -> DataFrame:
     return detected.where(F.col("confidence") < threshold).select(
         "source_column", "detected_field", "confidence"

@@ -48,10 +48,12 @@ def prepare_lines(df: DataFrame) -> DataFrame:
     all-null column for each absent canonical field, so an absent optional
     column behaves like an empty one: groups over it are empty, sums over it
     are null or 0. A table without order ids gets one id per line, so every
-    order count falls back to a line count.
+    order count falls back to a line count; products without ids go by their names.
     """
     out = with_line_measures(df)
     if "order_id" not in out.columns:
         out = out.withColumn("order_id", F.concat(F.lit("line-"), F.monotonically_increasing_id().cast("string")))
+    if "product_id" not in out.columns and "product_name" in out.columns:
+        out = out.withColumn("product_id", F.col("product_name"))
     missing = {c: t for c, t in CANONICAL_TYPES.items() if c not in out.columns}
     return out.withColumns({c: F.lit(None).cast(t) for c, t in missing.items()}) if missing else out

@@ -154,6 +154,19 @@ def run_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return result["validation_report"]
 
 
+def quarantine_invalid_rows(raw: DataFrame, accepted_path: str, quarantine_path: str) -> None:
+    """Write rows without errors to one table, and the others with the names of their ``problems`` to another."""
+    checked = raw.withColumn("problems", validate.row_errors(raw))
+    write_table(checked.where(F.size("problems") == 0).drop("problems"), accepted_path)
+    write_table(checked.where(F.size("problems") > 0), quarantine_path)
+
+
+def run_quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    quarantine = work_dir(spark, "quarantined-rows")
+    quarantine_invalid_rows(read_main_feed(spark, base_dir), work_dir(spark, "accepted-rows"), quarantine)
+    return spark.read.parquet(quarantine)
+
+
 # --- profiles ------------------------------------------------------------------------------
 
 

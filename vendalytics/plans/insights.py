@@ -435,13 +435,30 @@ def run_insight_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return insight_counts(all_insights(measured_lines(spark, base_dir)))
 
 
+NO_INSIGHTS = "no rule applies to the columns and values of this table"
+
+
+def insight_engine_summary(insights: DataFrame) -> DataFrame:
+    """One row: whether there are insights, why or why not, and how many."""
+    some = F.col("insight_count") > 0
+    return insights.agg(F.count(F.lit(1)).alias("insight_count")).select(
+        some.alias("available"),
+        F.when(some, "insights were generated").otherwise(NO_INSIGHTS).alias("reason"),
+        "insight_count",
+    )
+
+
+def run_insight_engine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insight_engine_summary(all_insights(measured_lines(spark, base_dir)))
+
+
 def insight_engine(lines: DataFrame, source_columns: list[str] | None = None) -> dict:
     """Run every rule: availability, the reason when nothing applies, ranked insights and their count."""
     ranked = all_insights(lines, source_columns)
     count = ranked.count()
     return {
         "available": count > 0,
-        "reason": None if count else "no rule applies to the columns and values of this table",
+        "reason": None if count else NO_INSIGHTS,
         "insights": ranked,
         "count": count,
     }

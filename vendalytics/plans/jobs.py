@@ -4,8 +4,12 @@ latest-version merge of re-sent lines."""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from vendalytics.operators import clean, derive, features
 from vendalytics.plans import customers, kpis, products, regions, sales, segments
@@ -97,15 +101,14 @@ REPORT_SCHEMA = "stage string, step string, status string, new_columns array<str
 TRANSACTIONS_PARTITIONS = ["order_year", "order_month"]
 
 
-def build_featured_transactions(spark: SparkSession, raw: DataFrame, location: str) -> tuple[DataFrame, list[str]]:
+def build_featured_transactions(spark: SparkSession, raw: DataFrame, location: str) -> tuple[DataFrame, StructType]:
     """Whole load: clean, derive, feature and store table ``transactions`` under ``location``
     (replacing it), partitioned by order year and month. Returns the per-step report and
-    the table's column order."""
+    the table's schema."""
     table, steps = featured_transactions(clean.clean_feed(raw))
     partitions = [c for c in TRANSACTIONS_PARTITIONS if c in table.columns]
-    cluster = "order_date" if partitions and "order_date" in table.columns else None
-    store_table(table, location, "transactions", mode="replace", partition_by=partitions or None, cluster_by=cluster)
-    return spark.createDataFrame(steps, REPORT_SCHEMA), table.columns
+    store_table(table, location, "transactions", mode="replace", partition_by=partitions or None)
+    return spark.createDataFrame(steps, REPORT_SCHEMA), table.schema
 
 
 def _score_window_sql(v: str, reverse: bool) -> str:
@@ -185,8 +188,8 @@ BUILD_FEATURED_TRANSACTIONS_SQL = (
 
 def run_build_featured_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     location = work_dir(spark, "warehouse")
-    _, columns = build_featured_transactions(spark, read_main_feed(spark, base_dir), location)
-    return read_stored_table(spark, location, "transactions", columns)
+    _, schema = build_featured_transactions(spark, read_main_feed(spark, base_dir), location)
+    return read_stored_table(spark, location, "transactions", schema)
 
 
 # --- store and export ----------------------------------------------------------------------
@@ -343,19 +346,28 @@ class QueryRejected(ValueError):
     """A statement given to the explorer is not a single read-only SELECT."""
 
 
+JAVA_FUNCTIONS = re.compile(r"\b(java_method|reflect|try_reflect)\b", re.IGNORECASE)
+
+
 def sql_explorer(spark: SparkSession, lines: DataFrame, statement: str) -> DataFrame:
     """Run one read-only SELECT against the view ``transactions``.
 
     Anything not starting with SELECT (WITH included, as the explorer has
-    always done) is rejected, as is a second statement after a semicolon.
+    always done) is rejected, as are a second statement, functions that call
+    Java code, and other tables or files than those of the view.
     """
-    text = statement.strip().rstrip(";").strip()
-    if not text.lower().startswith("select"):
+    if not statement.strip().lower().startswith("select"):
         raise QueryRejected("only SELECT statements are allowed")
-    if ";" in text:
-        raise QueryRejected("only one statement is allowed")
+    if JAVA_FUNCTIONS.search(statement):
+        raise QueryRejected("functions that call Java code are not allowed")
     lines.createOrReplaceTempView("transactions")
-    return spark.sql(text)
+    try:
+        found = spark.sql(statement)
+    except ParseException as exc:
+        raise QueryRejected("this is not one valid SELECT statement") from exc
+    if not set(found.inputFiles()) <= set(lines.inputFiles()):
+        raise QueryRejected("only the view transactions can be read")
+    return found
 
 
 EXPLORER_EXAMPLE = (
@@ -442,7 +454,7 @@ COMBINED_REPORT_SQL = " UNION ALL ".join(
 
 def run_combined_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = measured_lines(spark, base_dir)
-    seg = segments.customer_segments(segments.customer_rfm(lines))
+    seg = segments.customer_segments(segments.staged_customer_rfm(lines))
     return combine_sections(
         [
             ("kpis", kpis.kpi_long(kpis.kpi_summary(lines))),
@@ -496,19 +508,41 @@ def latest_lines(*tables: DataFrame) -> DataFrame:
     rank = F.struct(
         F.col("ingested_at").alias("_t"),
         *[F.col(c).cast("string").alias(f"_k{i}") for i, c in enumerate(cols)],
-        F.struct(*cols).alias("_row"),
     )
     best = keyed.groupBy(*LINE_KEY).agg(F.max(rank).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    # The text of a number or a zone-less time reads back as the same value.
+    return best.select(*[F.col(f"_best._k{i}").cast(union.schema[c].dataType).alias(c) for i, c in enumerate(cols)])
+
 
+# Buckets of the merged table: a merge rewrites only those that the batch has lines for.
+LINE_BUCKETS = 64
 
-def upsert_latest_lines(spark: SparkSession, batch: DataFrame, current_path: str | None, output_path: str) -> int:
-    """Merge a cleaned batch into the line table at ``current_path`` (if any) and write the
-    merged table to ``output_path``; returns the rows of the merged table."""
+
+def merged_lines(spark: SparkSession, location: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The line table at ``location``: each bucket as the newest merge (below number ``before``) left it."""
+    stored = StructType([*schema.fields, StructField("merge", IntegerType()), StructField("bucket", IntegerType())])
+    rows = spark.read.schema(stored).parquet(location)
+    if before is not None:
+        rows = rows.where(F.col("merge") < before)
+    # At most one row per bucket.
+    newest = rows.groupBy("bucket").agg(F.max("merge").alias("merge"))
+    return rows.join(F.broadcast(newest), ["bucket", "merge"]).select(*schema.names)
+
+
+def upsert_latest_lines(batch: DataFrame, location: str, merge: int) -> None:
+    """Merge a cleaned batch into the line table at ``location``.
+
+    ``merge`` numbers the merges from 0 on. Each writes new versions of the
+    buckets it changes beside the old ones, so a merge that fails leaves the
+    table as it was, and one that runs again replaces its own output.
+    """
+    spark, bucket = batch.sparkSession, F.pmod(F.xxhash64("order_id"), F.lit(LINE_BUCKETS)).cast("int")
     tables = [batch]
-    if current_path:
-        tables.append(spark.read.parquet(current_path))
-    return write_table(latest_lines(*tables), output_path, mode="overwrite")
+    if merge:
+        touched = batch.select(bucket.alias("touched")).distinct()
+        current = merged_lines(spark, location, batch.schema, before=merge)
+        tables.append(current.join(F.broadcast(touched), bucket == F.col("touched"), "left_semi"))
+    write_table(latest_lines(*tables).withColumn("bucket", bucket), f"{location}/merge={merge}", partition_by=["bucket"])
 
 
 UPSERT_LATEST_LINES_SQL = (
@@ -521,6 +555,8 @@ UPSERT_LATEST_LINES_SQL = (
 
 
 def run_upsert_latest_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "latest-lines")
-    upsert_latest_lines(spark, clean.clean_feed(read_main_feed(spark, base_dir)), None, out)
-    return spark.read.parquet(out)
+    """Merge the main export into an empty line table in two batches of whole files."""
+    cleaned, location = stage_table(clean.clean_feed(read_main_feed(spark, base_dir)), "cleaned-lines"), work_dir(spark, "lines")
+    for merge in (0, 1):
+        upsert_latest_lines(cleaned.where(F.pmod(F.xxhash64("batch_file"), F.lit(2)) == merge), location, merge)
+    return merged_lines(spark, location, cleaned.schema)

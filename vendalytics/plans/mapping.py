@@ -13,8 +13,16 @@ from vendalytics.operators.mapping import (
     header_names,
     validate_mapping,
 )
-from vendalytics.plans.feed import date_sql, label_sql, number_sql, trim_sql, validation, validation_sql
-from vendalytics.session import work_dir
+from vendalytics.plans.feed import (
+    date_sql,
+    label_sql,
+    number_sql,
+    trim_sql,
+    validation,
+    validation_report,
+    validation_sql,
+)
+from vendalytics.session import stage_table, work_dir
 from vendalytics.sources.sinks import write_table
 from vendalytics.sources.tables import read_table, spread
 
@@ -51,6 +59,10 @@ def run_detect_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_match.detect_schema(spark, signals, vocab)
 
 
+def run_initial_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    return schema_match.initial_mapping(run_detect_schema(spark, base_dir))
+
+
 def run_low_confidence_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
     return schema_match.low_confidence(run_detect_schema(spark, base_dir))
 
@@ -86,14 +98,44 @@ def run_map_partner_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def run_partner_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quality score of the partner export after header mapping (values still raw)."""
+def validate_partner_feed(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """Validation results of the partner export after header mapping (values still raw)."""
     header_map = read_table(spark, base_dir, "header_map")
     vocab = schema_match.load_vocabulary(read_table(spark, base_dir, "field_vocab"))
     mapping = feed_mapping(header_map, PARTNER_FEED)
     raw = read_partner_feed(spark, base_dir)
     required = [f.name for f in vocab if f.required]
-    return validation(spark, raw, mapping, required, PARTNER_NUMERIC_FIELDS)["quality_score"]
+    return validation(spark, raw, mapping, required, PARTNER_NUMERIC_FIELDS)
+
+
+def run_partner_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validate_partner_feed(spark, base_dir)["quality_score"]
+
+
+def run_partner_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every issue of the partner export; validity, counts by severity and the score are stored beside the list."""
+    result = validate_partner_feed(spark, base_dir)
+    issues = stage_table(result["issues"], "partner-issues")
+    write_table(validation_report(issues, result["quality_score"]), work_dir(spark, "partner-report"))
+    return issues.drop("explanation")
+
+
+def store_under_usable_names(upload: DataFrame, headers: dict[int, str], path: str) -> DataFrame:
+    """Store an upload with columns c1, c2, ... under names made from its headers; returns how each was named.
+
+    ``headers`` gives the header at each position, starting from 1.
+    """
+    names = clean.usable_names([headers[int(c[1:])] for c in upload.columns])
+    write_table(upload.toDF(*[unique for _, _, unique in names]), path)
+    return upload.sparkSession.createDataFrame(
+        [(int(c[1:]), headers[int(c[1:])], *name) for c, name in zip(upload.columns, names)],
+        "position int, source_column string, clean_name string, collides boolean, unique_name string")
+
+
+def run_clean_column_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    # One row per column of the upload.
+    headers = {r["position"]: r["header"] for r in read_table(spark, base_dir, "seller_headers").collect()}
+    return store_under_usable_names(read_table(spark, base_dir, "seller_upload"), headers, work_dir(spark, "seller-upload"))
 
 
 HEADER_NAME_NORMALIZE_SQL = (

@@ -4,38 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Write modes of a stored table, by the names users give them.
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists",
          "overwrite": "overwrite", "errorifexists": "errorifexists"}
 
 
-def clustered_for_partitions(df: DataFrame, order_by: str, partitions: int | None = None) -> DataFrame:
-    """Range-repartition on (``order_by``, row hash) before a partitioned write.
-
-    Each task then holds a contiguous slice of ``order_by`` and writes into
-    one or two partition folders instead of one file per folder per task; the
-    row hash lets a single very frequent value span several tasks.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(order_by), F.xxhash64(*[F.col(c) for c in df.columns]))
-
-
 def write_table(
     df: DataFrame,
     path: str,
     mode: str = "overwrite",
     partition_by: list[str] | None = None,
-    cluster_by: str | None = None,
 ) -> int:
     """Write ``df`` as Parquet at ``path``; returns the rows written, observed during the write.
 
     With ``partition_by`` the table is stored in one folder per value (for
-    partition pruning); ``cluster_by`` range-clusters rows first (see
-    :func:`clustered_for_partitions`).
+    partition pruning). Rows of a folder are brought together first, and
+    adaptive execution splits folders that are too large for one task.
     """
-    if partition_by and cluster_by:
-        df = clustered_for_partitions(df, cluster_by)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     obs = Observation("rows_written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(MODES.get(mode, mode))
@@ -63,7 +52,6 @@ def store_table(
     table_name: str,
     mode: str = "replace",
     partition_by: list[str] | None = None,
-    cluster_by: str | None = None,
 ) -> DataFrame:
     """Write ``df`` as table ``table_name`` under ``location`` and report what was written.
 
@@ -78,7 +66,7 @@ def store_table(
     existed = path_exists(spark, path)
     if existed and mode == "fail":
         raise TableExistsError(f"table {table_name!r} already exists at {path}")
-    rows = write_table(df, path, mode=mode, partition_by=partition_by, cluster_by=cluster_by)
+    rows = write_table(df, path, mode=mode, partition_by=partition_by)
     return spark.createDataFrame(
         [(table_name, rows, len(df.columns), not existed, list(df.columns))],
         "table_name string, rows bigint, columns int, created boolean, column_names array<string>",
@@ -146,8 +134,9 @@ def export_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def read_stored_table(spark, location: str, table_name: str, columns: list[str] | None = None) -> DataFrame:
-    """Read a stored table; ``columns`` restores the written column order (a partitioned
-    table lists its partition columns last)."""
-    df = spark.read.parquet(f"{location.rstrip('/')}/{table_name}")
-    return df.select(*columns) if columns else df
+def read_stored_table(spark, location: str, table_name: str, schema: StructType | None = None) -> DataFrame:
+    """Read a stored table; ``schema`` restores the written column order (a partitioned table
+    lists its partition columns last) and is needed if a partitioned table may be empty."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(f"{location.rstrip('/')}/{table_name}")
+    return df.select(*schema.names) if schema else df

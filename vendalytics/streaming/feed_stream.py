@@ -24,7 +24,6 @@ from vendalytics.functions.measures import net_sales
 from vendalytics.operators.clean import clean_values
 from vendalytics.operators.ranks import with_prior_max
 from vendalytics.plans.feed import MAIN_FEED_SCHEMA
-from vendalytics.sources.sinks import path_exists
 
 LATE_DAYS = 30
 EPOCH = "1970-01-01 00:00:00"
@@ -147,11 +146,10 @@ MARK_SCHEMA = "batch_id long, max_ts long, max_date_before timestamp_ntz, max_da
 
 def _latest_mark(spark: SparkSession, marks_dir: str, batch_id: int):
     """The high-water mark left by the newest batch before ``batch_id`` (None at the start)."""
-    if not path_exists(spark, marks_dir):
+    if batch_id == 0:
         return None
-    marks = spark.read.schema(MARK_SCHEMA).parquet(marks_dir)
-    rows = marks.where(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return rows[0] if rows else None
+    # Batches are numbered without gaps, and each mark covers all batches before it.
+    return spark.read.schema(MARK_SCHEMA).parquet(f"{marks_dir}/batch={batch_id - 1}").first()
 
 
 def split_late_rows(batch: DataFrame, mark, late_days: int = LATE_DAYS) -> DataFrame:
@@ -179,7 +177,7 @@ def split_late_rows(batch: DataFrame, mark, late_days: int = LATE_DAYS) -> DataF
         {
             "_prior": prior,
             "is_late": F.coalesce(F.col("order_date") < prior - F.expr(f"INTERVAL {late_days} DAYS"), F.lit(False)),
-            "lateness_days": F.floor(
+            "days_behind": F.floor(
                 F.timestamp_diff("MICROSECOND", F.col("order_date"), prior) / 86_400_000_000
             ).cast("int"),
         }
@@ -219,6 +217,8 @@ def daily_revenue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ou
     """Process one micro-batch: per-day partial sums, late rows aside, new high-water mark."""
     marks_dir = f"{output_dir}/_marks"
     mark = _latest_mark(spark, marks_dir, batch_id)
+    # Read several times: for the value ranges of the arrival times, and for each output.
+    batch = batch.persist()
     tagged = split_late_rows(batch, mark, late_days).persist()
     try:
         kept = tagged.where(~F.col("is_late"))
@@ -227,7 +227,7 @@ def daily_revenue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ou
         )
         parts.write.mode("overwrite").parquet(f"{output_dir}/_parts/batch_id={batch_id}")
         late = tagged.where(F.col("is_late")).drop("_ts", "_prior_batch", "is_late").withColumnRenamed(
-            "_prior", "latest_order_date_before"
+            "_prior", "latest_order_date"
         )
         late.write.mode("overwrite").parquet(f"{output_dir}/late/batch_id={batch_id}")
         _next_mark(spark, tagged, mark, batch_id).write.mode("overwrite").parquet(
@@ -235,6 +235,7 @@ def daily_revenue_batch(spark: SparkSession, batch: DataFrame, batch_id: int, ou
         )
     finally:
         tagged.unpersist()
+        batch.unpersist()
 
 
 def stream_daily_revenue(
@@ -270,7 +271,8 @@ def daily_revenue(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/late")
+    """The rows set aside as late, with the latest earlier order date and the whole days they were behind it."""
+    return spark.read.parquet(f"{output_dir}/late").drop("batch_id")
 
 
 # --- batch answers the streams must reach ----------------------------------------------------
