@@ -80,24 +80,27 @@ class Encoder(dict):
         The symbols form a doubly linked list. The queue keeps pairs that have
         changed since; they are skipped when their turn comes.
         """
-        n, merges = len(symbols), self.merges
+        n, merge_of = len(symbols), self.merges.get
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = [(*merges[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+        # An entry is one number, the rank above the place of the left symbol, as numbers compare faster than tuples.
+        queue = [found[0] << 32 | i for i, pair in enumerate(zip(symbols, symbols[1:])) if (found := merge_of(pair))]
         heapq.heapify(queue)
         while queue:
-            _, merged, left, pair = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            left = entry & 0xFFFFFFFF
             right = after[left]
-            if right >= n or (symbols[left], symbols[right]) != pair:
+            found = merge_of((symbols[left], symbols[right])) if right < n else None
+            if found is None or found[0] != entry >> 32:
                 continue
-            symbols[left], symbols[right] = merged, -1
-            after[left] = after[right]
-            if after[left] < n:
-                before[after[left]] = left
-            for start in (before[left], left):
-                if start >= 0 and after[start] < n:
-                    pair = symbols[start], symbols[after[start]]
-                    if pair in merges:
-                        heapq.heappush(queue, (*merges[pair], start, pair))
+            symbols[left], symbols[right] = found[1], -1
+            end = after[left] = after[right]
+            if end < n:
+                before[end] = left
+                if found := merge_of((symbols[left], symbols[end])):
+                    heapq.heappush(queue, found[0] << 32 | left)
+            start = before[left]
+            if start >= 0 and (found := merge_of((symbols[start], symbols[left]))):
+                heapq.heappush(queue, found[0] << 32 | start)
         return [s for s in symbols if s >= 0]
 
     def encode(self, text: str) -> list[int]:
