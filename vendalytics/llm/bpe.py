@@ -127,8 +127,12 @@ def _encode(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
 def _decode(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     token = shared.value.tokens.__getitem__
     for batch in steps(batches):
-        texts = [b"".join(map(token, ids)).decode("utf-8", "replace") if ids is not None else None
-                 for ids in batch.column(1).to_pylist()]
+        # Lists are cut from one flat list of numbers: reading them one by one from Arrow takes ten times as long.
+        column = batch.column(1)
+        flat = column.flatten().to_numpy().tolist()
+        ends = np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()]).tolist()
+        texts = [b"".join(map(token, flat[a:b])).decode("utf-8", "replace") if known else None
+                 for a, b, known in zip(ends, ends[1:], column.is_valid().to_pylist())]
         yield record_batch(doc_id=batch.column(0), ids=batch.column(1), text=pa.array(texts, pa.string()))
 
 
