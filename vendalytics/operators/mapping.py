@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendalytics.functions.text import trim_ws
-from vendalytics.operators.schema_match import normalize_name_col
+from vendalytics.operators.schema_match import Field, normalize_name, normalize_name_col
 
 
 class MappingError(ValueError):
@@ -89,6 +89,28 @@ def feed_mapping(header_map: DataFrame, feed: str) -> dict[str, str]:
     return {r["source_column"]: r["target"] for r in rows}
 
 
+def corrected_mapping(header_map: DataFrame, vocab: list[Field]) -> DataFrame:
+    """One feed's mapping rows with a usable target, repaired from the headers known for each field.
+
+    A blank target becomes the field that knows the header. Of several headers
+    for one field stays one that the field knows, or else the leftmost.
+    """
+    known = {normalize_name(alias): f.name for f in reversed(vocab) for alias in f.aliases}
+    # One row per source column of the feed.
+    rows = header_map.where(F.col("canonical_field").isNotNull()).select(
+        "feed", "position", "source_column", trim_ws(F.col("canonical_field")).alias("canonical_field")).distinct().collect()
+    chosen: dict[str, tuple] = {}
+    for row in rows:
+        alias_of = known.get(normalize_name(row["source_column"]))
+        field = row["canonical_field"] or alias_of
+        if field:
+            claim = (alias_of != field, row["position"], row["source_column"], row["feed"])
+            chosen[field] = min(claim, chosen.get(field, claim))
+    return header_map.sparkSession.createDataFrame(
+        sorted((feed, position, source, field) for field, (_, position, source, feed) in chosen.items()),
+        "feed string, position int, source_column string, canonical_field string")
+
+
 def check_mapping(header_map: DataFrame, field_vocab: DataFrame, feed: str) -> None:
     """Raise MappingError when validation reports a problem for ``feed``."""
     rows = validate_mapping(header_map.where(F.col("feed") == feed), field_vocab).collect()

@@ -242,6 +242,19 @@ def detect_schema(spark: SparkSession, signals: DataFrame, vocab: list[Field]) -
     return spark.createDataFrame(rows, DETECT_SCHEMA)
 
 
+def claim_fields(signals: list[dict], vocab: list[Field], threshold: float = MEDIUM) -> list[tuple[str, float, bool]]:
+    """For each column its best field, the confidence, and whether the column gets that field.
+
+    Of columns with the same best field, the most confident gets it, and the leftmost of equals.
+    """
+    best = [(scored[0][0].name, float(scored[0][1]["confidence"])) for _, scored in _ranked(signals, vocab)]
+    owner: dict[str, int] = {}
+    for i, (field, confidence) in enumerate(best):
+        if confidence >= threshold and (field not in owner or confidence > best[owner[field]][1]):
+            owner[field] = i
+    return [(field, confidence, owner.get(field) == i) for i, (field, confidence) in enumerate(best)]
+
+
 def initial_mapping(detected: DataFrame) -> DataFrame:
     """The proposals of :func:`detect_schema` as a mapping for the user to edit, weak ones included."""
     return detected.withColumnRenamed("detected_field", "canonical_field").drop("detected_type")
