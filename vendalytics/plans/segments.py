@@ -8,6 +8,8 @@ customers' values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -254,6 +256,36 @@ def run_segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return segment_distribution(customer_segments(staged_customer_rfm(measured_lines(spark, base_dir))))
 
 
+def segment_migration(lines: DataFrame) -> DataFrame:
+    """Customers by quarter, segment at the quarter before (null if not known then) and segment at its end.
+
+    Every calendar quarter from the first to the last order is scored anew from
+    the lines up to its end, so the number of passes is that of the quarters.
+    """
+    dated = stage_table(
+        lines.where(F.col("order_date").isNotNull()).select(
+            "customer_id", "order_id", "order_date", "net_sales",
+            (F.year("order_date") * 4 + F.quarter("order_date") - 1).alias("quarter")), "dated-lines")
+    first, last = dated.agg(F.min("quarter"), F.max("quarter")).first()
+    # Without any dated line one empty quarter gives the result its columns.
+    quarters = range(first, last + 1) if first is not None else [0]
+    ends = stage_table(reduce(DataFrame.unionByName, [
+        customer_segments(staged_customer_rfm(dated.where(F.col("quarter") <= q))).select(
+            F.lit(q).alias("quarter"), "customer_id", F.col("segment").alias("to_segment")) for q in quarters
+    ]), "quarter-segments")
+    before = ends.select((F.col("quarter") + 1).alias("quarter"), "customer_id", F.col("to_segment").alias("from_segment"))
+    name = F.format_string("%d-Q%d", F.floor(F.col("quarter") / 4), F.col("quarter") % 4 + 1)
+    return (
+        ends.join(before, ["quarter", "customer_id"], "left")
+        .groupBy(name.alias("quarter"), "from_segment", "to_segment")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
+def run_segment_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return segment_migration(measured_lines(spark, base_dir))
+
+
 def customer_segmentation(
     lines: DataFrame, rfm: DataFrame | None = None, segments: DataFrame | None = None
 ) -> dict[str, DataFrame]:
