@@ -127,6 +127,15 @@ def test_outliers_fail_and_plain_texts_stay(spark):
     assert all(kept[i] for i in range(60)) and not kept[100] and not kept[101] and not kept[102]
 
 
+def test_copies_of_one_junk_text_are_not_the_bulk_of_a_source(spark):
+    # Junk made up for the test: copies of one text are two thirds of the source, other junk a quarter of the texts.
+    copies = [(i, words(5, 80).replace(" ", "### ")) for i in range(100, 220)]
+    others = [(i, words(i, 80).replace(" ", "#*# ")) for i in range(300, 320)]
+    texts = [(i, words(i, 80)) for i in range(60)] + copies + others
+    kept = {r.rest.doc_id for r in quality.judge_quality(docs(spark, texts)).where("kept").collect()}
+    assert kept == set(range(60))
+
+
 def test_model_probabilities_sum_to_one():
     model = scoring.LogBilinear(np.arange(50))
     model.train(iter([np.random.default_rng(1).integers(0, 50, 3000)]))

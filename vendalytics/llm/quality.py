@@ -28,8 +28,9 @@ MOST_REPEATED_PERCENT = 20
 LEAST_DEVIATION = {"word_length": 0.05, "symbols": 0.1, "repeated_lines": 0.1, "repeated_words": 0.15}
 # Share of a group that the estimate is based on, and the factor that makes the
 # covariance of that inner part of a normal distribution (4 dimensions) the whole's.
-INNER_SHARE = 0.75
-INNER_FACTOR = 1.485
+# Half of a group holds out against any junk that is not the larger half.
+INNER_SHARE = 0.5
+INNER_FACTOR = 2.109
 # Squared distance that one in 100,000 texts of a normal distribution passes.
 MOST_DISTANCE = 28.5
 ROWS_PER_BLOCK = 2000
@@ -148,10 +149,13 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group: (group, mean, precision, size).
 
-    Groups are first cut into blocks of about 2000 rows, each with an estimate of
-    its own. The tightest one of a group is then improved on all rows of the group.
+    Equal rows count once, or else many copies of one text would be the bulk of
+    their group. Groups are first cut into blocks of about 2000 rows, each with an
+    estimate of its own. The tightest one of a group is then improved on all rows
+    of the group.
     """
     names = list(LEAST_DEVIATION)
+    rows = stage_table(rows.select("group", *names).distinct(), "distinct-statistics")
     counts = stage_table(rows.groupBy("group").count(), "group-sizes")
     blocks = rows.withColumn("row", F.monotonically_increasing_id()).join(small_side(counts), "group").withColumn(
         "block", F.pmod(F.xxhash64("row"), F.ceil(F.col("count") / ROWS_PER_BLOCK)))
