@@ -136,6 +136,15 @@ def test_copies_of_one_junk_text_are_not_the_bulk_of_a_source(spark):
     assert kept == set(range(60))
 
 
+def test_texts_of_small_sources_are_judged_by_their_language(spark):
+    # Junk made up for the test, alone in its source, or in its language too.
+    junk = words(5, 80).replace(" ", "### ")
+    rows = [(i, words(i, 80), "en", f"s{i % 30}", 0) for i in range(60)] + [
+        (100, junk, "en", "alone", 0), (101, junk, "fr", "alone", 0), (102, junk, None, None, 0), (103, junk, "en", None, 0)]
+    kept = {r.rest.doc_id for r in quality.judge_quality(spark.createDataFrame(rows, DOCS)).where("kept").collect()}
+    assert kept == set(range(60))
+
+
 def test_model_probabilities_sum_to_one():
     model = scoring.LogBilinear(np.arange(50))
     model.train(iter([np.random.default_rng(1).integers(0, 50, 3000)]))

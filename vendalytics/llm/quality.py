@@ -33,6 +33,8 @@ INNER_SHARE = 0.5
 INNER_FACTOR = 2.109
 # Squared distance that one in 100,000 texts of a normal distribution passes.
 MOST_DISTANCE = 28.5
+# A group with fewer distinct texts has no estimate of its own: five for each dimension.
+LEAST_GROUP = 20
 ROWS_PER_BLOCK = 2000
 STARTS = 10
 FULL_STEPS = 2
@@ -149,13 +151,12 @@ def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimate of each group: (group, mean, precision, size).
 
-    Equal rows count once, or else many copies of one text would be the bulk of
-    their group. Groups are first cut into blocks of about 2000 rows, each with an
-    estimate of its own. The tightest one of a group is then improved on all rows
-    of the group.
+    Each distinct text should have one row, or else many copies of one would be the
+    bulk of their group. Groups are first cut into blocks of about 2000 rows, each
+    with an estimate of its own. The tightest one of a group is then improved on all
+    rows of the group.
     """
     names = list(LEAST_DEVIATION)
-    rows = stage_table(rows.select("group", *names).distinct(), "distinct-statistics")
     counts = stage_table(rows.groupBy("group").count(), "group-sizes")
     blocks = rows.withColumn("row", F.monotonically_increasing_id()).join(small_side(counts), "group").withColumn(
         "block", F.pmod(F.xxhash64("row"), F.ceil(F.col("count") / ROWS_PER_BLOCK)))
@@ -174,27 +175,52 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     return estimates
 
 
+def _nested_groups(columns: tuple[str, ...]) -> Column:
+    """Names of the groups a text belongs to: by all columns, by all but the last, and so on up to all texts."""
+    return F.array(*[F.to_json(F.struct(F.lit(n).alias("by"), *columns[:n])) for n in range(len(columns), -1, -1)])
+
+
+def judging_groups(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each row of ``groups`` (own, groups), the smallest of its groups that is large enough: (own, group).
+
+    ``texts`` holds the distinct texts of every group. If none is large enough, all
+    texts are the group.
+    """
+    sizes = texts.groupBy("group").count()
+    levels = groups.select("own", F.posexplode("groups").alias("level", "group")).join(sizes, "group", "left")
+    rank = F.when(F.col("count") >= LEAST_GROUP, F.col("level")).otherwise(1000 - F.col("level"))
+    return levels.groupBy("own").agg(F.min_by("group", rank).alias("group"))
+
+
 def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str, ...] = ("lang", "source"),
                   carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Return the counts of every text with base_failed, distance, kept and ``rest`` (the columns in ``carry``).
 
     Texts that fail the counting rules take no part in the estimates. The others
     are kept unless their statistic vector lies far from the bulk of their
-    language and source. A null language or source is a group like any other; a
-    text that is alone or among few is near their centre. A null or empty text has
-    counts of zero and fails.
+    language and source. A null language or source is a group like any other. Texts
+    of a group too small for an estimate are judged by the bulk of their language,
+    or of all texts if that is small too. A null or empty text has counts of zero
+    and fails.
     """
-    rest = F.struct(F.to_json(F.struct(*group_cols)).alias("group"), F.struct(F.lit(True).alias("row"), *carry).alias("own"))
+    rest = F.struct(_nested_groups(group_cols).alias("groups"), F.xxhash64(text_col).alias("digest"),
+                    F.struct(F.lit(True).alias("row"), *carry).alias("own"))
     rows = docs.select(F.col(text_col).alias("text"), rest.alias("rest"))
     counted = rows.mapInArrow(
         _count, ", ".join(f"{c} long" for c in COUNTS) + f", rest {rows.schema['rest'].dataType.simpleString()}")
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     stored = stage_table(counted.select(
-        *COUNTS, F.col("rest.group").alias("group"), F.col("rest.own").alias("rest"), failed.alias("base_failed"),
+        *COUNTS, "rest.groups", "rest.digest", F.col("rest.own").alias("rest"), failed.alias("base_failed"),
         *_statistics()), "text-statistics")
-    estimates = robust_estimates(stored.where("not base_failed").select("group", *LEAST_DEVIATION))
-    return _with_distance(stored, estimates).withColumn(
+    texts = stage_table(stored.where("not base_failed").select(
+        F.explode("groups").alias("group"), "digest", *LEAST_DEVIATION).distinct(), "distinct-texts")
+    own = F.col("groups")[0].alias("own")
+    chosen = stage_table(judging_groups(stored.select(own, "groups").distinct(), texts), "judging-groups")
+    judging = stage_table(chosen.select("group").distinct(), "groups-with-estimate")
+    estimates = robust_estimates(texts.join(small_side(judging), "group", "left_semi"))
+    grouped = stored.withColumn("own", own).join(small_side(chosen), "own").drop("own", "groups", "digest")
+    return _with_distance(grouped, estimates).withColumn(
         "kept", ~F.col("base_failed") & (F.col("distance") <= MOST_DISTANCE)).drop("group", *LEAST_DEVIATION)
 
 
