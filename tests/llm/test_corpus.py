@@ -97,6 +97,20 @@ def test_ledger_scans_content_once(spark):
     assert masked[1] == "é token = '[secret]' x" and masked[3] == "[secret]" and masked[4] is None
 
 
+def test_private_keys_are_found_and_masked_whole(spark):
+    # Keys made up for the test.
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    keys = [begin + r"\nMIIabc+/=\nxyz\n" + end, f"{begin}\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A\n\nMIIabc\n{end}",
+            f"{begin}\nMIIabc\n{end}"]
+    texts = [(i, f"secret: {key} after") for i, key in enumerate(keys)] + [(9, f"é {begin}\nMIIabc: cut")]
+    ledger = tempfile.mkdtemp() + "/ledger"
+    found = {r.doc_id: [(f.start, f.end) for f in r.findings if f.kind == "private_key"]
+             for r in secrets.secret_spans(docs(spark, texts), ledger).collect()}
+    assert found == {**{i: [(8, 8 + len(key))] for i, key in enumerate(keys)}, 9: [(2, len(texts[-1][1]))]}
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(docs(spark, texts), ledger).collect()}
+    assert masked == {**dict.fromkeys(range(3), "secret: [secret] after"), 9: "é [secret]"}
+
+
 def test_languages_and_texts_without_letters(spark):
     rows = [(i, f"{w} " * 30, lang, "s", 0) for i, (w, lang) in enumerate([("hello there", "en"), ("guten tag", "de")] * 4)]
     labelled = spark.createDataFrame(rows, DOCS)

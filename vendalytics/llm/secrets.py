@@ -35,6 +35,9 @@ class Rule:
 
 
 _KEY = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+# A private key goes from its first to its last line, whatever stands between (headers, written-out
+# line breaks); without a last line it goes to the end of the text.
+_PRIVATE_KEY = r"(?s)-----BEGIN [A-Z ]*PRIVATE KEY-----.*?(?:-----END [A-Z ]*PRIVATE KEY-----|\z)"
 # The first three kinds, in this order, are the base set.
 RULES = (
     Rule("assign", f"(?i){_KEY}([A-Za-z0-9+/_.=-]+)", "(?i)(?:passw|secret|token|api_?key)",
@@ -42,11 +45,12 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]+", "AKIA[A-Z0-9]{16}", "()AKIA[A-Z0-9]{16,}", least=20),
     # Runs are matched whole, so a length in the pattern finds the same ones.
     Rule("hex", "[0-9a-f]{24,}", "[0-9a-f]{24}", "()[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", "PRIVATE KEY-----",
-         "()-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\\s]*"),
+    Rule("private_key", _PRIVATE_KEY, "PRIVATE KEY-----", f"(){_PRIVATE_KEY}", version=2),
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_", "()gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
+# Private keys are masked first: another rule could mask a part of the first line, by which they are found.
+MASKING_ORDER = sorted(RULES, key=lambda rule: rule.kind != "private_key")
 
 
 def blob_id(text: Column) -> Column:
@@ -155,7 +159,7 @@ def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
     """The documents with every secret found replaced by a mark; ``n_chars`` follows the new text."""
     found = scan_ledger(docs, ledger).select("blob")
     masked = F.col("text")
-    for rule in RULES:
+    for rule in MASKING_ORDER:
         masked = F.regexp_replace(masked, rule.secret, "$1[secret]")
     rest = docs.select(F.struct(*docs.columns).alias("row"))
     joined = rest.withColumn("address", blob_id(F.col("row.text"))).join(
