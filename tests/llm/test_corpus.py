@@ -111,6 +111,13 @@ def test_private_keys_are_found_and_masked_whole(spark):
     assert masked == {**dict.fromkeys(range(3), "secret: [secret] after"), 9: "é [secret]"}
 
 
+def test_one_document_of_each_component_stays(spark):
+    texts = [(None, words(1, 80)), (None, words(2, 80)), (4, words(2, 80)), (5, words(3, 80)), (5, words(3, 80)),
+             (5, words(4, 80)), (3, words(4, 80)), (None, words(6, 80)), (None, words(6, 80))]
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs(spark, texts)).collect()]
+    assert sorted(kept, key=str) == sorted([texts[0], texts[2], texts[3], texts[6], texts[7]], key=str)
+
+
 def test_languages_and_texts_without_letters(spark):
     rows = [(i, f"{w} " * 30, lang, "s", 0) for i, (w, lang) in enumerate([("hello there", "en"), ("guten tag", "de")] * 4)]
     labelled = spark.createDataFrame(rows, DOCS)

@@ -164,7 +164,15 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each near-duplicate component: the one with the smallest id.
 
-    Documents without words all share fingerprint 0, so one of them stays.
+    Exactly one row stays, also where ids repeat; a document without an id stays
+    only if no other of its component has one. Documents without words all share
+    fingerprint 0, so one of them stays.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    keyed = stage_table(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")),
+                        "keyed-documents")
+    found = near_duplicates(keyed.select("key", "row.text"), id_col="key").select(
+        F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = found.join(keyed.select("key", "row.doc_id"), "key").groupBy("component_id").agg(
+        F.min_by("key", order).alias("key")).select("key")
+    return keyed.join(kept, "key", "left_semi").select("row.*")
