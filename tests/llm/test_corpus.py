@@ -127,6 +127,21 @@ def test_languages_and_texts_without_letters(spark):
     assert {r.lang_pred for r in language.identify_language(asked, labelled.limit(0)).collect()} == {"und"}
 
 
+def test_long_texts_in_no_labelled_language_are_not_accepted():
+    # Languages made up for the test: each has 300 words of random letters.
+    pick = random.Random(4)
+    lists = {lang: ["".join(pick.choices("abcdefghijklmnoprstuvwz", k=pick.randint(2, 9))) for _ in range(300)]
+             for lang in ("one", "two", "other")}
+    texts = {lang: [" ".join(pick.choices(of, k=120)) for _ in range(40)] for lang, of in lists.items()}
+    classifier = language.CompressionClassifier({lang: texts[lang][:30] for lang in ("one", "two")})
+    for lang in ("one", "two"):
+        for text in texts[lang][30:]:
+            assert [classifier.predict(t)[::2] for t in (text, text[:40])] == [(lang, True)] * 2
+    assert not any(classifier.predict(" ".join(texts["other"][i:i + 10]))[2] for i in range(30))
+    single = language.CompressionClassifier({"one": texts["one"][:30]})
+    assert single.predict(texts["one"][35])[2] and not single.predict(texts["other"][0])[2]
+
+
 def test_neighbours_match_brute_force_with_ties_and_bad_vectors(spark):
     points = np.random.default_rng(5).normal(size=(600, 8)).round(3)
     points[100:140] = points[0]

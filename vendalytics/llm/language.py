@@ -28,6 +28,13 @@ PARAMETERS = zstandard.ZstdCompressionParameters.from_level(
     9, min_match=3, write_content_size=False, write_checksum=False)
 # Bytes by which the best language has to beat the next to settle the matter.
 WIDE_MARGIN = 3
+# A language is accepted if the next one needs this much more, as a share of the compressed size ...
+CLEAR_SHARE = 0.05
+# ... or at least this much more, and its dictionaries save this share over compression without any.
+# Of 3358 labelled texts kept from training these reject two more than exact ties do, none of them
+# labelled good. Long texts in other languages and random letters reached 0.018 and 0.019.
+LEAST_SHARE = 0.01
+LEAST_GAIN = 0.03
 LETTER = regex.compile(r"\p{L}").search
 OTHERS = regex.compile(r"[^\p{L}]+")
 
@@ -64,6 +71,7 @@ class CompressionClassifier:
     def __init__(self, samples: dict[str, list[str]]):
         self.languages = sorted(samples)
         texts = [[letters(text) for text in samples[language]] for language in self.languages]
+        self.plain = zstandard.ZstdCompressor(compression_params=PARAMETERS).compress
         self.rounds = []
         for start in range(0, DICTIONARIES * CHARS_PER_DICTIONARY, CHARS_PER_DICTIONARY):
             parts = ["\n".join(t[start:start + CHARS_PER_DICTIONARY] for t in of if len(t) > start) for of in texts]
@@ -78,19 +86,23 @@ class CompressionClassifier:
         return zstandard.ZstdCompressor(dict_data=shared, compression_params=PARAMETERS).compress
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, certainty from 0 to 1, and whether there was any margin to accept it by."""
+        """Language, certainty from 0 to 1, and whether the text is close enough to it to accept it."""
         if not self.languages or not text or not LETTER(text):
             return UNKNOWN, 0.0, False
         text = letters(text)
         blocks = [text[i:i + BLOCK_CHARS].encode() for i in range(0, len(text), BLOCK_CHARS)]
         sizes = np.zeros(len(self.languages), np.int64)
-        for encoders in self.rounds:
+        for asked, encoders in enumerate(self.rounds, 1):
             sizes += [sum([len(encode(block)) for block in blocks]) for encode in encoders]
             least = np.sort(sizes)[:2]
             margin = int(least[1] - least[0]) if len(least) > 1 else WIDE_MARGIN
             if margin >= WIDE_MARGIN:
                 break
-        return self.languages[int(sizes.argmin())], 1 - 0.5 ** (1 + margin), margin > 0
+        # A single language has no next one; its gain alone decides.
+        share = margin / least[0] if len(least) > 1 else LEAST_SHARE
+        accepted = share >= CLEAR_SHARE or share >= LEAST_SHARE and (
+            least[0] <= (1 - LEAST_GAIN) * asked * sum([len(self.plain(block)) for block in blocks]))
+        return self.languages[int(sizes.argmin())], 1 - 0.5 ** (1 + margin), bool(accepted)
 
 
 def _predict(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
@@ -108,8 +120,9 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
 
     ``labelled`` holds text and lang; the dictionaries come from a bounded sample of
     it. A null text, and one without a letter, is ``und`` and not accepted; so is
-    every text if nothing is labelled. A text whose two best languages tie gets the
-    first by name and is not accepted. ``rest`` holds the columns named in
+    every text if nothing is labelled. A text that no language shortens clearly more
+    than the others, such as one in a language that is not labelled, gets the best
+    one (of equal ones the first by name) and is not accepted. ``rest`` holds the columns named in
     ``carry``, which never influence the answer; others are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sample_texts(labelled.select("text", "lang")))
