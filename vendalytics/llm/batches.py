@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 ROWS_PER_STEP = 512
 
@@ -39,3 +40,22 @@ def word_bounds(text: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
         return joined, none, none
     gaps = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
     return joined, np.concatenate(([0], gaps + 1)), np.concatenate((gaps, [len(joined)]))
+
+
+# All that separates words made of letters, digits and characters beyond ASCII, in lower-cased text.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+
+
+def plain_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Words of a column of texts, only A-Z lower-cased: (distinct words, index of each word, text of each word).
+
+    A null text has no words.
+    """
+    lists = pc.split_pattern_regex(pc.ascii_lower(texts), pattern=_BETWEEN_WORDS)
+    coded = pc.list_flatten(lists).dictionary_encode()
+    index, text = coded.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    words = coded.dictionary.to_pylist()
+    if "" in words:  # before a separator that starts a text, or after one that ends it
+        real = index != words.index("")
+        index, text = index[real], text[real]
+    return words, index, text
