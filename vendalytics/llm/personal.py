@@ -30,7 +30,7 @@ KINDS = tuple(PATTERNS)
 SIGN = re.compile("[0-9@]")
 NO_DIGITS = re.compile("[^0-9]+")
 # The tagger learns from at most this many windows.
-MOST_EXAMPLES = 2000
+MOST_EXAMPLES = 1000
 # A match that fails its check with fewer digits is plain text; with more, nobody knows.
 DOUBTFUL_DIGITS = 8
 SPANS = "array<struct<kind: string, start: bigint, end: bigint, learned: boolean>>"
@@ -46,8 +46,9 @@ def is_valid(kind: str, text: str) -> bool:
     if kind == "email":
         return "@" in text and "." in text[text.index("@"):]
     if kind == "ip":
-        parts = [p.lstrip("0") for p in text.split(".")]
-        return len(parts) == 4 and all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
+        parts = text.split(".")
+        return len(parts) == 4 and all(p and not NO_DIGITS.search(p) and int(p[-4:]) <= 255 and not p[:-3].strip("0")
+                                       for p in parts)
     digits = NO_DIGITS.sub("", text)
     return 8 <= len(digits) <= 15 if kind == "phone" else 16 <= len(digits) <= 19 and _luhn(digits)
 

@@ -10,9 +10,9 @@ import numpy as np
 WINDOW = 64
 STRIDE = WINDOW // 2
 HIDDEN = 24
-BATCH = 128
-EPOCHS = 8
-LEARNING_RATE = 0.01
+BATCH = 64
+EPOCHS = 6
+LEARNING_RATE = 0.03
 WINDOWS_PER_STEP = 512
 
 
