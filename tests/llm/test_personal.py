@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 import time
@@ -114,3 +115,15 @@ def test_texts_without_personal_data(spark):
     docs = spark.createDataFrame([(1, "plain"), (2, None)], "doc_id long, text string")
     assert [len(r.spans) for r in personal.personal_data(docs).collect()] == [0, 0]
     assert personal.personal_data(docs.limit(0)).count() == 0
+
+
+def test_spans_of_stored_documents(spark, tiny_dir):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
+    found = personal.run_personal_data(spark, tiny_dir).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        spans = plain_spans(texts[row.doc_id])
+        joined = ",".join(f"{personal.KINDS[k]}:{start}:{end}" for k, start, end in spans)
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(s[0] == k for s in spans) for k in range(4)]
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert set(joined.split(",")) <= set(row.spans.split(","))

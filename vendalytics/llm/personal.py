@@ -215,6 +215,10 @@ def _joined(spans: Column) -> Column:
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document."""
     by_pattern = F.filter("spans", lambda s: ~s["learned"])
-    counts = [F.size(F.filter(by_pattern, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return personal_data(read_table(spark, folder, "documents")).select(
-        "doc_id", *counts, F.sha2(_joined(by_pattern), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+        "doc_id", *map(count, KINDS), F.sha2(_joined(by_pattern), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"))
