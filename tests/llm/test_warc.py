@@ -37,6 +37,8 @@ def test_magic_inside_payloads_is_no_record(spark, block):
         6: "é" * 300,
         7: "",
         8: None,
+        9: "WARC/1.0\r\nWARC-Type: revisit\r\nWARC-Payload-Length: x\r\nContent-Length: 0\r\n\r\n",
+        10: "a WARC/1.0\r\nContent-Length: 99999999999999999999\r\n\r\nb",
     }
     spark.conf.set("spark.sql.files.maxPartitionBytes", block)
     try:

@@ -10,6 +10,7 @@ import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vendalytics.llm.batches import record_batch, steps
 from vendalytics.sources.tables import read_table
@@ -126,10 +127,9 @@ def identify_language(docs: DataFrame, labelled: DataFrame, text_col: str = "tex
     ``carry``, which never influence the answer; others are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sample_texts(labelled.select("text", "lang")))
-    rows = docs.select(F.col(text_col).alias("text"), F.struct(F.lit(True).alias("row"), *carry).alias("rest"))
-    return rows.mapInArrow(
-        lambda b: _predict(b, shared),
-        f"lang_pred string, score double, accepted boolean, rest {rows.schema['rest'].dataType.simpleString()}")
+    rows = docs.select(F.col(text_col).alias("text"), F.struct(*carry).alias("rest"))
+    return rows.mapInArrow(lambda b: _predict(b, shared), StructType().add("lang_pred", "string").add(
+        "score", "double").add("accepted", "boolean").add("rest", rows.schema["rest"].dataType))
 
 
 def held_out() -> Column:
@@ -146,6 +146,9 @@ def run_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language could be told; the dictionaries are made of the labelled ones."""
+    """The documents whose language could be told; the dictionaries are made of the labelled ones.
+
+    Null and empty texts, and those without a letter, are dropped.
+    """
     found = identify_language(docs, docs, carry=tuple(docs.columns)).where("accepted")
     return found.select(*[F.col("rest").getField(c).alias(c) for c in docs.columns])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vendalytics.llm.batches import record_batch, steps
-from vendalytics.llm.bpe import PIECE, Vocabulary, read_vocabulary
+from vendalytics.llm.bpe import PIECE, Encoder, Vocabulary, read_vocabulary
 from vendalytics.session import stage_table
 from vendalytics.sources.tables import read_table
 
@@ -75,21 +76,43 @@ def pack(sizes: np.ndarray, capacity: int = CAPACITY) -> np.ndarray:
         windows += 1
 
 
-def _encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+# The pattern engine within the encoder gives up on longer runs of white space.
+LONG_BLANK = re.compile(r"\s{100000}")
+
+
+class TextEncoder:
+    """Encodes texts of any length: those with very long blanks are cut into pieces first, which never merge."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.texts, self.piece = _encoding(vocabulary, PIECE), _encoding(vocabulary, r"(?s).+")
+        self.cut = Encoder(vocabulary)
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) < 100_000 or not LONG_BLANK.search(text):
+            return self.texts.encode_to_numpy(text, allowed_special="all")
+        parts = self.cut.special.split(text) if self.cut.special else [text]
+        found = [np.zeros(0, np.uint32)]
+        for i, part in enumerate(parts):
+            pieces = [part] if i % 2 else self.cut.pieces(part)
+            found += [self.piece.encode_to_numpy(piece, allowed_special="all") for piece in pieces]
+        return np.concatenate(found)
+
+
+def _encoding(vocabulary: Vocabulary, pattern: str) -> tiktoken.Encoding:
     special = set(vocabulary.special.values())
     made = [merged for _, merged in vocabulary.merges.values()]
     if made != sorted(made):
         raise ValueError("token ids have to follow the order of the merges")
-    return tiktoken.Encoding("packing", pat_str=PIECE, special_tokens=vocabulary.special,
+    return tiktoken.Encoding("packing", pat_str=pattern, special_tokens=vocabulary.special,
                              mergeable_ranks={t: i for i, t in vocabulary.tokens.items() if i not in special})
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], shared, capacity: int, part: int) -> Iterator[pa.RecordBatch]:
-    encoding = _encoding(shared.value)
+    encoder = TextEncoder(shared.value)
     for batch in steps(batches):
         rows = []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+            ids = np.append(encoder.encode(text or ""), END_ID).astype("<u4")
             full = len(ids) // capacity * capacity
             for start in [*range(0, full, capacity), *range(full, len(ids), part)]:
                 piece = ids[start:min(start + (capacity if start < full else part), len(ids))]

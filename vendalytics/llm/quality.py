@@ -204,7 +204,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", group_cols: tuple[str
     and fails.
     """
     rest = F.struct(_nested_groups(group_cols).alias("groups"), F.xxhash64(text_col).alias("digest"),
-                    F.struct(F.lit(True).alias("row"), *carry).alias("own"))
+                    F.struct(*carry).alias("own"))
     rows = docs.select(F.col(text_col).alias("text"), rest.alias("rest"))
     counted = rows.mapInArrow(
         _count, ", ".join(f"{c} long" for c in COUNTS) + f", rest {rows.schema['rest'].dataType.simpleString()}")

@@ -261,7 +261,7 @@ def score_texts(docs: DataFrame, in_training: Column, text_col: str = "text", ca
     table = token_table(vocabulary)
     model = train_model(training.withColumn("share", F.pmod(F.xxhash64("text"), F.lit(ROUNDS))), table)
     shared = docs.sparkSession.sparkContext.broadcast((table, model.tables()))
-    rows = docs.select(F.col(text_col).alias("text"), F.struct(F.lit(True).alias("row"), *carry).alias("rest"))
+    rows = docs.select(F.col(text_col).alias("text"), F.struct(*carry).alias("rest"))
     scored = stage_table(rows.mapInArrow(
         lambda b: _score(b, shared), "n_tokens long, n_known long, base double, model double, rare array<binary>, "
         f"times array<bigint>, rest {rows.schema['rest'].dataType.simpleString()}"

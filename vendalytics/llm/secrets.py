@@ -46,11 +46,15 @@ RULES = (
     # Runs are matched whole, so a length in the pattern finds the same ones.
     Rule("hex", "[0-9a-f]{24,}", "[0-9a-f]{24}", "()[0-9a-f]{24,}"),
     Rule("private_key", _PRIVATE_KEY, "PRIVATE KEY-----", f"(){_PRIVATE_KEY}", version=2),
+    # A label before the label ("token: token: ...") takes the place of the value for the assign rule.
+    Rule("labelled_twice", f"(?i){_KEY}(?:{_KEY})+[A-Za-z0-9+/_.=-]{{6,}}", "(?i)(?:passw|secret|token|api_?key)",
+         f"(?i)({_KEY}(?:{_KEY})+)[A-Za-z0-9+/_.=-]{{6,}}"),
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}", "gh[pousr]_", "()gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
-# Private keys are masked first: another rule could mask a part of the first line, by which they are found.
-MASKING_ORDER = sorted(RULES, key=lambda rule: rule.kind != "private_key")
+# These are masked first: the assign rule could mask a part by which they are found.
+MASKED_FIRST = ("private_key", "labelled_twice")
+MASKING_ORDER = sorted(RULES, key=lambda rule: rule.kind not in MASKED_FIRST)
 
 
 def blob_id(text: Column) -> Column:
@@ -156,7 +160,10 @@ def run_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
-    """The documents with every secret found replaced by a mark; ``n_chars`` follows the new text."""
+    """The documents with every secret found replaced by a mark; ``n_chars`` follows the new text.
+
+    Null and empty texts stay as they are.
+    """
     found = scan_ledger(docs, ledger).select("blob")
     masked = F.col("text")
     for rule in MASKING_ORDER:

@@ -45,7 +45,8 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprint_batches(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in steps(batches):
         prints = np.array([fingerprint(t, shingle_words) for t in utf8(batch.column(1))], np.uint64)
-        yield record_batch(doc_id=batch.column(0), simhash=prints.view(np.int64))
+        carried = dict(zip(batch.schema.names[2:], batch.columns[2:]))
+        yield record_batch(doc_id=batch.column(0), simhash=prints.view(np.int64), **carried)
 
 
 @cache
@@ -133,26 +134,29 @@ def close_fingerprints(prints: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Return (doc_id, simhash, component_id) for every row: component_id is the smallest id reachable over links.
+                    shingle_words: int = SHINGLE_WORDS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Return (doc_id, simhash, component_id, component) for every row: component_id is the smallest id reachable over links.
 
     Documents link when their fingerprints differ in two bits or fewer. A null,
     empty or blank text has fingerprint 0, which links like any other. Repeated
     rows are all returned. A null id is returned with the component of its text,
-    and is never the smallest. Other columns of ``docs`` are ignored. An empty
-    table gives an empty result.
+    and is never the smallest. ``component`` is a fingerprint that stands for the
+    component, also if none of its rows has an id. Numbers in the columns named in
+    ``carry`` are returned too; other columns are ignored. An empty table gives an
+    empty result.
     """
+    numbers = "".join(f", {c} long" for c in carry)
     prints = stage_table(
-        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-            lambda batches: _fingerprint_batches(batches, shingle_words), "doc_id long, simhash long"),
+        docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *carry).mapInArrow(
+            lambda batches: _fingerprint_batches(batches, shingle_words), f"doc_id long, simhash long{numbers}"),
         "simhash")
     classes = stage_table(prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
     roots = connected_components(close_fingerprints(classes))
     rooted = classes.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
         "simhash", "first_id", F.coalesce("root", "simhash").alias("root"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = rooted.join(least, "root").select("simhash", "component_id")
-    return prints.join(members, "simhash").select("doc_id", "simhash", "component_id")
+    members = rooted.join(least, "root").select("simhash", "component_id", F.col("root").alias("component"))
+    return prints.join(members, "simhash").select("doc_id", "simhash", "component_id", "component", *carry)
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,18 +165,26 @@ def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _with_address(docs: DataFrame) -> DataFrame:
+    """Add each row's place in the Parquet files that hold it, as ``file`` (a hash of the path) and ``line``.
+
+    Only rows read straight from files have a place; any other table is stored first.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = stage_table(docs, "documents")
+    return docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("_metadata.file_path").alias("file"),
+                       F.col("_metadata.row_index").alias("line"))
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each near-duplicate component: the one with the smallest id.
 
     Exactly one row stays, also where ids repeat; a document without an id stays
-    only if no other of its component has one. Documents without words all share
-    fingerprint 0, so one of them stays.
+    only if no other of its component has one. Documents without words, null and
+    empty ones included, all share fingerprint 0, so one of them stays.
     """
-    keyed = stage_table(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")),
-                        "keyed-documents")
-    found = near_duplicates(keyed.select("key", "row.text"), id_col="key").select(
-        F.col("doc_id").alias("key"), "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    kept = found.join(keyed.select("key", "row.doc_id"), "key").groupBy("component_id").agg(
-        F.min_by("key", order).alias("key")).select("key")
-    return keyed.join(kept, "key", "left_semi").select("row.*")
+    placed = _with_address(docs)
+    found = near_duplicates(placed.select("row.doc_id", "row.text", "file", "line"), carry=("file", "line"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "file", "line")
+    kept = found.groupBy("component").agg(F.min_by(F.struct("file", "line"), order).alias("of")).select("of.file", "of.line")
+    return placed.join(kept, ["file", "line"], "left_semi").select("row.*")

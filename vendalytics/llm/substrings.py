@@ -192,7 +192,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     if window <= PERIOD:
         raise ValueError(f"a window needs more than {PERIOD} words")
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
-                       F.struct(F.lit(True).alias("row"), *carry).alias("rest"))
+                       (F.struct(*carry) if carry else F.lit(None).cast("struct<none: boolean>")).alias("rest"))
     places = stage_table(rows.select(
         F.col("doc_id").alias("doc"), F.xxhash64("text").alias("t1"), F.xxhash64(F.lit(1), "text").alias("t2"),
         (F.shiftleft(F.crc32("text").bitwiseAND(0x7FFFFFFF), 32) + F.lit(EVERYWHERE)).alias("place"),
@@ -229,12 +229,13 @@ def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
-    """The documents with repeated passages cut out of ``text``; those left without a word are dropped.
+    """The documents with repeated passages cut out of ``text``; those left without a word by it are dropped.
 
     ``n_chars`` follows the new text where a passage was cut. Texts that had no words before stay.
     """
-    cut = remove_repeated_passages(docs, carry=tuple(docs.columns)).where("n_removed = 0 or n_removed < n_words")
+    others = tuple(c for c in docs.columns if c != "text")
+    cut = remove_repeated_passages(docs, carry=others).where("n_removed = 0 or n_removed < n_words")
     new = {"text": F.col("kept_text"),
            "n_chars": F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(F.col("rest.n_chars"))}
-    return cut.select(*[new.get(c, F.col("rest").getField(c)).cast(docs.schema[c].dataType).alias(c)
+    return cut.select(*[(new[c] if c in new else F.col("rest").getField(c)).cast(docs.schema[c].dataType).alias(c)
                         for c in docs.columns])

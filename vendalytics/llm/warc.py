@@ -76,6 +76,12 @@ FRAGMENTS = ("file string, block long, place int, bytes long, step long, record_
              "refers_to string, payload_bytes long, payload_digest string")
 
 
+def _length(fields: dict[bytes, bytes], name: bytes) -> int | None:
+    """A length of up to 15 digits; what stands in a payload may claim anything."""
+    value = fields.get(name, b"")
+    return int(value) if value.isdigit() and len(value) <= 15 else None
+
+
 def read_record(text: bytes) -> tuple:
     """Fields of a record given from behind its magic on, and how far it reaches from there.
 
@@ -85,19 +91,19 @@ def read_record(text: bytes) -> tuple:
     """
     head, blank, payload = text.partition(b"\r\n\r\n")
     fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n") if b": " in line)
-    length = fields.get(b"Content-Length", b"")
-    if not blank or not length.isdigit():
+    length, full = _length(fields, b"Content-Length"), _length(fields, b"WARC-Payload-Length")
+    if not blank or length is None or full is None and fields.get(b"WARC-Type") == b"revisit":
         return 0, None, None, None, None, None
     ids = [fields.get(name, b"").decode("utf-8", "replace").removeprefix("<urn:page:").removesuffix(">") or None
            for name in (b"WARC-Record-ID", b"WARC-Refers-To")]
     kind, size, digest = fields.get(b"WARC-Type", b"").decode("utf-8", "replace"), None, None
     if kind == "revisit":
-        size = int(fields.get(b"WARC-Payload-Length", b"0"))
+        size = full
         digest = fields.get(b"WARC-Payload-Digest", b"").decode("utf-8", "replace").removeprefix("sha1:")
-    elif len(payload) >= int(length):
-        size = int(length)
+    elif len(payload) >= length:
+        size = length
         digest = base64.b32encode(hashlib.sha1(payload[:size]).digest()).decode()
-    return len(MAGIC) + len(head) + 4 + int(length) + 4, kind, *ids, size, digest
+    return len(MAGIC) + len(head) + 4 + length + 4, kind, *ids, size, digest
 
 
 def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
