@@ -96,6 +96,23 @@ def test_sql_explorer_guard(spark, tiny_dir):
             jobs.sql_explorer(spark, lines, bad)
 
 
+def test_sql_explorer_reads_its_view_only(spark, tiny_dir):
+    lines, path = order_lines(spark, tiny_dir), f"{tiny_dir}/txn_feed.parquet"
+    read_main_feed(spark, tiny_dir).createOrReplaceTempView("feed_rows")
+    for bad in (f"select * from parquet.`{path}`", f"select (select max(order_id) from parquet.`{path}`) from transactions",
+                "select * from feed_rows", "select 1 from transactions where order_id in (select order_id from feed_rows)",
+                "select * from transactions t join (with f as (select * from feed_rows) select * from f) using (order_id)",
+                "select exists (select 1 from (select (select count(*) from feed_rows)))",
+                "select reflect('java.lang.String', 'valueOf', 1)",
+                "select 1 from transactions order by java_method('java.lang.String', 'valueOf', 1)"):
+        with pytest.raises(jobs.QueryRejected):
+            jobs.sql_explorer(spark, lines, bad)
+    for good in ("select 'reflect' as word, n from (with a as (select count(*) as n from transactions) select * from a)",
+                 "select count(*) from transactions t where exists (select 1 from transactions u where u.line_id > t.line_id)",
+                 "select * from range(3), (values (1)) as v(x)"):
+        assert jobs.sql_explorer(spark, lines, good).collect()
+
+
 def test_explorer_project_bounds(spark, tiny_dir):
     lines = order_lines(spark, tiny_dir)
     got = jobs.explorer_project(lines, ["line_id", "region"], 10).collect()

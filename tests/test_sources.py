@@ -40,6 +40,15 @@ def test_upload_columns_are_detected_and_the_loser_keeps_its_text(spark):
     assert [r.accepted for r in spark.read.parquet(f"{out}/report").orderBy("position").collect()] == [True] * 4 + [False]
 
 
+def test_loser_that_bears_the_name_of_the_field_gets_another(spark):
+    out = tempfile.mkdtemp()
+    load_unknown_upload(upload(spark), {1: "Invoice", 2: "Order-Date", 3: "QTY", 4: "quantity", 5: "Line Total"}, FIELDS,
+                        f"{out}/table", f"{out}/report")
+    rows = spark.read.parquet(f"{out}/table").drop("order_date")
+    assert sorted(rows.columns) == ["order_id", "quantity", "quantity_2", "sales_amount"]
+    assert {str(v) for v in rows.where("order_id = 'A1'").first()} == {"A1", "2.0", "10", "10.0"}
+
+
 def test_upload_without_a_required_field_writes_no_table(spark):
     out = tempfile.mkdtemp()
     with pytest.raises(MappingError):

@@ -346,7 +346,34 @@ class QueryRejected(ValueError):
     """A statement given to the explorer is not a single read-only SELECT."""
 
 
-JAVA_FUNCTIONS = re.compile(r"\b(java_method|reflect|try_reflect)\b", re.IGNORECASE)
+# Relations that read no stored data: constants, number ranges and names defined in the statement.
+OWN_RELATIONS = ("OneRowRelation", "LocalRelation", "Range", "CTERelationRef")
+
+
+def _elements(sequence):
+    return (sequence.apply(i) for i in range(sequence.size()))
+
+
+def _check_expression(expression) -> None:
+    if expression.getClass().getSimpleName() == "CallMethodViaReflection":
+        raise QueryRejected("functions that call Java code are not allowed")
+    for part in _elements(expression.children()):
+        _check_expression(part)
+
+
+def _check_relations(plan, view: str) -> None:
+    """Reject an analysed plan that reads anything but ``view``, in subqueries too."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "View" and plan.isTempView() and plan.desc().identifier().table() == view:
+        return
+    # Inner children are the plans of subqueries.
+    below = [*_elements(plan.children()), *_elements(plan.innerChildren())]
+    if kind == "View" or not plan.children().size() and kind not in OWN_RELATIONS:
+        raise QueryRejected(f"only the view {view} can be read")
+    for expression in _elements(plan.expressions()):
+        _check_expression(expression)
+    for part in below:
+        _check_relations(part, view)
 
 
 def sql_explorer(spark: SparkSession, lines: DataFrame, statement: str) -> DataFrame:
@@ -354,19 +381,17 @@ def sql_explorer(spark: SparkSession, lines: DataFrame, statement: str) -> DataF
 
     Anything not starting with SELECT (WITH included, as the explorer has
     always done) is rejected, as are a second statement, functions that call
-    Java code, and other tables or files than those of the view.
+    Java code, and any other table, view or file, wherever in the statement it
+    stands. Names that the statement defines itself may be used.
     """
     if not statement.strip().lower().startswith("select"):
         raise QueryRejected("only SELECT statements are allowed")
-    if JAVA_FUNCTIONS.search(statement):
-        raise QueryRejected("functions that call Java code are not allowed")
     lines.createOrReplaceTempView("transactions")
     try:
         found = spark.sql(statement)
     except ParseException as exc:
         raise QueryRejected("this is not one valid SELECT statement") from exc
-    if not set(found.inputFiles()) <= set(lines.inputFiles()):
-        raise QueryRejected("only the view transactions can be read")
+    _check_relations(found._jdf.queryExecution().analyzed(), "transactions")
     return found
 
 
@@ -488,8 +513,8 @@ def run_approx_monthly_customers(spark: SparkSession, base_dir: str) -> DataFram
 LINE_KEY = ("order_id", "line_no")
 
 
-def latest_lines(*tables: DataFrame) -> DataFrame:
-    """Merge cleaned line tables into one row per (order_id, line_no): newest ingested_at
+def latest_lines(*tables: DataFrame, key: tuple[str, ...] = LINE_KEY) -> DataFrame:
+    """Merge cleaned line tables into one row per (order_id, line_no), or another ``key``: newest ingested_at
     wins; among rows sharing it, the greatest when columns are compared as text in table
     order (nulls lowest). Rows without a key are left out. Order of inputs does not matter,
     and merging the result again changes nothing.
@@ -509,7 +534,7 @@ def latest_lines(*tables: DataFrame) -> DataFrame:
         F.col("ingested_at").alias("_t"),
         *[F.col(c).cast("string").alias(f"_k{i}") for i, c in enumerate(cols)],
     )
-    best = keyed.groupBy(*LINE_KEY).agg(F.max(rank).alias("_best"))
+    best = keyed.groupBy(*key).agg(F.max(rank).alias("_best"))
     # The text of a number or a zone-less time reads back as the same value.
     return best.select(*[F.col(f"_best._k{i}").cast(union.schema[c].dataType).alias(c) for i, c in enumerate(cols)])
 

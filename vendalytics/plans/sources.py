@@ -7,6 +7,7 @@ legacy export has a confirmed but faulty mapping, which is corrected first.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,16 @@ LINE_TYPES = dict.fromkeys(clean.NUMERIC_FIELDS, "double") | dict.fromkeys(clean
 
 
 def clean_mapped(raw: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Drop exact repeats, rename mapped columns to their fields and clean those; other columns keep their text."""
-    named = apply_mapping(clean.drop_exact_repeats(raw), mapping)
+    """Drop exact repeats, rename mapped columns to their fields and clean those; other columns keep their text.
+
+    Another column that already bears the name of a field gets the next free name.
+    """
+    taken, aside = {*raw.columns, *mapping.values()}, {}
+    for column in raw.columns:
+        if column in mapping.values() and column not in mapping:
+            aside[column] = next(name for n in count(2) if (name := f"{column}_{n}") not in taken)
+            taken.add(aside[column])
+    named = apply_mapping(clean.drop_exact_repeats(raw).withColumnsRenamed(aside), mapping)
     cleaned, fields = clean.clean_exprs(named), set(mapping.values())
     return named.select(*[(cleaned[c] if c in fields else F.col(c)).alias(c) for c in named.columns])
 
