@@ -13,6 +13,7 @@ small side.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -165,7 +166,7 @@ def _exact_score(r2: Column, n: Column) -> Column:
 
 
 def _measure_scores(table: DataFrame, measure: str, reverse: bool, bounds: list) -> DataFrame:
-    """Per distinct value of ``measure``: its score over lines (customers weighted by lines)."""
+    """The greatest value of ``measure`` with each score over lines (customers weighted by lines): five rows at most."""
     vw = value_weights(table, measure, "line_weight")
     ranked = with_weight_before(vw, measure, "weight", bounds)
     stats = vw.agg(
@@ -180,7 +181,8 @@ def _measure_scores(table: DataFrame, measure: str, reverse: bool, bounds: list)
         .when(F.col("_distinct") < 2, F.lit(3))
         .otherwise(_exact_score(r2, F.col("_n")))
     )
-    return ranked.crossJoin(F.broadcast(stats)).select(measure, score.alias(f"{measure}_score"))
+    return ranked.crossJoin(F.broadcast(stats)).groupBy(score.alias("score")).agg(F.max(measure).cast("double").alias("up_to")).select(
+        F.lit(measure).alias("measure"), "score", "up_to")
 
 
 def segment_band(score: Column) -> Column:
@@ -203,19 +205,12 @@ def rfm_score_table(table: DataFrame) -> DataFrame:
     """
     # One pass over the customers gives the value ranges of all three measures.
     bounds = range_boundaries_of(table, list(RFM_FEATURES))
-    rec = _measure_scores(table, "recency_days", True, bounds["recency_days"]).withColumnRenamed(
-        "recency_days_score", "recency_score"
-    )
-    fre = _measure_scores(table, "frequency", False, bounds["frequency"])
-    mon = _measure_scores(table, "monetary", False, bounds["monetary"])
-    # One row per distinct value: recency and frequency, where a value can be
-    # shared by many customers, have few distinct values, and adaptive
-    # execution broadcasts such a table once it has measured its size.
-    scored = (
-        table.join(rec, "recency_days", "left")
-        .join(fre, "frequency", "left")
-        .join(mon, "monetary", "left")
-    )
+    cuts = reduce(DataFrame.union, [_measure_scores(table, m, m == "recency_days", bounds[m]) for m in RFM_FEATURES])
+    # Scores rise or fall with the value, so few bounds decide them.
+    scores = {m: F.lit(None).cast("int") for m in RFM_FEATURES}
+    for cut in sorted(cuts.collect(), key=lambda c: c.up_to, reverse=True):
+        scores[cut.measure] = F.when(F.col(cut.measure) <= cut.up_to, F.lit(cut.score).cast("int")).otherwise(scores[cut.measure])
+    scored = table.withColumns({name: scores[m] for name, m in zip(RFM_SCORE_COLUMNS, RFM_FEATURES)})
     total = F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")
     return scored.select(
         "customer_id",

@@ -54,20 +54,16 @@ def featured_transactions(cleaned: DataFrame) -> tuple[DataFrame, list[tuple[str
     if has_sales:
         out = step("features", "order_value", out, features.add_order_value_flag(out))
     if has_sales and {"customer_id", "order_date"} <= cols:
-        cust = stage_table(features.customer_feature_table(base), "customer-features")
-        out = step("features", "customer", out,
-                   features.attach_by_key(out, cust, "customer_id", features.CUSTOMER_FEATURES,
-                                           "customer_order_count"))
-        rfm_customers = stage_table(features.rfm_customer_table(base), "rfm-customers")
-        scores = features.rfm_score_table(rfm_customers)
-        rfm_cols = features.RFM_FEATURES + features.RFM_SCORE_COLUMNS
-        with_rfm = features.attach_by_key(
-            out, scores, "customer_id", rfm_cols, "line_weight",
-            weights=rfm_customers.select("customer_id", "line_weight"),
-        ).withColumn(
-            "rfm_segment", F.coalesce("rfm_segment", F.lit("Insufficient Data"))
-        )
-        out = step("features", "rfm", out, with_rfm)
+        # Both feature sets of a customer are joined first, so the lines are matched with customers once.
+        rfm_columns = features.RFM_FEATURES + features.RFM_SCORE_COLUMNS
+        scores = features.rfm_score_table(stage_table(features.rfm_customer_table(base), "rfm-customers"))
+        customer_table = stage_table(features.customer_feature_table(base).join(
+            scores.select("customer_id", *rfm_columns), "customer_id", "left"), "customer-features")
+        joined = features.attach_by_key(
+            out, customer_table, "customer_id", features.CUSTOMER_FEATURES + rfm_columns, "customer_order_count",
+        ).withColumn("rfm_segment", F.coalesce("rfm_segment", F.lit("Insufficient Data")))
+        out = step("features", "customer", out, joined.select(*out.columns, *features.CUSTOMER_FEATURES))
+        out = step("features", "rfm", out, joined)
     else:
         report += [("features", "customer", "skipped", []), ("features", "rfm", "skipped", [])]
     if has_sales and "product_id" in cols:

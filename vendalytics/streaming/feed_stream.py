@@ -12,7 +12,9 @@
 
 Exact repeated raw rows are dropped across the whole stream, however late a
 file is delivered: no watermark applies, as it would drop the rows of late
-files. The keys of all rows stay in the state store, which is on disk.
+files. The daily revenue keeps row hashes by arrival day and reads only the days
+that a batch holds; the other two keep the keys of all rows in the state store,
+which is on disk.
 """
 
 from __future__ import annotations
@@ -42,6 +44,27 @@ def drop_repeats_in_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(stream.columns)
 
 
+def new_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch had, however late they are delivered.
+
+    Exact repeats share their arrival time. So each row leaves a 128-bit hash with
+    its arrival day, and a batch is compared only with the days it holds: folders by
+    month and the day's bounds in each file keep the others from being read.
+    """
+    spark = batch.sparkSession
+    day = F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none"))
+    hashed = batch.dropDuplicates().withColumns({
+        "h1": F.xxhash64(*batch.columns), "h2": F.xxhash64(F.lit(1), *batch.columns), "day": day, "month": F.substring(day, 1, 7)})
+    hashed.select("h1", "h2", "day", "month").write.mode("overwrite").partitionBy("month").parquet(f"{seen_dir}/batch_id={batch_id}")
+    if batch_id == 0:
+        return hashed.select(*batch.columns)
+    # A batch holds few arrival days.
+    days = [r.day for r in hashed.select("day").distinct().collect()]
+    seen = spark.read.schema("h1 long, h2 long, day string, batch_id long, month string").parquet(seen_dir).where(
+        (F.col("batch_id") < batch_id) & F.col("month").isin(sorted({d[:7] for d in days})) & F.col("day").isin(days))
+    return hashed.join(seen.select("h1", "h2"), ["h1", "h2"], "left_anti").select(*batch.columns)
+
+
 def cleaned_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return clean_values(drop_repeats_in_stream(read_feed_stream(spark, source_dir, max_files_per_trigger)))
 
@@ -249,10 +272,11 @@ def stream_daily_revenue(
     state_partitions: int | None = None,
 ):
     """Start the daily-revenue stream; read the result with :func:`daily_revenue`."""
-    stream = cleaned_stream(spark, source_dir, max_files_per_trigger)
+    stream = read_feed_stream(spark, source_dir, max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        daily_revenue_batch(spark, batch, batch_id, output_dir, late_days)
+        cleaned = clean_values(new_rows(batch, batch_id, f"{output_dir}/_seen"))
+        daily_revenue_batch(spark, cleaned, batch_id, output_dir, late_days)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(process)
     return _start(spark, _trigger(writer, available_now), state_partitions)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vendalytics.operators.aggregates import sum_or_zero
 from vendalytics.operators.clean import clean_values
 from vendalytics.plans.jobs import LINE_KEY, latest_lines
-from vendalytics.streaming.feed_stream import line_revenue, read_feed_stream
+from vendalytics.streaming.feed_stream import line_revenue, new_rows, read_feed_stream
 
 SESSION_GAP = timedelta(days=7)
 STUCK_AFTER = timedelta(hours=168)
@@ -29,27 +29,6 @@ def _start(spark: SparkSession, source_dir: str, checkpoint_location: str, proce
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")).start()
 
 
-def new_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """The distinct rows of a batch that no earlier batch had, however late they are delivered.
-
-    Exact repeats share their arrival time. So each row leaves a 128-bit hash with
-    its arrival day, and a batch is compared only with the days it holds: folders by
-    month and the day's bounds in each file keep the others from being read.
-    """
-    spark = batch.sparkSession
-    day = F.coalesce(F.to_date("ingested_at").cast("string"), F.lit("none"))
-    hashed = batch.dropDuplicates().withColumns({
-        "h1": F.xxhash64(*batch.columns), "h2": F.xxhash64(F.lit(1), *batch.columns), "day": day, "month": F.substring(day, 1, 7)})
-    hashed.select("h1", "h2", "day", "month").write.mode("overwrite").partitionBy("month").parquet(f"{seen_dir}/batch_id={batch_id}")
-    if batch_id == 0:
-        return hashed.select(*batch.columns)
-    # A batch holds few arrival days.
-    days = [r.day for r in hashed.select("day").distinct().collect()]
-    seen = spark.read.schema("h1 long, h2 long, day string, batch_id long, month string").parquet(seen_dir).where(
-        (F.col("batch_id") < batch_id) & F.col("month").isin(sorted({d[:7] for d in days})) & F.col("day").isin(days))
-    return hashed.join(seen.select("h1", "h2"), ["h1", "h2"], "left_anti").select(*batch.columns)
-
-
 # --- buying sessions ------------------------------------------------------------------------
 
 SESSION_PARTS = ("customer_id string, day date, order_id string, first timestamp_ntz, last timestamp_ntz, lines long, "
