@@ -13,7 +13,6 @@ from vendalytics.functions.measures import (
     discount_amount,
     line_profit,
     net_sales,
-    pick_column,
     with_line_measures,
 )
 
@@ -29,7 +28,6 @@ __all__ = [
     "normalize_label",
     "parse_date",
     "parse_number",
-    "pick_column",
     "title_case",
     "trim_ws",
     "with_line_measures",

@@ -7,23 +7,9 @@ is revenue less the line's cost (cost is a line total, not per unit).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Which column stands for "sales" when several exist, best first.
-SALES_PRECEDENCE = ("net_sales", "sales_amount")
-
-
-def pick_column(columns: Iterable[str], precedence: Sequence[str]) -> str | None:
-    """First name of ``precedence`` present in ``columns``, else None."""
-    present = set(columns)
-    for name in precedence:
-        if name in present:
-            return name
-    return None
-
 
 def _valid_discount(discount: Column) -> Column:
     return discount.between(0, 100)

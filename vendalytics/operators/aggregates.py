@@ -41,11 +41,6 @@ def with_share_of_total(
     return joined.withColumn(share, F.coalesce(pct, F.lit(0.0))).drop(total_alias)
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """First ``k`` rows of ``df`` in ``order``; the order must end with a unique key."""
-    return df.orderBy(*order).limit(k)
-
-
 def safe_ratio(num: Column, den: Column) -> Column:
     """num / den as double; null when den is 0 or null."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
