@@ -19,23 +19,29 @@ from vendalytics.sources.tables import read_table
 
 # Stands after the last word of every text; no word is empty.
 END = b""
-# Tokens whose counts every worker holds. Those of rarer tokens are joined.
+# Tokens whose counts every worker holds, or all with vectors of their own if those are more.
+# The counts of rarer tokens are joined.
 HEAD_TOKENS = 200_000
 # The model predicts symbols: the most frequent tokens, and for all others the
 # class that their last bytes fall into. Inside a class, tokens go by their counts.
-FREQUENT = 1024
+# The tokens with vectors of their own grow with the root of the vocabulary: this many
+# times the root, so 25,000 for ten million distinct tokens.
+OWN_VECTORS = 8
+# Of the tokens before a word, the most frequent count as themselves, others by their class.
+CONTEXT_TOKENS = 1024
 ENDINGS = 512
 ENDING_BYTES = 3
 DIMENSIONS = 16
 # Each round trains on its share of the texts, in every task from the same
 # parameters, and then takes the average.
 ROUNDS = 3
-POSITIONS_PER_STEP = 1024
-NOISE_SAMPLES = 64
+POSITIONS_PER_STEP = 512
+NOISE_SAMPLES = 256
 # Steps shrink with the root of the squared gradients met so far, starting from this sum.
-LEARNING_RATE = 0.05
+LEARNING_RATE = 0.07
 SLOPE_START = 1.0
 MAX_PENDING_TOKENS = 500_000
+SYMBOLS_PER_STEP = 8192
 
 
 def tokens(text: bytes | None) -> list[bytes]:
@@ -63,14 +69,20 @@ def ending(token: bytes) -> int:
 
 @dataclass
 class TokenTable:
-    """Corpus counts: totals, the frequent tokens with their symbols, and the classes of the others."""
+    """Corpus counts: totals, the frequent tokens with their symbols, and the classes of the others.
+
+    Symbols below ``own`` are tokens, the others classes. ``contexts`` holds what
+    each symbol counts as when it stands before a word.
+    """
 
     total: int
     distinct: int
+    own: int
     index: dict[bytes, int]
     counts: np.ndarray
     symbols: np.ndarray
     symbol_counts: np.ndarray
+    contexts: np.ndarray
     class_sizes: np.ndarray
 
     def symbols_of(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +90,7 @@ class TokenTable:
         at = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
         symbols = self.symbols[at]
         for i in np.flatnonzero(at < 0).tolist():
-            symbols[i] = FREQUENT + ending(words[i])
+            symbols[i] = self.own + ending(words[i])
         return symbols, at
 
 
@@ -89,44 +101,56 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 
 def token_table(vocabulary: DataFrame) -> TokenTable:
-    """Bring the head of the vocabulary (at most ``HEAD_TOKENS`` rows) and class sums to the driver."""
+    """Bring the head of the vocabulary and class sums to the driver.
+
+    The head has at most ``HEAD_TOKENS`` rows, or as many as have vectors of their own.
+    """
     level = F.floor(F.log2("n") * 16)
     levels = vocabulary.groupBy(level.alias("level")).agg(F.count("*").alias("tokens"), F.sum("n").alias("n")).collect()
     levels.sort(key=lambda r: -r["level"])
+    distinct_tokens = sum(r["tokens"] for r in levels)
+    own = max(CONTEXT_TOKENS, int(OWN_VECTORS * distinct_tokens ** 0.5))
     lowest, held = float("inf"), 0
     for row in levels:
         held += row["tokens"]
-        if held > HEAD_TOKENS:
+        if held > max(HEAD_TOKENS, own):
             break
         lowest = row["level"]
     head = sorted(((r["n"], bytes(r["token"])) for r in vocabulary.where(level >= lowest).collect()), reverse=True)
-    frequent = [t for _, t in head[:FREQUENT]]
+    own = max(CONTEXT_TOKENS, min(own, len(head)))
+    frequent = [t for _, t in head[:own]]
     of_class = F.crc32(F.substring("token", -ENDING_BYTES, ENDING_BYTES)) % ENDINGS
     classes = vocabulary.groupBy(of_class.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("tokens")).collect()
     counts, distinct = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
     for row in classes:
         counts[row["class"]], distinct[row["class"]] = row["n"], row["tokens"]
-    for n, token in head[:FREQUENT]:
+    for n, token in head[:own]:
         counts[ending(token)] -= n
         distinct[ending(token)] -= 1
-    ranks = np.zeros(FREQUENT, np.int64)
-    ranks[:len(frequent)] = [n for n, _ in head[:FREQUENT]]
-    symbols = [i if i < FREQUENT else FREQUENT + ending(t) for i, (_, t) in enumerate(head)]
+    ranks = np.zeros(own, np.int64)
+    ranks[:len(frequent)] = [n for n, _ in head[:own]]
+    symbols = [i if i < own else own + ending(t) for i, (_, t) in enumerate(head)]
+    contexts = np.concatenate((np.arange(own), CONTEXT_TOKENS + np.arange(ENDINGS)))
+    contexts[CONTEXT_TOKENS:len(frequent)] = [CONTEXT_TOKENS + ending(t) for t in frequent[CONTEXT_TOKENS:]]
     return TokenTable(
-        total=sum(r["n"] for r in levels), distinct=sum(r["tokens"] for r in levels),
+        total=sum(r["n"] for r in levels), distinct=distinct_tokens, own=own,
         index={t: i for i, (_, t) in enumerate(head)},
         counts=np.array([*(n for n, _ in head), 0]), symbols=np.array([*symbols, 0]),
-        symbol_counts=np.concatenate((ranks, counts)), class_sizes=counts + distinct + 1)
+        symbol_counts=np.concatenate((ranks, counts)), contexts=contexts, class_sizes=counts + distinct + 1)
 
 
 class LogBilinear:
-    """log p(w | u, v) is proportional to b[w] + (c0 * Q[u] + c1 * Q[v]) . R[w], for the two symbols before w."""
+    """log p(w | u, v) is proportional to b[w] + (c0 * Q[v] + c1 * Q[u]) . R[w], for the two symbols u, v before w.
 
-    def __init__(self, symbol_counts: np.ndarray, parameters: np.ndarray | None = None):
-        self.size = len(symbol_counts)
+    Q has a row for each context, that is what a symbol counts as before a word.
+    """
+
+    def __init__(self, symbol_counts: np.ndarray, contexts: np.ndarray, parameters: np.ndarray | None = None):
+        self.size, self.context_of = len(symbol_counts), contexts
         self.noise = (symbol_counts + 1) / (symbol_counts + 1).sum()
         if parameters is None:
-            parameters = np.random.default_rng(1).normal(0, 0.1, (2 * self.size + 2, DIMENSIONS + 1))
+            rows = self.size + int(contexts.max()) + 3
+            parameters = np.random.default_rng(1).normal(0, 0.1, (rows, DIMENSIONS + 1))
             parameters[:self.size, -1] = np.log(self.noise)
             parameters[-2:] = 1
         # Rows: R with b as last column, Q, then the position weights c0 and c1.
@@ -134,7 +158,7 @@ class LogBilinear:
 
     def parts(self) -> tuple[np.ndarray, ...]:
         p, n = self.parameters, self.size
-        return p[:n, :-1], p[:n, -1], p[n:2 * n, :-1], p[-2:, :-1]
+        return p[:n, :-1], p[:n, -1], p[n:-2, :-1], p[-2:, :-1]
 
     def train(self, sequences: Iterator[np.ndarray]) -> int:
         """One pass of noise-contrastive estimation over symbol sequences; returns the positions seen."""
@@ -153,6 +177,7 @@ class LogBilinear:
                 LEARNING_RATE * gradient / np.sqrt(slopes[unique])[:, None])
 
         for before2, before1, target in _positions(sequences):
+            before2, before1 = self.context_of[before2], self.context_of[before1]
             noise = np.minimum(np.searchsorted(cumulative, random.random(NOISE_SAMPLES)), self.size - 1)
             q1, q2 = contexts[before1], contexts[before2]
             query = weights[0] * q1 + weights[1] * q2
@@ -164,21 +189,34 @@ class LogBilinear:
             climb(0, np.concatenate((target, noise)), np.concatenate((
                 np.column_stack((up[:, None] * query, up)), np.column_stack((down.T @ query, down.sum(axis=0))))))
             climb(self.size, np.concatenate((before1, before2)), np.concatenate((weights[0] * back, weights[1] * back)))
-            climb(2 * self.size, np.arange(2), np.stack(((back * q1).mean(axis=0), (back * q2).mean(axis=0))))
+            climb(len(self.parameters) - 2, np.arange(2), np.stack(((back * q1).mean(axis=0), (back * q2).mean(axis=0))))
             seen += len(target)
         return seen
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """What each of the two symbols before adds to the score of each symbol, and the log of the sum over all symbols.
+    def log_sums(self) -> np.ndarray:
+        """Log of the sum over all symbols of their unnormalised probabilities, for each pair of contexts (v, u).
 
-        The sum over w of exp(b[w] + near[v, w] + far[u, w]) is one matrix product for all pairs (v, u).
+        The sum over w of exp(b[w] + near[v, w] + far[u, w]) is one matrix product for
+        all pairs, taken over a bounded number of symbols at a time.
         """
         ends, bias, contexts, weights = self.parts()
-        near = (contexts * weights[0]) @ ends.T + bias
-        far = (contexts * weights[1]) @ ends.T
-        top_near, top_far = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
-        total = np.log(np.exp(near - top_near) @ np.exp(far - top_far).T) + top_near + top_far.T
-        return near, far, total
+        total = np.full((len(contexts),) * 2, -np.inf, np.float32)
+        for i in range(0, self.size, SYMBOLS_PER_STEP):
+            some = slice(i, i + SYMBOLS_PER_STEP)
+            near = (contexts * weights[0]) @ ends[some].T + bias[some]
+            far = (contexts * weights[1]) @ ends[some].T
+            top_near, top_far = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
+            sums = np.log(np.exp(near - top_near) @ np.exp(far - top_far).T) + top_near + top_far.T
+            total = np.logaddexp(total, sums)
+        return total
+
+    def log_probabilities(self, symbols: np.ndarray, log_sums: np.ndarray) -> np.ndarray:
+        """Natural log probability of every symbol of one text, given those before it."""
+        ends, bias, contexts, weights = self.parts()
+        before = self.context_of[np.concatenate((symbols[-1:], symbols[-1:], symbols[:-1]))]
+        v, u = before[1:], before[:-1]
+        query = weights[0] * contexts[v] + weights[1] * contexts[u]
+        return np.einsum("bd,bd->b", query, ends[symbols]) + bias[symbols] - log_sums[v, u]
 
 
 def _positions(sequences: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
@@ -196,46 +234,48 @@ def _positions(sequences: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 
 def _train(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     table, parameters = shared.value
-    model = LogBilinear(table.symbol_counts, parameters)
+    model = LogBilinear(table.symbol_counts, table.contexts, parameters)
     texts = (text for batch in steps(batches) for text in utf8(batch.column(0)))
     seen = model.train(table.symbols_of(tokens(text))[0] for text in texts)
+    changed = np.flatnonzero((model.parameters != parameters).any(axis=1))
     if seen:
-        values = model.parameters.astype(np.float64) * seen
-        yield record_batch(row=np.arange(len(values)), seen=np.full(len(values), float(seen)),
+        values = model.parameters[changed].astype(np.float64) * seen
+        yield record_batch(row=changed, seen=np.full(len(values), float(seen)),
                            **{f"v{i}": v for i, v in enumerate(values.T.copy())})
 
 
 def train_model(texts: DataFrame, table: TokenTable) -> LogBilinear:
-    """Train on all texts (columns text and share, the latter 0 to ``ROUNDS`` - 1)."""
+    """Train on all texts (columns text and share, the latter 0 to ``ROUNDS`` - 1).
+
+    Each row of the parameters becomes its average over the tasks that changed it.
+    """
     names, context = [f"v{i}" for i in range(DIMENSIONS + 1)], texts.sparkSession.sparkContext
-    model = LogBilinear(table.symbol_counts)
+    model = LogBilinear(table.symbol_counts, table.contexts)
     for i in range(ROUNDS):
         shared = context.broadcast((table, model.parameters))
         rows = texts.where(F.col("share") == i).select("text").mapInArrow(
             lambda b, shared=shared: _train(b, shared), "row long, seen double, " + ", ".join(f"{n} double" for n in names)
-        ).groupBy("row").agg(*[(F.sum(n) / F.sum("seen")).alias(n) for n in names]).orderBy("row").collect()
+        ).groupBy("row").agg(*[(F.sum(n) / F.sum("seen")).alias(n) for n in names]).collect()
         if rows:
-            model = LogBilinear(table.symbol_counts, np.array([r[1:] for r in rows]))
+            model.parameters[[r.row for r in rows]] = np.array([r[1:] for r in rows])
     return model
 
 
 def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
     """Scores without the counts of tokens outside the head, which come back as lists."""
-    table, (near, far, total) = shared.value
+    table, model, log_sums = shared.value
     log_counts = np.log10(table.counts + 1.0)
     for batch in steps(batches):
         rows, rare, times = [], [], []
         for text in utf8(batch.column(0)):
             words = tokens(text)
             symbols, at = table.symbols_of(words)
-            before = np.concatenate(([symbols[-1]] * 2, symbols))
-            u, v = before[:-2], before[1:-1]
-            model = (near[v, symbols] + far[u, symbols] - total[v, u]).sum(dtype=np.float64) / np.log(10)
-            classed = symbols[symbols >= FREQUENT] - FREQUENT
+            log_p = model.log_probabilities(symbols, log_sums).sum(dtype=np.float64) / np.log(10)
+            classed = symbols[symbols >= table.own] - table.own
             known = at >= 0
             counts = Counter([words[i] for i in np.flatnonzero(~known).tolist()])
             rows.append((len(words), int(known.sum()), log_counts[at[known]].sum(),
-                         model + log_counts[at[known & (symbols >= FREQUENT)]].sum()
+                         log_p + log_counts[at[known & (symbols >= table.own)]].sum()
                          - np.log10(table.class_sizes[classed]).sum()))
             rare.append(list(counts))
             times.append(list(counts.values()))
@@ -260,7 +300,7 @@ def score_texts(docs: DataFrame, in_training: Column, text_col: str = "text", ca
     vocabulary = count_tokens(training)
     table = token_table(vocabulary)
     model = train_model(training.withColumn("share", F.pmod(F.xxhash64("text"), F.lit(ROUNDS))), table)
-    shared = docs.sparkSession.sparkContext.broadcast((table, model.tables()))
+    shared = docs.sparkSession.sparkContext.broadcast((table, model, model.log_sums()))
     rows = docs.select(F.col(text_col).alias("text"), F.struct(*carry).alias("rest"))
     scored = stage_table(rows.mapInArrow(
         lambda b: _score(b, shared), "n_tokens long, n_known long, base double, model double, rare array<binary>, "
