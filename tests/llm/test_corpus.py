@@ -43,6 +43,8 @@ def test_close_fingerprints_are_all_connected(spark):
         for _ in range(4):
             x = int(x) ^ (1 << int(random_.integers(64))) ^ (1 << int(random_.integers(64)))
             prints.add(x)
+    # All two bits or fewer apart, so that they share large buckets.
+    prints |= {int(base[30]) ^ (1 << b) for b in range(64)}
     signed = np.array(sorted(prints), np.uint64).view(np.int64).tolist()
     links = {(r.a, r.b) for r in simhash.close_fingerprints(
         spark.createDataFrame([(x,) for x in signed], "simhash long")).collect()}
@@ -182,7 +184,9 @@ def test_texts_of_small_sources_are_judged_by_their_language(spark):
 
 
 def test_model_probabilities_sum_to_one():
-    model = scoring.LogBilinear(np.arange(50))
+    # Symbols from 40 on count as one of ten classes when they stand before a word.
+    model = scoring.LogBilinear(np.arange(50), np.minimum(np.arange(50), 40 + np.arange(50) % 10))
     model.train(iter([np.random.default_rng(1).integers(0, 50, 3000)]))
-    near, far, total = model.tables()
-    assert np.exp(near[3] + far[7] - total[3, 7]).sum() == pytest.approx(1, abs=1e-4)
+    log_sums = model.log_sums()
+    last = [model.log_probabilities(np.array([7, 3, w, 5]), log_sums)[2] for w in range(50)]
+    assert np.exp(last).sum() == pytest.approx(1, abs=1e-4)

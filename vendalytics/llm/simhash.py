@@ -22,6 +22,8 @@ SHINGLES_PER_STEP = 100_000
 
 # The binary Golay code of length 23: 12 data bits, 11 check bits, corrects 3 errors.
 GOLAY_POLYNOMIAL = 0b101011100011
+# Buckets of one key with more fingerprints than this are split by the words one bit away.
+BUCKET_ROWS = 16
 # A 64-bit fingerprint as (shift, width) of three segments, each at most 23 bits.
 SEGMENTS = ((42, 22), (21, 21), (0, 21))
 
@@ -113,24 +115,29 @@ def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def close_fingerprints(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all fingerprints (column simhash, distinct) at two or fewer differing bits.
 
-    Fingerprints that share a Golay key with another one are candidates. The
-    exact check then joins candidates on every word at most one bit away:
-    two fingerprints have such a word in common exactly if they differ in two
-    bits or fewer. At most 65 fingerprints meet at one word, so large groups
-    of near copies never become all their pairs.
+    Fingerprints at that distance share a Golay key, so links are looked for in each
+    key's bucket only. Small buckets, nearly all, are compared directly. In larger
+    ones every fingerprint goes to each word at most one bit away from it: two of
+    them meet at a word exactly if they differ in two bits or fewer. At most 65
+    meet at one word, so large groups of near copies never become all their pairs.
     """
     keys = prints.select("simhash").mapInArrow(_key_batches, "simhash long, key long")
-    shared = keys.groupBy("key").agg(F.min("simhash").alias("low"), F.max("simhash").alias("high")).where(
-        "low <> high").select("key")
-    candidates = keys.join(shared, "key", "left_semi").select("simhash").distinct()
+    sizes = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    buckets = stage_table(keys.join(sizes, "key"), "simhash-buckets")
+    near = F.expr("flatten(transform(near, a -> transform("
+                  "filter(near, b -> b < a and bit_count(a ^ b) <= 2), b -> struct(a as a, b as b))))")
+    small = (buckets.where(F.col("size") <= BUCKET_ROWS).groupBy("key").agg(F.collect_list("simhash").alias("near"))
+             .select(F.explode(near).alias("link")).select("link.a", "link.b"))
     middles = F.expr("concat(array(simhash), transform(sequence(0, 63), i -> simhash ^ shiftleft(1L, i)))")
-    return (
-        candidates.select("simhash", F.explode(middles).alias("middle"))
+    large = (
+        buckets.where(F.col("size") > BUCKET_ROWS).select("simhash").distinct()
+        .select("simhash", F.explode(middles).alias("middle"))
         .groupBy("middle").agg(F.collect_set("simhash").alias("near"))
         .where(F.size("near") > 1)
         .select(F.explode("near").alias("a"), F.array_min("near").alias("b"))
-        .where("a <> b").distinct()
+        .where("a <> b")
     )
+    return small.union(large).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
