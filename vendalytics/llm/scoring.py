@@ -169,9 +169,9 @@ class LogBilinear:
         def climb(first: int, rows: np.ndarray, gradient: np.ndarray) -> None:
             """Add up gradients of equal rows and step with a rate that falls for often-met rows."""
             order = np.argsort(rows, kind="stable")
-            unique, at = np.unique(rows[order], return_index=True)
-            gradient = np.add.reduceat(gradient[order], at)
-            unique = unique + first
+            rows = rows[order]
+            at = np.flatnonzero(np.diff(rows, prepend=-1))
+            gradient, unique = np.add.reduceat(gradient[order], at), rows[at] + first
             slopes[unique] += np.square(gradient).mean(axis=1)
             self.parameters[unique, :gradient.shape[1]] += (
                 LEARNING_RATE * gradient / np.sqrt(slopes[unique])[:, None])
@@ -182,9 +182,12 @@ class LogBilinear:
             q1, q2 = contexts[before1], contexts[before2]
             query = weights[0] * q1 + weights[1] * q2
             real = bias[target] + np.einsum("bd,bd->b", query, ends[target]) - log_noise[target]
-            false = bias[noise] + query @ ends[noise].T - log_noise[noise]
-            up = 1 / (1 + np.exp(np.clip(real, -30, 30)))
-            down = -1 / (1 + np.exp(np.clip(-false, -30, 30)))
+            false = query @ ends[noise].T
+            false += bias[noise] - log_noise[noise]
+            # Logistic functions of -real and of false, by the hyperbolic tangent of half the value.
+            up, down = 0.5 - 0.5 * np.tanh(0.5 * real), np.tanh(np.multiply(false, 0.5, out=false), out=false)
+            down *= -0.5
+            down -= 0.5
             back = up[:, None] * ends[target] + down @ ends[noise]
             climb(0, np.concatenate((target, noise)), np.concatenate((
                 np.column_stack((up[:, None] * query, up)), np.column_stack((down.T @ query, down.sum(axis=0))))))
