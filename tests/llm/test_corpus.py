@@ -66,6 +66,22 @@ def test_close_fingerprints_are_all_connected(spark):
     assert groups(links) == groups(wanted) and wanted
 
 
+def test_near_duplicates_are_joined_without_broadcasts(spark, monkeypatch):
+    """Keys are many times the size that Spark estimates from the fingerprints' files."""
+    plans, stage = [], simhash.stage_table
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stage(df, name)
+
+    monkeypatch.setattr(simhash, "stage_table", kept)
+    monkeypatch.setattr("vendalytics.llm.components.stage_table", kept)
+    rows = simhash.drop_near_duplicates(docs(spark, [(1, words(1, 40)), (2, words(1, 40)), (3, words(2, 40))]))
+    kept(rows, "kept")
+    assert sorted(r.doc_id for r in rows.collect()) == [1, 3]
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
+
+
 def test_vocabulary_round_trip_matches_the_tokenizers_library(spark):
     from tokenizers import Tokenizer
 
