@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from vendalytics.plans import jobs
 from vendalytics.plans.common import order_lines
@@ -156,6 +157,21 @@ def test_latest_lines_order_independent_and_idempotent(spark, tiny_dir):
     cleaned.unpersist()
 
 
+def test_merged_lines_of_a_task_share_a_bucket(spark):
+    rows = spark.range(2000).selectExpr("cast(id % 700 as string) order_id", "cast(id % 3 as string) line_no",
+                                        "timestamp_ntz'2024-05-01 10:00:00' ingested_at", "cast(id as double) quantity")
+    settings = {"spark.sql.shuffle.partitions": str(jobs.LINE_BUCKETS), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        placed = jobs.latest_lines(rows).select(F.spark_partition_id().alias("task"), jobs.line_bucket().alias("bucket")).distinct().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(placed) == len({r.task for r in placed}) == len({r.bucket for r in placed}) > 1
+
+
 def test_latest_lines_newest_wins_then_text_order(spark):
     # Made-up re-sent line versions: a later arrival wins; on equal arrival the greater text row wins.
     rows = [
