@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from vendalytics.operators.clean import count_copies
 from vendalytics.operators.validate import duplicate_counts
 from vendalytics.plans.feed import MAIN_FEED_SCHEMA
 from vendalytics.streaming import feed_stream
@@ -31,6 +32,12 @@ def test_repeats_are_counted_without_moving_whole_rows(spark):
     assert "hashpartitioning(h1" in plan and "hashpartitioning(order_id" not in plan
 
 
+def test_copies_are_counted_by_more_tasks_than_one(spark):
+    copies = count_copies(feed(spark, [FIRST, MOVED, REPEATED, REPEATED]))
+    assert copies.rdd.getNumPartitions() > spark.sparkContext.defaultParallelism
+    assert sorted(r.n for r in copies.collect()) == [1, 1, 2]
+
+
 def test_values_in_other_columns_are_no_repeats_of_earlier_batches(spark):
     seen = tempfile.mkdtemp(prefix="seen-")
     assert feed_stream.new_rows(feed(spark, [FIRST, REPEATED, REPEATED]), 0, seen).count() == 2
