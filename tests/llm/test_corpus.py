@@ -93,6 +93,14 @@ def test_vocabulary_round_trip_matches_the_tokenizers_library(spark):
     assert {r.doc_id: r.text for r in rows} == {**dict(enumerate(texts)), 9: ""}
 
 
+def test_short_pieces_merge_as_with_a_queue():
+    encoder, pick = Encoder(read_vocabulary()), random.Random(4)
+    for length in range(25):
+        for letters in ("ab", "etaoinshr", " .,!?=-"):
+            symbols = [encoder.byte_ids[ord(pick.choice(letters))] for _ in range(length)]
+            assert encoder.merge_short(symbols[:]) == encoder.merge(symbols[:])
+
+
 def test_packing_places_every_token_once(spark):
     texts = [(i, words(i, 40 * i)) for i in range(60)] + [(7, "again"), (None, None)]
     rows = packing.pack_documents(docs(spark, texts), read_vocabulary()).toPandas()
