@@ -2,7 +2,9 @@
 
 import tempfile
 
-from vendalytics.plans import feed
+from vendalytics.operators import features
+from vendalytics.operators.clean import clean_feed
+from vendalytics.plans import feed, jobs
 from vendalytics.streaming import feed_stream, line_stream
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -35,3 +37,14 @@ def test_only_rows_that_may_be_late_are_compared_with_all_arrivals(spark):
     assert {r.name for r in in_time.collect()} == {"newest", "on the limit"}
     assert {r.name: (r.is_late, r.days_behind) for r in maybe.collect()} == {
         "first": (False, None), "same time": (False, -1), "late": (True, 31)}
+
+
+def test_derived_columns_are_not_stored_before_the_features(spark, tiny_dir, monkeypatch):
+    staged, stage = {}, jobs.stage_table
+    monkeypatch.setattr(jobs, "stage_table", lambda df, name: (staged.update({name: df.columns}), stage(df, name))[1])
+    monkeypatch.setattr(features, "MOST_BROADCAST_ROWS", 0)
+    cleaned = clean_feed(feed.read_main_feed(spark, tiny_dir))
+    table, _ = jobs.featured_transactions(cleaned)
+    assert staged["featured-base"] == cleaned.columns
+    assert table.where("NOT order_value <=> net_sales OR NOT order_year <=> year(order_date)").isEmpty()
+    assert table.count() == cleaned.count()
