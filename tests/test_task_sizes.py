@@ -4,7 +4,7 @@ import tempfile
 
 from vendalytics.operators import features
 from vendalytics.operators.clean import clean_feed
-from vendalytics.plans import feed, jobs
+from vendalytics.plans import feed, jobs, mapping, sources
 from vendalytics.streaming import feed_stream, line_stream
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -39,6 +39,18 @@ def test_only_rows_that_may_be_late_are_compared_with_all_arrivals(spark):
         "first": (False, None), "same time": (False, -1), "late": (True, 31)}
 
 
+def test_other_exports_are_read_in_small_parts(spark, tiny_dir, monkeypatch):
+    seen, before = {}, spark.conf.get(SPLIT)
+    for module in (mapping, sources):
+        monkeypatch.setattr(module, "write_table", lambda df, path, *a, write=module.write_table, **k: (
+            seen.update({path.split("/")[-2].rsplit("-", 1)[0]: spark.conf.get(SPLIT)}), write(df, path, *a, **k))[1])
+    sources.run_load_seller_upload(spark, tiny_dir)
+    sources.run_load_legacy_feed(spark, tiny_dir)
+    mapping.run_map_partner_feed(spark, tiny_dir)
+    assert {seen[name] for name in ("partner-lines", "legacy-lines", "seller-lines")} == {"16m"}
+    assert spark.conf.get(SPLIT) == before
+
+
 def test_derived_columns_are_not_stored_before_the_features(spark, tiny_dir, monkeypatch):
     staged, stage = {}, jobs.stage_table
     monkeypatch.setattr(jobs, "stage_table", lambda df, name: (staged.update({name: df.columns}), stage(df, name))[1])
