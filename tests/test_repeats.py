@@ -59,3 +59,11 @@ def test_stream_state_is_on_disk_whatever_the_session_says(spark):
         spark.conf.set(key, before)
     assert any("rocksdb" in name for p in query.recentProgress for s in p["stateOperators"] for name in s["customMetrics"])
     assert spark.read.parquet(out).count() == 3
+
+
+def test_rows_that_differ_in_other_columns_stay_apart(spark, tmp_path):
+    rows = spark.sql("""SELECT CAST(at AS timestamp_ntz) AS ingested_at, order_id, note FROM VALUES
+        ('2024-05-01 08:00:00', 'A', 'x'), ('2024-05-01 08:00:00', 'A', 'y'), ('2024-05-01 08:00:00', 'A', 'y') AS t(at, order_id, note)""")
+    for batch_id, expected in ((0, ["A", "A"]), (1, [])):
+        found = feed_stream.new_rows(rows, batch_id, f"{tmp_path}/seen", ["order_id"])
+        assert found.columns == ["order_id"] and [r.order_id for r in found.collect()] == expected
